@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import nest, unnest
+from wardflow.operators import nest, unnest, validate
 from wardflow.plans import doc_questions as dq
 from wardflow.plans import questions as q
-from wardflow.tables import read_tables
+from wardflow.tables import read_incoming, read_tables
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,3 +219,71 @@ def unnest_icustays(spark: SparkSession, folder: str) -> DataFrame:
 
 def unnest_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
     return unnest.unnest_diagnoses(_docs(spark, folder))
+
+
+# Validation and profiles.
+
+
+def _incoming(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_incoming(spark, folder, name)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return validate.reconcile_counts(t, nest.nest_patients(t), nest.note_documents(t))
+
+
+def reconcile_nesting(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return validate.reconcile_nesting(t, nest.nest_patients(t))
+
+
+def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_required_fields(_incoming(spark, folder, "patient_json"), _incoming(spark, folder, "note_json"))
+
+
+def reconcile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return validate.reconcile_nulls(t, nest.nest_patients(t), nest.note_documents(t))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_foreign_keys(read_tables(spark, folder))
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.check_constraints(read_tables(spark, folder))
+
+
+def sample_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.sample_patients(read_tables(spark, folder))
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return validate.row_counts(t, nest.nest_patients(t), nest.note_documents(t))
+
+
+def document_shape(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.document_shape(_incoming(spark, folder, "patient_json"))
+
+
+def embedding_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.embedding_profile(_docs(spark, folder))
+
+
+def compare_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ICU-transfer question in both forms, compared as multisets."""
+    t = read_tables(spark, folder)
+    return validate.compare_results(q.icu_transfers(t), dq.doc_icu_transfers(nest.nest_patients(t)))
+
+
+def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return validate.validate_migration(
+        t,
+        nest.nest_patients(t),
+        nest.note_documents(t),
+        _incoming(spark, folder, "patient_json"),
+        _incoming(spark, folder, "note_json"),
+    )
