@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import nest, unnest, validate
+from wardflow.operators import flatten, nest, unnest, validate
 from wardflow.plans import doc_questions as dq
 from wardflow.plans import questions as q
-from wardflow.tables import read_incoming, read_tables
+from wardflow.tables import read_crosswalk, read_incoming, read_tables
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +287,19 @@ def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
         _incoming(spark, folder, "patient_json"),
         _incoming(spark, folder, "note_json"),
     )
+
+
+# Incoming records.
+
+
+def normalize_icd9_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.normalize_icd9_codes(_incoming(spark, folder, "patient_json"), read_crosswalk(spark, folder))
+
+
+def flatten_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The diagnoses table of the flattened patient records (the other three are built alike)."""
+    return flatten.flatten_patients(_incoming(spark, folder, "patient_json"), read_crosswalk(spark, folder)).diagnoses_icd
+
+
+def flatten_note_records(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten.flatten_notes(_incoming(spark, folder, "note_json"))
