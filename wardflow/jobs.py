@@ -9,10 +9,15 @@ to pass others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.operators import flatten, nest, unnest, validate
 from wardflow.plans import doc_questions as dq
+from wardflow.plans import ingest
 from wardflow.plans import questions as q
+from wardflow.session import scratch_folder
+from wardflow.sources import documents, tables_io
+from wardflow.sources.store import new_store
 from wardflow.tables import read_crosswalk, read_incoming, read_tables
 
 
@@ -303,3 +308,96 @@ def flatten_patient_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_note_records(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.flatten_notes(_incoming(spark, folder, "note_json"))
+
+
+# Stores: creating, loading, migrating, appending and clearing.
+
+
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Recreate the six tables empty in a store that holds the folder's tables."""
+    store = new_store(spark, "create_tables")
+    tables_io.write_tables(store, read_tables(spark, folder))
+    return tables_io.create_tables(store)
+
+
+def clear_tables(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark, "clear_tables")
+    tables_io.write_tables(store, read_tables(spark, folder))
+    return tables_io.clear_tables(store)
+
+
+def migrate_to_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.migrate_documents(new_store(spark, "documents"), read_tables(spark, folder))
+
+
+def clear_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate the folder's tables to documents, then drop both collections twice."""
+    store = new_store(spark, "documents")
+    ingest.migrate_documents(store, read_tables(spark, folder))
+    documents.clear_documents(store)
+    return documents.clear_documents(store)
+
+
+def export_documents_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write export-style patient documents and note documents as JSON Lines; read them back."""
+    t = read_tables(spark, folder)
+    target = scratch_folder(spark, "export")
+    kinds = {"patient": nest.nest_patients_export(t), "note": nest.note_documents(t)}
+    result = None
+    for kind, docs in kinds.items():
+        path = f"{target}/{kind}"
+        documents.write_json_lines(documents.json_documents(docs), path)
+        back = spark.read.text(path).select(
+            F.lit(kind).alias("kind"),
+            F.get_json_object("value", "$.subject_id").cast("bigint").alias("subject_id"),
+            F.col("value").alias("document"),
+        )
+        result = back if result is None else result.unionByName(back)
+    return result
+
+
+def load_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.load_json_records(
+        new_store(spark, "load"),
+        _incoming(spark, folder, "patient_json"),
+        _incoming(spark, folder, "note_json"),
+        read_crosswalk(spark, folder),
+    )
+
+
+def append_incoming_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.append_incoming_patients(
+        new_store(spark, "append"),
+        read_tables(spark, folder),
+        _incoming(spark, folder, "patient_json"),
+        read_crosswalk(spark, folder),
+    )
+
+
+def append_incoming_documents(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_tables(spark, folder)
+    return ingest.append_incoming_documents(
+        new_store(spark, "documents"),
+        nest.nest_patients(t),
+        _incoming(spark, folder, "patient_json"),
+        read_crosswalk(spark, folder),
+        t.d_icd_diagnoses,
+    )
+
+
+def append_note_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.append_note_rows(
+        new_store(spark, "append"), read_tables(spark, folder), _incoming(spark, folder, "note_json")
+    )
+
+
+def update_note_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the note table with the example edit applied to radiology note 2."""
+    notes = read_tables(spark, folder).noteevents
+    return ingest.update_note_text(new_store(spark, "update"), notes, ingest.SEED_NOTE_TEXT)
+
+
+def seed_query_rows(spark: SparkSession, folder: str) -> DataFrame:
+    store = new_store(spark, "seed")
+    tables_io.write_tables(store, read_tables(spark, folder))
+    return ingest.seed_query_rows(store)

@@ -96,3 +96,61 @@ def nest_patients_export(t: HospitalTables) -> DataFrame:
 def note_documents(t: HospitalTables) -> DataFrame:
     """One flat note document per note row, without the surrogate ``row_id``."""
     return t.noteevents.select([f.name for f in schemas.NOTE_DOCUMENT.fields])
+
+
+def nest_records(incoming, dictionary: DataFrame) -> DataFrame:
+    """Patient documents built from flattened incoming records, one per record.
+
+    Children are matched to their admission by position within the record
+    (``doc_id``, ``adm_pos``), since incoming keys may be NULL or repeated;
+    arrays keep the record's order. Titles come from the dictionary by the
+    repaired code (NULL when unknown); absent or null arrays become empty.
+    """
+    titles = bounded_broadcast(dictionary.select("icd9_code", "short_title", "long_title"))
+    by_admission = ["doc_id", "adm_pos"]
+    stays = incoming.icustays.groupBy(*by_admission).agg(
+        F.sort_array(F.collect_list(F.struct("child_pos", F.struct(*_STAY_FIELDS).alias("e")))).alias("icustays")
+    )
+    diagnoses = (
+        incoming.diagnoses_icd.select(*by_admission, "child_pos", "seq_num", "icd9_code")
+        .join(titles, "icd9_code", "left")
+        .groupBy(*by_admission)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("child_pos", F.struct(*_DIAGNOSIS_FIELDS).alias("e")))).alias(
+                "diagnoses_icd"
+            )
+        )
+    )
+    admissions = (
+        incoming.admissions.join(stays, by_admission, "left")
+        .join(diagnoses, by_admission, "left")
+        .select(
+            "doc_id",
+            F.struct(
+                "adm_pos",
+                F.struct(
+                    *[F.col(c) for c in schemas.ADMISSION_FIELDS],
+                    F.col("icustays"),
+                    F.col("diagnoses_icd"),
+                ).alias("e"),
+            ).alias("adm"),
+        )
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list("adm")).alias("admissions"))
+    )
+    docs = incoming.patients.join(admissions, "doc_id", "left")
+    element = schemas.ADMISSION_ELEMENT
+    ordered = F.transform(
+        F.coalesce(F.col("admissions"), F.array()),
+        lambda a: F.struct(
+            *[a["e"][c].alias(c) for c in schemas.ADMISSION_FIELDS],
+            F.coalesce(F.transform(a["e"]["icustays"], lambda s: s["e"]), F.array()).alias("icustays"),
+            F.coalesce(F.transform(a["e"]["diagnoses_icd"], lambda d: d["e"]), F.array()).alias("diagnoses_icd"),
+        ),
+    )
+    return docs.select(
+        "doc_id",
+        F.col("subject_id").alias("_id"),
+        *[F.col(c) for c in schemas.PATIENT_FIELDS],
+        ordered.cast(f"array<{element.simpleString()}>").alias("admissions"),
+    )
