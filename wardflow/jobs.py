@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import flatten, nest, unnest, validate
 from wardflow.plans import doc_questions as dq
-from wardflow.plans import ingest
+from wardflow.plans import ingest, suite
 from wardflow.plans import questions as q
 from wardflow.session import scratch_folder
 from wardflow.sources import documents, tables_io
 from wardflow.sources.store import new_store
-from wardflow.tables import read_crosswalk, read_incoming, read_tables
+from wardflow.streaming import notes as notes_stream
+from wardflow.streaming import patients as patients_stream
+from wardflow.tables import read_crosswalk, read_incoming, read_tables, table_path
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,3 +403,31 @@ def seed_query_rows(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, "seed")
     tables_io.write_tables(store, read_tables(spark, folder))
     return ingest.seed_query_rows(store)
+
+
+# Both forms side by side, and streams.
+
+
+def run_question_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return suite.run_question_suite(read_tables(spark, folder))
+
+
+def stream_note_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's note table into a new note collection."""
+    target = scratch_folder(spark, "note_documents")
+    return notes_stream.stream_note_documents(
+        spark, table_path(folder, "noteevents"), f"{target}/collection", f"{target}/checkpoint"
+    )
+
+
+def stream_incoming_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's incoming patient records onto its tables."""
+    store = new_store(spark, "stream")
+    return patients_stream.stream_incoming_patients(
+        spark,
+        table_path(folder, "patient_json"),
+        store,
+        read_tables(spark, folder),
+        read_crosswalk(spark, folder),
+        scratch_folder(spark, "stream_checkpoint"),
+    )
