@@ -287,11 +287,18 @@ def check_constraints(t: HospitalTables) -> DataFrame:
 # Sampling and profiles.
 
 
-def sample_patients(t: HospitalTables, n: int = 100, seed: int = 0) -> DataFrame:
-    """The ``n`` patients with the smallest MD5 of ``'<subject_id>:<seed>'``; reproducible anywhere."""
+def sample_patients(t: HospitalTables, n: int = 100, seed: int = 0, fraction: float | None = None) -> DataFrame:
+    """A reproducible sample of ``n`` patients for spot checks.
+
+    By default: the ``n`` patients with the smallest MD5 of
+    ``'<subject_id>:<seed>'``, which any engine can reproduce. With
+    ``fraction``, a Bernoulli sample of that fraction (seeded) is drawn
+    first and the same digest order picks ``n`` of it.
+    """
+    patients = t.patients if fraction is None else t.patients.sample(fraction=fraction, seed=seed)
     digest = F.md5(F.concat(F.col("subject_id").cast("string"), F.lit(f":{seed}")))
     return (
-        t.patients.withColumn("_digest", digest)
+        patients.withColumn("_digest", digest)
         .orderBy(F.col("_digest").asc(), F.col("subject_id").asc())
         .limit(n)
         .drop("_digest")

@@ -7,8 +7,7 @@ plan never depends on what a file happened to store.
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,36 +35,57 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one Parquet table from ``folder`` and conform it to its schema."""
+    """Read one Parquet table from ``folder`` with its declared schema.
+
+    Declaring the schema spares the footer reads of schema inference; the
+    conforming projection keeps column order and types fixed.
+    """
     schema = schema or schemas.TABLE_SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(folder, name)), schema)
+    return conform(spark.read.schema(schema).parquet(table_path(folder, name)), schema)
 
 
-@dataclasses.dataclass(frozen=True)
 class HospitalTables:
-    """The six typed hospital tables."""
+    """The six typed hospital tables.
+
+    Tables may be given as DataFrames or loaded on first use through
+    ``loader``, so a question that touches two tables never opens the
+    other four.
+    """
+
+    __slots__ = ("_frames", "_loader")
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame) -> None:
+        unknown = set(frames) - set(schemas.TABLE_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        if loader is None and set(frames) != set(schemas.TABLE_SCHEMAS):
+            raise TypeError("all six tables are required without a loader")
+        object.__setattr__(self, "_frames", dict(frames))
+        object.__setattr__(self, "_loader", loader)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in schemas.TABLE_SCHEMAS:
+            raise AttributeError(name)
+        frames = object.__getattribute__(self, "_frames")
+        if name not in frames:
+            frames[name] = object.__getattribute__(self, "_loader")(name)
+        return frames[name]
 
-    patients: DataFrame
-    admissions: DataFrame
-    icustays: DataFrame
-    noteevents: DataFrame
-    d_icd_diagnoses: DataFrame
-    diagnoses_icd: DataFrame
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
 
     def replace(self, **tables: DataFrame) -> HospitalTables:
-        return dataclasses.replace(self, **tables)
+        """A bundle with some tables swapped; the others load as before."""
+        return HospitalTables(self._loader, **{**self._frames, **tables})
 
     def items(self) -> Iterator[tuple[str, DataFrame]]:
         for name in schemas.TABLE_SCHEMAS:
             yield name, getattr(self, name)
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return getattr(self, name)
-
 
 def read_tables(spark: SparkSession, folder: str) -> HospitalTables:
-    """Read the six hospital tables of ``folder``."""
-    return HospitalTables(**{name: read_table(spark, folder, name) for name in schemas.TABLE_SCHEMAS})
+    """The six hospital tables of ``folder``, each opened when first used."""
+    return HospitalTables(lambda name: read_table(spark, folder, name))
 
 
 def read_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
