@@ -119,11 +119,13 @@ _ORDER = {
 PATIENT_TABLES = ("patients", "admissions", "icustays", "diagnoses_icd")
 
 
-def numbered_accepted(screened: Screened, first_ids: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
-    """Accepted rows of each table with dense row ids continuing from ``first_ids``, conformed."""
+def numbered_accepted(
+    screened: Screened, first_ids: Mapping[str, int] | None = None, tables: tuple[str, ...] = PATIENT_TABLES
+) -> dict[str, DataFrame]:
+    """Accepted rows of ``tables`` with dense row ids continuing from ``first_ids``, conformed."""
     first_ids = first_ids or {}
     out = {}
-    for table in PATIENT_TABLES:
+    for table in tables:
         numbered = with_dense_ids(screened.accepted(table), _ORDER[table], first_id=first_ids.get(table, 1))
         out[table] = conform(numbered, schemas.TABLE_SCHEMAS[table])
     return out

@@ -28,20 +28,32 @@ REJECTS_TABLE = "rejected_records"
 
 
 def _plan_load(patient_json: DataFrame, note_json: DataFrame, crosswalk: DataFrame):
-    """The rows each table will hold and the rows it refuses, all lazily."""
+    """Per table: a function building the rows to write, and the refused rows, all lazily.
+
+    Numbering materialises its input, so it runs only for a table that is
+    actually written; a resumed load does not renumber published tables.
+    """
     screened = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk))
-    written = mutate.numbered_accepted(screened)
-    notes = mutate.screen_notes(parse_note_records(note_json), written["patients"], written["admissions"])
+    notes = mutate.screen_notes(
+        parse_note_records(note_json), screened.accepted("patients"), screened.accepted("admissions")
+    )
     accepted_notes = notes.filter(F.col("reason").isNull()).drop("reason")
-    written["noteevents"] = conform(with_dense_ids(accepted_notes, ["doc_id"]), schemas.NOTEEVENTS)
-    refused = mutate.refused_records(screened).unionByName(
-        notes.filter(F.col("reason").isNotNull()).select(
+    refused_notes = notes.filter(F.col("reason").isNotNull())
+
+    def numbered(table: str) -> DataFrame:
+        if table == "noteevents":
+            return conform(with_dense_ids(accepted_notes, ["doc_id"]), schemas.NOTEEVENTS)
+        return mutate.numbered_accepted(screened, tables=(table,))[table]
+
+    builders = {table: (lambda table=table: numbered(table)) for table in LOAD_TABLES}
+    builders[REJECTS_TABLE] = lambda: mutate.refused_records(screened).unionByName(
+        refused_notes.select(
             F.lit("noteevents").alias("table_name"), "doc_id", F.col("subject_id").alias("key"), "reason"
         )
     )
-    rejected_counts = {table: screened.refused(table) for table in mutate.PATIENT_TABLES}
-    rejected_counts["noteevents"] = notes.filter(F.col("reason").isNotNull())
-    return written, refused, rejected_counts
+    rejected = {table: screened.refused(table) for table in mutate.PATIENT_TABLES}
+    rejected["noteevents"] = refused_notes
+    return builders, rejected
 
 
 def _done_tables(store: Store) -> set[str]:
@@ -72,13 +84,12 @@ def load_json_records(
     inputs, so the result equals one uninterrupted run. ``on_table_written``
     is called after each table is published and recorded.
     """
-    written, refused, rejected = _plan_load(patient_json, note_json, crosswalk)
+    builders, rejected = _plan_load(patient_json, note_json, crosswalk)
     done = _done_tables(store)
     for table in (*LOAD_TABLES, REJECTS_TABLE):
         if table in done:
             continue
-        frame = refused if table == REJECTS_TABLE else written[table]
-        store.replace(table, frame, staging=f"_staging_{table}")
+        store.replace(table, builders[table](), staging=f"_staging_{table}")
         rows = store.read(table).count()
         bad = rejected[table].count() if table in rejected else 0
         record = store.spark.createDataFrame([(table, rows, bad)], "table_name string, rows_written bigint, rows_rejected bigint")
