@@ -48,6 +48,10 @@ CASES = [
     (jobs.doc_notes_per_admission, dsql.DOC_NOTES_PER_ADMISSION_SQL, True),
     (jobs.doc_patient_diagnoses, dsql.DOC_PATIENT_DIAGNOSES_SQL, False),
     (jobs.doc_top_diagnoses, dsql.DOC_TOP_DIAGNOSES_SQL, True),
+    (jobs.doc_admission_history, dsql.DOC_ADMISSION_HISTORY_SQL, True),
+    (jobs.doc_icu_admissions_with, dsql.DOC_ICU_ADMISSIONS_WITH_SQL, False),
+    (jobs.doc_never_in_icu, dsql.DOC_NEVER_IN_ICU_SQL, True),
+    (jobs.doc_patients_with_keyword, dsql.DOC_PATIENTS_WITH_KEYWORD_SQL, False),
     (jobs.doc_admissions_with_note, dsql.DOC_ADMISSIONS_WITH_NOTE_SQL, False),
     (jobs.doc_valid_discharge_summaries, dsql.DOC_VALID_DISCHARGE_SUMMARIES_SQL, False),
     (jobs.doc_admissions_with_any_note, dsql.DOC_ADMISSIONS_WITH_ANY_NOTE_SQL, False),

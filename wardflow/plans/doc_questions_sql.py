@@ -114,3 +114,76 @@ FROM patients p
 DOC_PATIENT_SUMMARY_SQL = f"""
 SELECT * FROM ({DOC_PATIENT_SUMMARY_ALL_SQL}) WHERE subject_id = 10104
 """
+
+
+def _fields(alias: str, names: str) -> str:
+    return ", ".join(f"{n} := {alias}.{n}" for n in names.split())
+
+
+def _order(alias: str, names: str) -> str:
+    return ", ".join(f"{alias}.{n} ASC NULLS FIRST" for n in names.split())
+
+
+_STAY = "icustay_id dbsource first_careunit last_careunit first_wardid last_wardid intime outtime los"
+_ADMISSION = (
+    "hadm_id admittime dischtime deathtime admission_type admission_location discharge_location insurance "
+    "language religion marital_status ethnicity edregtime edouttime diagnosis hospital_expire_flag "
+    "has_chartevents_data"
+)
+
+# Patient documents built in SQL: arrays ordered like sorted structs (every field ascending,
+# NULL first); a parent without children holds an empty array.
+PATIENT_DOCUMENTS_SQL = f"""
+WITH stays AS (
+    SELECT i.hadm_id, list(struct_pack({_fields('i', _STAY)}) ORDER BY {_order('i', _STAY)}) AS icustays
+    FROM icustays i GROUP BY i.hadm_id
+), dx AS (
+    SELECT x.hadm_id,
+           list(struct_pack(seq_num := x.seq_num, icd9_code := x.icd9_code,
+                            short_title := d.short_title, long_title := d.long_title)
+                ORDER BY x.seq_num ASC NULLS FIRST, x.icd9_code ASC NULLS FIRST,
+                         d.short_title ASC NULLS FIRST, d.long_title ASC NULLS FIRST) AS diagnoses_icd
+    FROM diagnoses_icd x LEFT JOIN d_icd_diagnoses d ON d.icd9_code = x.icd9_code
+    GROUP BY x.hadm_id
+), adm AS (
+    SELECT a.subject_id,
+           list(struct_pack({_fields('a', _ADMISSION)},
+                            icustays := COALESCE(s.icustays, []), diagnoses_icd := COALESCE(x.diagnoses_icd, []))
+                ORDER BY {_order('a', _ADMISSION)}) AS admissions
+    FROM admissions a LEFT JOIN stays s ON s.hadm_id = a.hadm_id LEFT JOIN dx x ON x.hadm_id = a.hadm_id
+    GROUP BY a.subject_id
+)
+SELECT p.subject_id AS _id, p.subject_id, p.gender, p.dob, p.dod, p.dod_hosp, p.dod_ssn, p.expire_flag,
+       COALESCE(adm.admissions, []) AS admissions
+FROM patients p LEFT JOIN adm ON adm.subject_id = p.subject_id
+"""
+
+DOC_ADMISSION_HISTORY_SQL = f"""
+SELECT e.* FROM (
+    SELECT unnest(admissions) AS e FROM ({PATIENT_DOCUMENTS_SQL}) WHERE subject_id = 10006
+) ORDER BY e.admittime ASC NULLS FIRST, e.hadm_id
+"""
+
+DOC_ICU_ADMISSIONS_WITH_SQL = f"""
+SELECT {", ".join(f"e.{n}" for n in _ADMISSION.split())},
+       list_min(e.icustays) AS icustays,
+       list_filter(e.diagnoses_icd, lambda d: d.icd9_code = '401.9')[1] AS diagnoses_icd
+FROM (SELECT unnest(admissions) AS e FROM ({PATIENT_DOCUMENTS_SQL}))
+WHERE len(e.icustays) > 0 AND len(list_filter(e.diagnoses_icd, lambda d: d.icd9_code = '401.9')) > 0
+"""
+
+DOC_NEVER_IN_ICU_SQL = f"""
+SELECT * FROM ({PATIENT_DOCUMENTS_SQL}) docs
+WHERE NOT EXISTS (
+    SELECT 1 FROM admissions a JOIN icustays i ON i.hadm_id = a.hadm_id WHERE a.subject_id = docs.subject_id
+)
+ORDER BY subject_id
+LIMIT 200
+"""
+
+DOC_PATIENTS_WITH_KEYWORD_SQL = f"""
+SELECT * FROM ({PATIENT_DOCUMENTS_SQL}) docs
+WHERE subject_id IN (
+    SELECT subject_id FROM noteevents WHERE category = 'Radiology' AND regexp_matches(text, 'chest', 'i')
+)
+"""
