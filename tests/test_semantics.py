@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from builders import tables
-from wardflow.operators import nest, validate
+from wardflow.operators import mutate, nest, validate
 from wardflow.plans import doc_questions as dq
 from wardflow.plans import questions as q
 
@@ -170,3 +170,27 @@ def test_null_death_times_counted_on_both_sides(spark):
     )
     pairs = {r["pair"]: (r["table_nulls"], r["document_nulls"]) for r in validate.reconcile_nulls(t, _docs(t), nest.note_documents(t)).collect()}
     assert pairs["admissions.deathtime"] == (2, 2)
+
+
+def test_append_rows_is_gated_by_the_declared_rules(spark):
+    t = tables(
+        spark,
+        patients=[{"subject_id": 1}],
+        admissions=[{"subject_id": 1, "hadm_id": 10}],
+    )
+    good = spark.createDataFrame([(5, 1, 11)], "row_id bigint, subject_id bigint, hadm_id bigint")
+    grown, problems = mutate.append_rows(t, "admissions", good)
+    assert grown.count() == 2 and problems.count() == 0
+    assert grown.filter("hadm_id = 11").first()["insurance"] is None
+    # Made-up bad batch: a repeated row id, an unknown patient and an over-long location.
+    bad = spark.createDataFrame(
+        [(1, 1, 12, "x" * 51), (6, 99, 13, None)],
+        "row_id bigint, subject_id bigint, hadm_id bigint, discharge_location string",
+    )
+    same, problems = mutate.append_rows(t, "admissions", bad)
+    assert same.count() == 1
+    assert sorted(r["rule"] for r in problems.collect()) == [
+        "foreign_key:subject_id",
+        "key_present:row_id",
+        "length:discharge_location",
+    ]

@@ -202,3 +202,55 @@ def append_note_batch(t: HospitalTables, batch: DataFrame) -> tuple[DataFrame, b
         return t.noteevents, False
     numbered = with_dense_ids(batch, ["doc_id"], first_id=max_row_id(t.noteevents) + 1)
     return t.noteevents.unionByName(conform(numbered, schemas.NOTEEVENTS)), True
+
+
+# Generic appends gated by the declared rules.
+
+
+def batch_violations(t: HospitalTables, table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a batch for ``table`` that would break a declared rule once appended.
+
+    Checked: NOT NULL columns, text lengths, primary and unique keys (against
+    the table and within the batch) and foreign keys to parent tables
+    (a NULL diagnosis code is allowed). Returns the offending rows with ``rule``.
+    """
+    schema = schemas.TABLE_SCHEMAS[table]
+    batch = conform(rows, schema)
+    problems: list[DataFrame] = []
+
+    def flag(df: DataFrame, rule: str) -> None:
+        problems.append(df.select(*[f.name for f in schema.fields]).withColumn("rule", F.lit(rule)))
+
+    for column in schemas.REQUIRED_COLUMNS[table]:
+        flag(batch.filter(F.col(column).isNull()), f"not_null:{column}")
+    for field in schema.fields:
+        limit = schemas.text_length_limit(field.name)
+        if field.dataType == schemas.TEXT and limit is not None:
+            flag(batch.filter(F.length(field.name) > limit), f"length:{field.name}")
+    keys = ["row_id"] + ([schemas.UNIQUE_COLUMNS[table]] if table in schemas.UNIQUE_COLUMNS else [])
+    for key in keys:
+        taken = t[table].select(key).filter(F.col(key).isNotNull()).distinct()
+        flag(batch.join(taken, key, "left_semi"), f"key_present:{key}")
+        repeated = batch.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
+        flag(batch.join(repeated, key, "left_semi"), f"key_repeated:{key}")
+    for child, column, parent, parent_column in schemas.FOREIGN_KEYS:
+        if child != table:
+            continue
+        parent_keys = t[parent].select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
+        flag(batch.filter(F.col(column).isNotNull()).join(parent_keys, column, "left_anti"), f"foreign_key:{column}")
+    result = problems[0]
+    for part in problems[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def append_rows(t: HospitalTables, table: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append ``rows`` (any subset of the table's columns; the rest NULL) as one batch.
+
+    The batch goes in only when no row breaks a declared rule. Returns the
+    new table state and the violations (empty when the batch went in).
+    """
+    violations = batch_violations(t, table, rows)
+    if violations.limit(1).count() > 0:
+        return t[table], violations
+    return t[table].unionByName(conform(rows, schemas.TABLE_SCHEMAS[table])), violations.limit(0)

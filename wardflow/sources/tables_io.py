@@ -39,6 +39,19 @@ def write_tables(store: Store, t: HospitalTables) -> HospitalTables:
     return HospitalTables(**written)
 
 
+def write_jdbc_tables(t: HospitalTables, url: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
+    """Append the six tables to a relational database, parents first, in JDBC batches.
+
+    Each partition writes over its own connection, so the load runs in
+    parallel; the database's constraints still apply to every row.
+    """
+    order = ("d_icd_diagnoses", "patients", "admissions", "icustays", "diagnoses_icd", "noteevents")
+    for name in order:
+        conform(t[name], schemas.TABLE_SCHEMAS[name]).write.option("batchsize", batch_size).jdbc(
+            url, name, mode="append", properties=properties or {}
+        )
+
+
 def read_store_tables(store: Store) -> HospitalTables:
     """The six tables of ``store``."""
     return HospitalTables(**{name: store.read(name) for name in schemas.TABLE_SCHEMAS})
