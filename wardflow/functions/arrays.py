@@ -17,11 +17,30 @@ def element_count(arr: Column) -> Column:
 
 
 def nested_count(admissions: Column, child: str) -> Column:
-    """Total elements of ``child`` arrays across all admissions; NULL arrays count 0."""
+    """Total elements of ``child`` arrays across all admissions; NULL arrays count 0.
+
+    The child field is taken out of the admissions first, so a stored
+    collection is read for that field only (nested column pruning).
+    """
+    total = F.aggregate(
+        admissions.getField(child),
+        F.lit(0).cast("bigint"),
+        lambda acc, arr: acc + element_count(arr),
+    )
+    return F.coalesce(total, F.lit(0).cast("bigint"))
+
+
+def null_count(values: Column) -> Column:
+    """Number of NULL elements of an array; a NULL array counts 0."""
+    return element_count(F.filter(values, lambda v: v.isNull()))
+
+
+def nested_null_count(admissions: Column, child: str, field: str) -> Column:
+    """NULL ``field`` values across the ``child`` elements of all admissions."""
     total = F.aggregate(
-        admissions,
+        admissions.getField(child),
         F.lit(0).cast("bigint"),
-        lambda acc, adm: acc + element_count(adm[child]),
+        lambda acc, arr: acc + null_count(F.transform(arr, lambda e: e[field])),
     )
     return F.coalesce(total, F.lit(0).cast("bigint"))
 

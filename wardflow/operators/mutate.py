@@ -47,13 +47,24 @@ def max_row_id(df: DataFrame) -> int:
 # Record acceptance for nested patient records.
 
 
+def _present_keys(table: DataFrame, batch: DataFrame, key: str, table_key: str | None = None) -> DataFrame:
+    """Distinct keys of ``batch`` that ``table`` already holds.
+
+    The large table is first semi-joined with the batch's keys, so only
+    matching keys are shuffled and deduplicated, never the whole key column.
+    """
+    wanted = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+    held = table.select(F.col(table_key or key).alias(key)).filter(F.col(key).isNotNull())
+    return held.join(wanted, key, "left_semi").distinct()
+
+
 def _key_status(rows: DataFrame, key: str, existing: DataFrame | None) -> DataFrame:
     """``rows`` with ``reason``: why its own key refuses it, NULL when the key is acceptable."""
     copies = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
     out = rows.join(copies, key, "left")
     reason = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(F.col("_copies") > 1, F.lit(REPEATED_IN_BATCH))
     if existing is not None:
-        present = existing.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
+        present = _present_keys(existing, rows, key).withColumn("_present", F.lit(True))
         out = out.join(present, key, "left")
         reason = reason.when(F.col("_present"), F.lit(ALREADY_PRESENT))
         out = out.withColumn("reason", reason).drop("_present")
@@ -145,8 +156,8 @@ def refused_records(screened: Screened) -> DataFrame:
 
 def screen_notes(notes: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """Notes with ``reason``: refused when their patient, or their non-NULL admission, is not written."""
-    subjects = patients.select("subject_id").distinct().withColumn("_has_patient", F.lit(True))
-    stays = admissions.select("hadm_id").distinct().withColumn("_has_admission", F.lit(True))
+    subjects = _present_keys(patients, notes, "subject_id").withColumn("_has_patient", F.lit(True))
+    stays = _present_keys(admissions, notes, "hadm_id").withColumn("_has_admission", F.lit(True))
     joined = notes.join(subjects, "subject_id", "left").join(stays, "hadm_id", "left")
     missing = F.col("_has_patient").isNull() | (F.col("hadm_id").isNotNull() & F.col("_has_admission").isNull())
     return joined.withColumn("reason", F.when(missing, F.lit(PARENT_MISSING))).drop("_has_patient", "_has_admission")
@@ -176,8 +187,8 @@ def grow_tables(t: HospitalTables, screened: Screened) -> dict[str, DataFrame]:
 
 def note_batch_violations(batch: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
     """Rows of a note batch that break a table rule: NULL keys, unknown parents, over-long text."""
-    subjects = patients.select("subject_id").distinct().withColumn("_p", F.lit(True))
-    stays = admissions.select("hadm_id").distinct().withColumn("_a", F.lit(True))
+    subjects = _present_keys(patients, batch, "subject_id").withColumn("_p", F.lit(True))
+    stays = _present_keys(admissions, batch, "hadm_id").withColumn("_a", F.lit(True))
     joined = batch.join(subjects, "subject_id", "left").join(stays, "hadm_id", "left")
     bad = (
         F.col("subject_id").isNull()
@@ -229,14 +240,13 @@ def batch_violations(t: HospitalTables, table: str, rows: DataFrame) -> DataFram
             flag(batch.filter(F.length(field.name) > limit), f"length:{field.name}")
     keys = ["row_id"] + ([schemas.UNIQUE_COLUMNS[table]] if table in schemas.UNIQUE_COLUMNS else [])
     for key in keys:
-        taken = t[table].select(key).filter(F.col(key).isNotNull()).distinct()
-        flag(batch.join(taken, key, "left_semi"), f"key_present:{key}")
+        flag(batch.join(_present_keys(t[table], batch, key), key, "left_semi"), f"key_present:{key}")
         repeated = batch.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key)
         flag(batch.join(repeated, key, "left_semi"), f"key_repeated:{key}")
     for child, column, parent, parent_column in schemas.FOREIGN_KEYS:
         if child != table:
             continue
-        parent_keys = t[parent].select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
+        parent_keys = _present_keys(t[parent], batch, column, parent_column)
         flag(batch.filter(F.col(column).isNotNull()).join(parent_keys, column, "left_anti"), f"foreign_key:{column}")
     result = problems[0]
     for part in problems[1:]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import schemas
-from wardflow.functions.arrays import element_count, nested_count
+from wardflow.functions.arrays import element_count, nested_count, nested_null_count, null_count
 from wardflow.functions.jsonkeys import object_elements, present_keys
 from wardflow.tables import HospitalTables
 
@@ -192,21 +192,14 @@ def reconcile_nulls(t: HospitalTables, docs: DataFrame, notes: DataFrame) -> Dat
     )
     adm = F.col("admissions")
 
-    def null_elements(arr: Column, field: str) -> Column:
-        return element_count(F.filter(arr, lambda e: e[field].isNull()))
-
-    def nested_null_elements(child: str, field: str) -> Column:
-        total = F.aggregate(adm, _zero(), lambda acc, a: acc + null_elements(a[child], field))
-        return F.coalesce(total, _zero())
-
     document_side = _labelled_counts(
         docs,
         {
             "patients.dod": _count_if(F.col("dod").isNull()),
             "patients.dod_hosp": _count_if(F.col("dod_hosp").isNull()),
-            "admissions.deathtime": F.sum(null_elements(adm, "deathtime")),
-            "icustays.outtime": F.sum(nested_null_elements("icustays", "outtime")),
-            "diagnoses_icd.icd9_code": F.sum(nested_null_elements("diagnoses_icd", "long_title")),
+            "admissions.deathtime": F.sum(null_count(adm.getField("deathtime"))),
+            "icustays.outtime": F.sum(nested_null_count(adm, "icustays", "outtime")),
+            "diagnoses_icd.icd9_code": F.sum(nested_null_count(adm, "diagnoses_icd", "long_title")),
         },
         "pair",
         "document_nulls",
@@ -326,7 +319,7 @@ def document_shape(patient_json: DataFrame) -> DataFrame:
 def embedding_profile(docs: DataFrame) -> DataFrame:
     """Totals and averages of embedded children, and the longest diagnosis list on one admission."""
     adm = F.col("admissions")
-    per_admission_dx = F.transform(adm, lambda a: element_count(a["diagnoses_icd"]))
+    per_admission_dx = F.transform(adm.getField("diagnoses_icd"), element_count)
     totals = docs.agg(
         F.count(F.lit(1)).alias("patients"),
         F.coalesce(F.sum(element_count(adm)), _zero()).alias("total_admissions"),

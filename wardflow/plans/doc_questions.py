@@ -55,7 +55,7 @@ def doc_admissions_per_patient(docs: DataFrame) -> DataFrame:
 def doc_discharged_to(docs: DataFrame, location: str = "HOME") -> DataFrame:
     """Documents with an admission discharged to exactly ``location``, by id."""
     return (
-        docs.filter(F.exists("admissions", lambda a: a["discharge_location"] == location))
+        docs.filter(F.exists(F.col("admissions").getField("discharge_location"), lambda d: d == location))
         .select(F.col("subject_id").alias("patient_id"), "gender", F.col("dob").alias("date_of_birth"))
         .orderBy("patient_id")
     )
