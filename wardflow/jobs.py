@@ -8,27 +8,65 @@ to pass others.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow import schemas
 from wardflow.operators import flatten, nest, unnest, validate
 from wardflow.plans import doc_questions as dq
 from wardflow.plans import ingest, suite
 from wardflow.plans import questions as q
 from wardflow.session import scratch_folder
 from wardflow.sources import documents, tables_io
-from wardflow.sources.store import new_store
+from wardflow.sources.store import Store, new_store
 from wardflow.streaming import notes as notes_stream
 from wardflow.streaming import patients as patients_stream
 from wardflow.tables import read_crosswalk, read_incoming, read_tables, table_path
 
 
+# Collections already migrated in this process: source signature -> store database.
+_COLLECTIONS: dict[tuple, str] = {}
+
+
+def _source_signature(spark: SparkSession, folder: str) -> tuple:
+    """The application, folder and the size and time of every table file it holds."""
+    files = []
+    for name in schemas.TABLE_SCHEMAS:
+        for path in sorted(spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name)).inputFiles()):
+            local = path.removeprefix("file:")
+            if os.path.exists(local):
+                info = os.stat(local)
+                files.append((path, info.st_size, info.st_mtime_ns))
+            else:
+                files.append((path,))
+    return (spark.sparkContext.applicationId, folder, tuple(files))
+
+
+def document_collections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The patient and note collections of ``folder``'s tables, migrated once per process.
+
+    Document questions run over the stored collections, as they would after a
+    migration: later questions read only the nested fields they use. Changed
+    table files give a new migration.
+    """
+    key = _source_signature(spark, folder)
+    database = _COLLECTIONS.get(key)
+    if database is None or not spark.catalog.databaseExists(database):
+        store = new_store(spark, "collections")
+        ingest.migrate_documents(store, read_tables(spark, folder))
+        database = _COLLECTIONS[key] = store.database
+    store = Store(spark, database)
+    return store.read(documents.PATIENT_COLLECTION), store.read(documents.NOTE_COLLECTION)
+
+
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return nest.nest_patients(read_tables(spark, folder))
+    return document_collections(spark, folder)[0]
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
-    return nest.note_documents(read_tables(spark, folder))
+    return document_collections(spark, folder)[1]
 
 
 # Questions over the tables.
@@ -213,7 +251,7 @@ def doc_patient_summary_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def note_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _notes(spark, folder)
+    return nest.note_documents(read_tables(spark, folder))
 
 
 def unnest_admissions(spark: SparkSession, folder: str) -> DataFrame:

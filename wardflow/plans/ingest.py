@@ -51,9 +51,15 @@ def _plan_load(patient_json: DataFrame, note_json: DataFrame, crosswalk: DataFra
             F.lit("noteevents").alias("table_name"), "doc_id", F.col("subject_id").alias("key"), "reason"
         )
     )
-    rejected = {table: screened.refused(table) for table in mutate.PATIENT_TABLES}
-    rejected["noteevents"] = refused_notes
-    return builders, rejected
+    counts = None
+    for table in LOAD_TABLES:
+        rows = notes if table == "noteevents" else getattr(screened, table)
+        part = rows.agg(
+            F.count_if(F.col("reason").isNull()).cast("bigint").alias("rows_written"),
+            F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("rows_rejected"),
+        ).select(F.lit(table).alias("table_name"), "rows_written", "rows_rejected")
+        counts = part if counts is None else counts.unionByName(part)
+    return builders, counts
 
 
 def _done_tables(store: Store) -> set[str]:
@@ -84,15 +90,18 @@ def load_json_records(
     inputs, so the result equals one uninterrupted run. ``on_table_written``
     is called after each table is published and recorded.
     """
-    builders, rejected = _plan_load(patient_json, note_json, crosswalk)
+    builders, counts = _plan_load(patient_json, note_json, crosswalk)
     done = _done_tables(store)
-    for table in (*LOAD_TABLES, REJECTS_TABLE):
-        if table in done:
-            continue
+    pending = [table for table in (*LOAD_TABLES, REJECTS_TABLE) if table not in done]
+    if pending:
+        report = {r["table_name"]: (r["rows_written"], r["rows_rejected"]) for r in counts.collect()}
+        report[REJECTS_TABLE] = (sum(rejected for _, rejected in report.values()), 0)
+    for table in pending:
         store.replace(table, builders[table](), staging=f"_staging_{table}")
-        rows = store.read(table).count()
-        bad = rejected[table].count() if table in rejected else 0
-        record = store.spark.createDataFrame([(table, rows, bad)], "table_name string, rows_written bigint, rows_rejected bigint")
+        written, rejected = report[table]
+        record = store.spark.createDataFrame(
+            [(table, written, rejected)], "table_name string, rows_written bigint, rows_rejected bigint"
+        )
         store.write(PROGRESS_TABLE, record, mode="append")
         if on_table_written is not None:
             on_table_written(table)
