@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from oracle import spark_rows
+from wardflow.__main__ import job_names, main
 from wardflow.functions.doctypes import to_document_types
 from wardflow.sources.json_records import read_note_records, read_records
 from wardflow.sources.tables_io import read_csv
@@ -98,3 +99,10 @@ def test_document_types(spark):
     assert row["c"] == "2101-01-02"
     assert row["d"] == 1.5
     assert row["e"][0]["t"] == "2101-01-02T00:00:00" and row["e"][0]["l"] == 2.0
+
+
+def test_command_line_writes_a_job_result(spark, sf001):
+    assert "top_diagnoses" in job_names() and "validate_migration" in job_names()
+    out = os.path.join(tempfile.mkdtemp(prefix="wardflow-cli-"), "top")
+    main(["top_diagnoses", sf001, "--out", out])
+    assert spark.read.parquet(out).count() == 5

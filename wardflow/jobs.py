@@ -1,9 +1,11 @@
 """Runnable jobs: each reads the hospital tables of one folder and answers one question.
 
 Every function here takes ``(spark, folder)``, where ``folder`` holds the
-tables as ``<name>.parquet``, and returns a lazy DataFrame. Parameters keep
+tables as ``<name>.parquet``, and returns a DataFrame. Parameters keep
 the report's defaults; call the functions of :mod:`wardflow.plans` directly
-to pass others.
+to pass others. Document questions and migration checks run over the
+patient and note collections, migrated from the folder's tables once per
+process; jobs that write use a new store under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -274,13 +276,11 @@ def _incoming(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    return validate.reconcile_counts(t, nest.nest_patients(t), nest.note_documents(t))
+    return validate.reconcile_counts(read_tables(spark, folder), *document_collections(spark, folder))
 
 
 def reconcile_nesting(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    return validate.reconcile_nesting(t, nest.nest_patients(t))
+    return validate.reconcile_nesting(read_tables(spark, folder), _docs(spark, folder))
 
 
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,8 +288,7 @@ def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    return validate.reconcile_nulls(t, nest.nest_patients(t), nest.note_documents(t))
+    return validate.reconcile_nulls(read_tables(spark, folder), *document_collections(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +304,7 @@ def sample_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
-    return validate.row_counts(t, nest.nest_patients(t), nest.note_documents(t))
+    return validate.row_counts(read_tables(spark, folder), *document_collections(spark, folder))
 
 
 def document_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,16 +317,13 @@ def embedding_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_results(spark: SparkSession, folder: str) -> DataFrame:
     """The ICU-transfer question in both forms, compared as multisets."""
-    t = read_tables(spark, folder)
-    return validate.compare_results(q.icu_transfers(t), dq.doc_icu_transfers(nest.nest_patients(t)))
+    return validate.compare_results(q.icu_transfers(read_tables(spark, folder)), dq.doc_icu_transfers(_docs(spark, folder)))
 
 
 def validate_migration(spark: SparkSession, folder: str) -> DataFrame:
-    t = read_tables(spark, folder)
     return validate.validate_migration(
-        t,
-        nest.nest_patients(t),
-        nest.note_documents(t),
+        read_tables(spark, folder),
+        *document_collections(spark, folder),
         _incoming(spark, folder, "patient_json"),
         _incoming(spark, folder, "note_json"),
     )
