@@ -103,3 +103,12 @@ def test_compare_results_counts_copies(spark):
     left = spark.createDataFrame([(1, None), (1, None), (2, "a")], "k int, v string")
     right = spark.createDataFrame([(1, None), (3, "b")], "k int, v string")
     assert spark_rows(validate.compare_results(left, right)) == [(3, 2, 2, 1)]
+
+
+def test_nesting_check_on_a_sample(spark, sf01):
+    t = read_tables(spark, sf01)
+    docs = nest.nest_patients(t)
+    sample = validate.sample_patients(t, n=25, seed=3)
+    report = validate.reconcile_nesting(t, docs, sample=sample)
+    assert sorted(r["subject_id"] for r in report.collect()) == sorted(r["subject_id"] for r in sample.collect())
+    assert report.filter(~F.col("passed")).count() == 0

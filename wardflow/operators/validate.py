@@ -87,8 +87,19 @@ def row_counts(t: HospitalTables, docs: DataFrame, notes: DataFrame) -> DataFram
 # Nesting.
 
 
-def reconcile_nesting(t: HospitalTables, docs: DataFrame) -> DataFrame:
-    """Per patient, table counts reached through ``hadm_id`` against the document's element counts."""
+def reconcile_nesting(t: HospitalTables, docs: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Per patient, table counts reached through ``hadm_id`` against the document's element counts.
+
+    Every patient is checked unless ``sample`` (rows with ``subject_id``, e.g.
+    from :func:`sample_patients`) narrows the check to those patients.
+    """
+    if sample is not None:
+        chosen = sample.select("subject_id").distinct()
+        t = t.replace(
+            patients=t.patients.join(chosen, "subject_id", "left_semi"),
+            admissions=t.admissions.join(chosen, "subject_id", "left_semi"),
+        )
+        docs = docs.join(chosen, "subject_id", "left_semi")
     keys = t.admissions.select("subject_id", "hadm_id")
     admissions = keys.groupBy("subject_id").agg(F.count(F.lit(1)).alias("table_admissions"))
     distinct_keys = keys.distinct()

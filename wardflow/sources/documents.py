@@ -15,9 +15,19 @@ NOTE_COLLECTION = "noteevents"
 COLLECTION_KEYS = {PATIENT_COLLECTION: ("subject_id",), NOTE_COLLECTION: ("subject_id", "hadm_id")}
 
 
-def write_documents(store: Store, collection: str, docs: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Replace ``collection`` in ``store`` with ``docs``, clustered by its lookup keys."""
-    return store.write(collection, docs, cluster_by=COLLECTION_KEYS.get(collection, ()), fmt=fmt)
+def write_documents(
+    store: Store,
+    collection: str,
+    docs: DataFrame,
+    fmt: str = "parquet",
+    cluster_by: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Replace ``collection`` in ``store`` with ``docs``, clustered by its lookup keys.
+
+    ``cluster_by`` overrides the collection's usual keys.
+    """
+    keys = COLLECTION_KEYS.get(collection, ()) if cluster_by is None else cluster_by
+    return store.write(collection, docs, cluster_by=keys, fmt=fmt)
 
 
 def clear_documents(store: Store) -> DataFrame:
