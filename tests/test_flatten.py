@@ -6,6 +6,8 @@ import json
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -102,3 +104,15 @@ def test_dense_ids_equal_a_global_row_number(spark):
     joined = ids.join(brute, ["k", "j"])
     assert joined.filter(F.col("row_id") != F.col("want")).count() == 0
     assert spark_rows(ids.agg(F.min("row_id"), F.max("row_id"), F.countDistinct("row_id"))) == [(100, 5099, 5000)]
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    keys=st.lists(st.integers(min_value=-50, max_value=50), min_size=0, max_size=40, unique=True),
+    partitions=st.integers(min_value=1, max_value=5),
+    first=st.integers(min_value=1, max_value=1000),
+)
+def test_dense_ids_follow_the_order_for_any_input(spark, keys, partitions, first):
+    df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(3)
+    got = sorted((r["k"], r["row_id"]) for r in with_dense_ids(df, ["k"], first_id=first, partitions=partitions).collect())
+    assert got == [(k, first + i) for i, k in enumerate(sorted(keys))]

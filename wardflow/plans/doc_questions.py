@@ -199,7 +199,8 @@ def doc_patients_with_keyword(
     docs: DataFrame, notes: DataFrame, category: str = "Radiology", keyword: str = "chest"
 ) -> DataFrame:
     """Whole documents of patients with a ``category`` note holding ``keyword`` in any case."""
-    pattern = "(?i)" + re.escape(keyword)
+    quoted = f"\\Q{keyword}\\E" if "\\E" not in keyword else re.escape(keyword)
+    pattern = "(?i)" + quoted
     subjects = notes.filter((F.col("category") == category) & F.col("text").rlike(pattern)).select("subject_id")
     return docs.join(subjects, "subject_id", "left_semi").select(*docs.columns)
 
