@@ -8,13 +8,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import spark_rows
+from oracle import assert_same, connect, spark_rows
 from wardflow import jobs, schemas
 from wardflow.operators import flatten, nest
 from wardflow.plans import ingest
+from wardflow.plans import ingest_sql as isql
 from wardflow.plans import questions as q
 from wardflow.sources import documents, tables_io
+from wardflow.sources import documents_sql as docsql
+from wardflow.sources import tables_io_sql as tsql
 from wardflow.sources.store import new_store
+from wardflow.streaming import notes_sql as nsql
 from wardflow.tables import read_crosswalk, read_incoming, read_tables
 
 
@@ -217,3 +221,22 @@ def test_export_round_trips_every_field(spark, sf001):
     childless = [json.loads(r["document"]) for r in patient_docs if '"admissions":null' in r["document"]]
     no_adm = t.patients.join(t.admissions, "subject_id", "left_anti").count()
     assert len(childless) == no_adm
+
+
+STORE_CASES = [
+    (jobs.create_tables, tsql.CREATE_TABLES_SQL),
+    (jobs.clear_tables, tsql.CLEAR_TABLES_SQL),
+    (jobs.migrate_to_documents, docsql.MIGRATE_TO_DOCUMENTS_SQL),
+    (jobs.clear_documents, docsql.CLEAR_DOCUMENTS_SQL),
+    (jobs.update_note_text, isql.UPDATE_NOTE_TEXT_SQL),
+    (jobs.seed_query_rows, isql.SEED_QUERY_ROWS_SQL),
+    (jobs.append_incoming_documents, isql.APPEND_INCOMING_DOCUMENTS_SQL),
+    (jobs.stream_note_documents, nsql.STREAM_NOTE_DOCUMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", STORE_CASES, ids=[c[0].__name__ for c in STORE_CASES])
+def test_store_jobs_match_reference_sql(spark, job, sql, scale):
+    folder = _folder(scale)
+    assert_same(job(spark, folder), connect(folder), sql)

@@ -1,0 +1,5 @@
+"""Reference SQL for the streamed note collection: every note row once, without its row id."""
+
+from wardflow.operators.nest_sql import NOTE_DOCUMENTS_SQL
+
+STREAM_NOTE_DOCUMENTS_SQL = NOTE_DOCUMENTS_SQL
