@@ -19,6 +19,7 @@ from wardflow.sources import documents_sql as docsql
 from wardflow.sources import tables_io_sql as tsql
 from wardflow.sources.store import new_store
 from wardflow.streaming import notes_sql as nsql
+from wardflow.streaming import patients_sql as psql
 from wardflow.tables import read_crosswalk, read_incoming, read_tables
 
 
@@ -232,6 +233,9 @@ STORE_CASES = [
     (jobs.seed_query_rows, isql.SEED_QUERY_ROWS_SQL),
     (jobs.append_incoming_documents, isql.APPEND_INCOMING_DOCUMENTS_SQL),
     (jobs.stream_note_documents, nsql.STREAM_NOTE_DOCUMENTS_SQL),
+    (jobs.load_json_records, isql.LOAD_JSON_RECORDS_SQL),
+    (jobs.append_incoming_patients, isql.APPEND_INCOMING_PATIENTS_SQL),
+    (jobs.stream_incoming_patients, psql.STREAM_INCOMING_PATIENTS_SQL),
 ]
 
 

@@ -208,3 +208,27 @@ SELECT CAST(SUM(a) AS BIGINT) AS left_rows, CAST(SUM(b) AS BIGINT) AS right_rows
        CAST(SUM(GREATEST(a - b, 0)) AS BIGINT) AS only_left, CAST(SUM(GREATEST(b - a, 0)) AS BIGINT) AS only_right
 FROM j
 """
+
+# The migration report: every check mapped to (check, item, table_value, document_value, passed);
+# nesting lists its failing patients, three count kinds each.
+VALIDATE_MIGRATION_SQL = f"""
+SELECT 'counts' AS "check", entity AS item, table_count AS table_value, document_count AS document_value, passed
+FROM ({RECONCILE_COUNTS_SQL})
+UNION ALL
+SELECT 'required', level || '.' || field, missing, 0, missing = 0 FROM ({CHECK_REQUIRED_FIELDS_SQL})
+UNION ALL
+SELECT 'nesting', CAST(subject_id AS VARCHAR) || ':' || k.kind,
+       CASE k.kind WHEN 'admissions' THEN table_admissions WHEN 'icustays' THEN table_icustays ELSE table_diagnoses END,
+       CASE k.kind WHEN 'admissions' THEN document_admissions WHEN 'icustays' THEN document_icustays
+            ELSE document_diagnoses END,
+       NOT document_missing AND
+       CASE k.kind WHEN 'admissions' THEN table_admissions = document_admissions
+                   WHEN 'icustays' THEN table_icustays = document_icustays
+                   ELSE table_diagnoses = document_diagnoses END
+FROM ({RECONCILE_NESTING_SQL}) n, (VALUES ('admissions'), ('icustays'), ('diagnoses')) AS k(kind)
+WHERE NOT n.passed
+UNION ALL
+SELECT 'nulls', pair, table_nulls, document_nulls, passed FROM ({RECONCILE_NULLS_SQL})
+UNION ALL
+SELECT 'foreign_keys', edge, orphans, 0, orphans = 0 FROM ({CHECK_FOREIGN_KEYS_SQL})
+"""

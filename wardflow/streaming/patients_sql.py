@@ -1,0 +1,5 @@
+"""Reference SQL for the patient stream: once every record has arrived, one append's report."""
+
+from wardflow.plans.ingest_sql import APPEND_INCOMING_PATIENTS_SQL
+
+STREAM_INCOMING_PATIENTS_SQL = APPEND_INCOMING_PATIENTS_SQL
