@@ -234,6 +234,7 @@ STORE_CASES = [
     (jobs.append_incoming_documents, isql.APPEND_INCOMING_DOCUMENTS_SQL),
     (jobs.stream_note_documents, nsql.STREAM_NOTE_DOCUMENTS_SQL),
     (jobs.load_json_records, isql.LOAD_JSON_RECORDS_SQL),
+    (jobs.append_note_rows, isql.APPEND_NOTE_ROWS_SQL),
     (jobs.append_incoming_patients, isql.APPEND_INCOMING_PATIENTS_SQL),
     (jobs.stream_incoming_patients, psql.STREAM_INCOMING_PATIENTS_SQL),
 ]

@@ -1,5 +1,6 @@
 """Reference SQL for the note edit, the example rows and document appends."""
 
+from wardflow.operators.flatten_sql import FLATTEN_NOTE_RECORDS_SQL
 from wardflow.plans.ingest import SEED_NOTE_TEXT
 
 UPDATE_NOTE_TEXT_SQL = f"""
@@ -117,3 +118,22 @@ UNION ALL SELECT 'admissions', COUNT_IF(ok), COUNT_IF(NOT ok) FROM adm_ok
 UNION ALL SELECT 'icustays', COUNT_IF(ok), COUNT_IF(NOT ok) FROM stay_ok
 UNION ALL SELECT 'diagnoses_icd', COUNT_IF(ok), COUNT_IF(NOT ok) FROM dx_ok
 """
+
+
+# The note table followed, when no row breaks a rule, by the whole incoming batch.
+APPEND_NOTE_ROWS_SQL = f"""
+WITH batch AS (
+    SELECT (SELECT MAX(row_id) FROM noteevents) + f.row_id AS row_id, f.subject_id, f.hadm_id, f.chartdate,
+           f.charttime, f.storetime, f.category, f.description, f.cgid, f.iserror, f.text
+    FROM ({FLATTEN_NOTE_RECORDS_SQL}) f
+), bad AS (
+    SELECT COUNT(*) AS n FROM batch b
+    WHERE b.subject_id IS NULL OR b.hadm_id IS NULL
+       OR NOT EXISTS (SELECT 1 FROM patients p WHERE p.subject_id = b.subject_id)
+       OR NOT EXISTS (SELECT 1 FROM admissions a WHERE a.hadm_id = b.hadm_id)
+       OR length(b.category) > 50 OR length(b.description) > 255
+)
+SELECT * FROM noteevents
+UNION ALL
+SELECT * FROM batch WHERE (SELECT n FROM bad) = 0
+"""
