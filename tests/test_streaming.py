@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from builders import tables
 from oracle import spark_rows
 from wardflow import jobs
 from wardflow.operators import mutate
@@ -69,7 +70,34 @@ def test_patient_stream_matches_one_append(spark, sf01):
     assert got == expected
     grown = patients_stream.grown_tables(store, t)
     for table in mutate.PATIENT_TABLES:
-        assert _multiset(grown[table]) == _multiset(once.read(table))
+        # Same rows as one append; ids are unique and continue past the table's maximum.
+        assert _multiset(grown[table].drop("row_id")) == _multiset(once.read(table).drop("row_id"))
+        base_max = t[table].agg(F.max("row_id")).first()[0]
+        added = grown[table].filter(F.col("row_id") > base_max)
+        assert added.count() == grown[table].count() - t[table].count()
+        assert added.select("row_id").distinct().count() == added.count()
+
+
+def test_patient_stream_retracts_an_earlier_record_repeated_later(spark):
+    base = tables(spark, patients=[{"subject_id": 1}], admissions=[{"subject_id": 1, "hadm_id": 10}])
+    crosswalk = spark.createDataFrame([], "raw_code string, icd9_code string")
+    work = scratch_folder(spark, "test_retract")
+    source, checkpoint = f"{work}/source", f"{work}/checkpoint"
+    store = new_store(spark, "test_retract")
+
+    # Made-up incoming records: record 2 repeats record 1's admission id in a later file.
+    def arrive(rows):
+        spark.createDataFrame(rows, "doc_id bigint, body string").coalesce(1).write.mode("append").parquet(source)
+
+    arrive([(1, '{"subject_id": 5, "admissions": [{"hadm_id": 50, "icustays": [{"icustay_id": 500}]}]}')])
+    first = dict((r[0], (r[1], r[2])) for r in patients_stream.stream_incoming_patients(spark, source, store, base, crosswalk, checkpoint).collect())
+    assert first["admissions"] == (1, 0) and first["icustays"] == (1, 0)
+    arrive([(2, '{"subject_id": 6, "admissions": [{"hadm_id": 50}, {"hadm_id": 60}]}')])
+    second = dict((r[0], (r[1], r[2])) for r in patients_stream.stream_incoming_patients(spark, source, store, base, crosswalk, checkpoint).collect())
+    assert second == {"patients": (2, 0), "admissions": (1, 2), "icustays": (0, 1), "diagnoses_icd": (0, 0)}
+    grown = patients_stream.grown_tables(store, base)
+    assert sorted(r["hadm_id"] for r in grown["admissions"].collect()) == [10, 60]
+    assert grown["icustays"].count() == 0
 
 
 def test_patient_stream_job(spark, sf001):

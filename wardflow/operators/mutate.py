@@ -58,9 +58,17 @@ def _present_keys(table: DataFrame, batch: DataFrame, key: str, table_key: str |
     return held.join(wanted, key, "left_semi").distinct()
 
 
-def _key_status(rows: DataFrame, key: str, existing: DataFrame | None) -> DataFrame:
-    """``rows`` with ``reason``: why its own key refuses it, NULL when the key is acceptable."""
-    copies = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+def _key_status(
+    rows: DataFrame, key: str, existing: DataFrame | None, copies: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` with ``reason``: why its own key refuses it, NULL when the key is acceptable.
+
+    ``copies`` (``key``, ``_copies``) gives how many incoming elements carry
+    each key when ``rows`` is only part of the incoming records; by default
+    the copies are counted within ``rows``.
+    """
+    if copies is None:
+        copies = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
     out = rows.join(copies, key, "left")
     reason = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(F.col("_copies") > 1, F.lit(REPEATED_IN_BATCH))
     if existing is not None:
@@ -99,21 +107,33 @@ class Screened:
         return getattr(self, table).filter(F.col("reason").isNotNull())
 
 
-def screen_patient_records(incoming: IncomingPatients, existing: HospitalTables | None = None) -> Screened:
+def screen_patient_records(
+    incoming: IncomingPatients,
+    existing: HospitalTables | None = None,
+    copies: dict[str, DataFrame] | None = None,
+) -> Screened:
     """Decide which incoming records go in.
 
     A patient, admission or ICU stay is refused when its key is NULL,
     occurs in more than one record of the batch (all copies are refused),
     or, when ``existing`` tables are given, is already in its table. A
     refused record takes all its descendants with it; diagnoses have no key
-    of their own and follow their admission.
+    of their own and follow their admission. ``copies`` maps a key column
+    to its copy counts over the whole batch when ``incoming`` is a part of it.
     """
-    patients = _key_status(incoming.patients, "subject_id", existing.patients if existing else None)
+    copies = copies or {}
+    patients = _key_status(
+        incoming.patients, "subject_id", existing.patients if existing else None, copies.get("subject_id")
+    )
     admissions = _inherit(
-        _key_status(incoming.admissions, "hadm_id", existing.admissions if existing else None), patients, ["doc_id"]
+        _key_status(incoming.admissions, "hadm_id", existing.admissions if existing else None, copies.get("hadm_id")),
+        patients,
+        ["doc_id"],
     )
     icustays = _inherit(
-        _key_status(incoming.icustays, "icustay_id", existing.icustays if existing else None),
+        _key_status(
+            incoming.icustays, "icustay_id", existing.icustays if existing else None, copies.get("icustay_id")
+        ),
         admissions,
         ["doc_id", "adm_pos"],
     )

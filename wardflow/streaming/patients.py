@@ -1,44 +1,149 @@
 """Append incoming patient records to the tables as they arrive in a stream.
 
 A record can only be judged against every record that ever arrives: a key
-repeated by a later record refuses both copies. Each micro-batch therefore
-adds its raw records to a staging table (kept once per ``doc_id``, so a
-replayed batch adds nothing new) and re-derives the appended rows of all
-four tables from everything staged so far, against the base tables. After
-the last batch the appended rows are exactly those of one append over all
-records, whatever the batching and however often the stream restarts.
-The cost of a batch grows with the records staged so far, not with the
-base tables beyond their key columns.
+repeated by a later record refuses both copies, and with them their
+descendants. The stream therefore keeps, in its store:
+
+- the staged raw records and an index of the keys their elements carry;
+- the appended rows of each table, partitioned by the batch that wrote them
+  and tagged with the record (``doc_id``) they came from;
+- per record, the versions (batches) that judged it, and its row counts.
+
+A batch stages its records, finds every staged record sharing a key with
+them, and judges just those records again, counting key copies over all
+staged records. Their rows are written as a new version in the batch's own
+partition, so the work per batch follows the records it touches, not the
+length of the stream. Readers keep each record's latest version. A replayed
+batch rewrites exactly its own partitions, so restarts add nothing twice.
+Row ids are unique and continue past every id written before.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow import schemas
+from wardflow.functions.rowids import with_dense_ids
 from wardflow.operators import mutate
-from wardflow.operators.flatten import parse_patient_records
+from wardflow.operators.flatten import IncomingPatients, parse_patient_records
 from wardflow.sources.store import Store
 from wardflow.streaming import stream_path
 from wardflow.tables import HospitalTables
 
 STAGED = "incoming_records"
-REPORT = "append_report"
+KEYS = "record_keys"
+VERSIONS = "record_versions"
+COUNTS = "record_counts"
+
+# Key column of each keyed level, and the order columns that identify an element in a record.
+_KEYED = {
+    "patients": ("subject_id", ["doc_id"]),
+    "admissions": ("hadm_id", ["doc_id", "adm_pos"]),
+    "icustays": ("icustay_id", ["doc_id", "adm_pos", "child_pos"]),
+}
+_ORDER = {
+    "patients": ["doc_id"],
+    "admissions": ["doc_id", "adm_pos"],
+    "icustays": ["doc_id", "adm_pos", "child_pos"],
+    "diagnoses_icd": ["doc_id", "adm_pos", "child_pos"],
+}
 
 
 def appended_table(table: str) -> str:
     return f"appended_{table}"
 
 
-def apply_staged(store: Store, base: HospitalTables, crosswalk: DataFrame) -> DataFrame:
-    """Re-derive the appended rows of all four tables from every staged record."""
-    staged = store.read(STAGED).dropDuplicates(["doc_id"])
-    screened = mutate.screen_patient_records(parse_patient_records(staged, crosswalk), existing=base)
-    first = {table: mutate.max_row_id(base[table]) + 1 for table in mutate.PATIENT_TABLES}
-    added = mutate.numbered_accepted(screened, first)
+def _element_keys(incoming: IncomingPatients) -> DataFrame:
+    """(key_name, key, doc_id, element) for every keyed element carrying a key."""
+    parts = []
+    for table, (key, order) in _KEYED.items():
+        rows = getattr(incoming, table).filter(F.col(key).isNotNull())
+        element = F.concat_ws(":", *[F.col(c).cast("string") for c in order])
+        parts.append(rows.select(F.lit(key).alias("key_name"), F.col(key).alias("key"), "doc_id", element.alias("element")))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _latest(store: Store) -> DataFrame:
+    return store.read(VERSIONS).groupBy("doc_id").agg(F.max("version").alias("version"))
+
+
+def _max_id_before(store: Store, base: HospitalTables, table: str, version: int) -> int:
+    largest = mutate.max_row_id(base[table])
+    name = appended_table(table)
+    if store.exists(name):
+        largest = max(largest, mutate.max_row_id(store.read(name).filter(F.col("version") < version)))
+    return largest
+
+
+def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch: DataFrame, version: int) -> None:
+    """Stage a batch of records and judge again every record sharing a key with it."""
+    records = batch.select("doc_id", "body").dropDuplicates(["doc_id"])
+    if records.limit(1).count() == 0:
+        return
+    store.write(STAGED, records.withColumn("batch_id", F.lit(version)), mode="append")
+    store.write(KEYS, _element_keys(parse_patient_records(records, crosswalk)), mode="append")
+
+    all_keys = store.read(KEYS).dropDuplicates(["key_name", "key", "doc_id", "element"])
+    new_ids = records.select("doc_id")
+    touched = all_keys.join(new_ids, "doc_id", "left_semi").select("key_name", "key").distinct()
+    affected_ids = (
+        all_keys.join(touched, ["key_name", "key"], "left_semi").select("doc_id").unionByName(new_ids).distinct()
+    )
+    staged = store.read(STAGED).select("doc_id", "body").dropDuplicates(["doc_id"])
+    incoming = parse_patient_records(staged.join(affected_ids, "doc_id", "left_semi"), crosswalk)
+
+    relevant = all_keys.join(
+        all_keys.join(affected_ids, "doc_id", "left_semi").select("key_name", "key").distinct(),
+        ["key_name", "key"],
+        "left_semi",
+    )
+    copies = {
+        key: relevant.filter(F.col("key_name") == key)
+        .groupBy(F.col("key").alias(key))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        for key, _ in _KEYED.values()
+    }
+    screened = mutate.screen_patient_records(incoming, existing=base, copies=copies)
+
+    for table in mutate.PATIENT_TABLES:
+        first = _max_id_before(store, base, table, version) + 1
+        numbered = with_dense_ids(screened.accepted(table), _ORDER[table], first_id=first)
+        columns = [f.name for f in schemas.TABLE_SCHEMAS[table].fields]
+        rows = numbered.select(
+            *[F.col(c).cast(schemas.TABLE_SCHEMAS[table][c].dataType) for c in columns],
+            "doc_id",
+            F.lit(version).alias("version"),
+        )
+        store.overwrite_partitions(appended_table(table), rows, "version")
+    counts = None
     for table in mutate.PATIENT_TABLES:
-        store.replace(appended_table(table), added[table])
-    return store.replace(REPORT, mutate.append_report(screened))
+        part = getattr(screened, table).groupBy("doc_id").agg(
+            F.count_if(F.col("reason").isNull()).cast("bigint").alias("appended"),
+            F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("refused"),
+        ).select(F.lit(table).alias("table_name"), "doc_id", "appended", "refused")
+        counts = part if counts is None else counts.unionByName(part)
+    store.overwrite_partitions(COUNTS, counts.withColumn("version", F.lit(version)), "version")
+    store.overwrite_partitions(VERSIONS, affected_ids.withColumn("version", F.lit(version)), "version")
+
+
+def report(store: Store) -> DataFrame:
+    """(table_name, appended, refused) over every record's latest version."""
+    zero = store.spark.createDataFrame(
+        [(t, 0, 0) for t in mutate.PATIENT_TABLES], "table_name string, appended bigint, refused bigint"
+    )
+    if not store.exists(VERSIONS):
+        return zero
+    current = store.read(COUNTS).join(_latest(store), ["doc_id", "version"], "left_semi")
+    return (
+        current.select("table_name", "appended", "refused")
+        .unionByName(zero)
+        .groupBy("table_name")
+        .agg(F.sum("appended").cast("bigint").alias("appended"), F.sum("refused").cast("bigint").alias("refused"))
+    )
 
 
 def stream_incoming_patients(
@@ -56,26 +161,24 @@ def stream_incoming_patients(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(stream_path(source))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_store = Store(batch.sparkSession, store.database)
-        batch_store.write(STAGED, batch.select("doc_id", "body"), mode="append")
-        apply_staged(batch_store, base, crosswalk)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(Store(batch.sparkSession, store.database), base, crosswalk, batch, batch_id)
 
-    query = records.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint).trigger(
+    query = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
     query.awaitTermination()
-    if not store.exists(REPORT):
-        empty = [(table, 0, 0) for table in mutate.PATIENT_TABLES]
-        return spark.createDataFrame(empty, "table_name string, appended bigint, refused bigint")
-    return store.read(REPORT)
+    return report(store)
 
 
 def grown_tables(store: Store, base: HospitalTables) -> dict[str, DataFrame]:
-    """The four patient tables: base rows followed by the appended ones."""
-    return {
-        table: base[table].unionByName(store.read(appended_table(table)).select(*base[table].columns))
-        for table in mutate.PATIENT_TABLES
-        if store.exists(appended_table(table))
-    }
-
+    """The four patient tables: base rows followed by the current appended ones."""
+    out = {}
+    for table in mutate.PATIENT_TABLES:
+        columns = base[table].columns
+        if store.exists(appended_table(table)) and store.exists(VERSIONS):
+            current = store.read(appended_table(table)).join(_latest(store), ["doc_id", "version"], "left_semi")
+            out[table] = base[table].unionByName(current.select(*columns))
+        else:
+            out[table] = base[table]
+    return out
