@@ -35,6 +35,7 @@ STAGED = "incoming_records"
 KEYS = "record_keys"
 VERSIONS = "record_versions"
 COUNTS = "record_counts"
+MARKS = "id_marks"
 
 # Key column of each keyed level, and the order columns that identify an element in a record.
 _KEYED = {
@@ -71,12 +72,19 @@ def _latest(store: Store) -> DataFrame:
     return store.read(VERSIONS).groupBy("doc_id").agg(F.max("version").alias("version"))
 
 
-def _max_id_before(store: Store, base: HospitalTables, table: str, version: int) -> int:
-    largest = mutate.max_row_id(base[table])
-    name = appended_table(table)
-    if store.exists(name):
-        largest = max(largest, mutate.max_row_id(store.read(name).filter(F.col("version") < version)))
-    return largest
+def _first_ids(store: Store, base: HospitalTables, version: int) -> dict[str, int]:
+    """The next row id of each table for ``version``, from the high-water marks.
+
+    The base tables' maxima are recorded once (as version -1) and each batch
+    records the largest id it wrote, so no batch scans the growing tables.
+    """
+    spark = store.spark
+    if not store.exists(MARKS) or store.read(MARKS).filter(F.col("version") == -1).limit(1).count() == 0:
+        rows = [(table, mutate.max_row_id(base[table])) for table in mutate.PATIENT_TABLES]
+        marks = spark.createDataFrame(rows, "table_name string, max_id bigint").withColumn("version", F.lit(-1))
+        store.overwrite_partitions(MARKS, marks, "version")
+    before = store.read(MARKS).filter(F.col("version") < version).groupBy("table_name").agg(F.max("max_id"))
+    return {r[0]: int(r[1]) + 1 for r in before.collect()}
 
 
 def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch: DataFrame, version: int) -> None:
@@ -109,8 +117,10 @@ def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch:
     }
     screened = mutate.screen_patient_records(incoming, existing=base, copies=copies)
 
+    first_ids = _first_ids(store, base, version)
+    marks = []
     for table in mutate.PATIENT_TABLES:
-        first = _max_id_before(store, base, table, version) + 1
+        first = first_ids[table]
         numbered = with_dense_ids(screened.accepted(table), _ORDER[table], first_id=first)
         columns = [f.name for f in schemas.TABLE_SCHEMAS[table].fields]
         rows = numbered.select(
@@ -119,6 +129,13 @@ def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch:
             F.lit(version).alias("version"),
         )
         store.overwrite_partitions(appended_table(table), rows, "version")
+        written = store.read(appended_table(table)).filter(F.col("version") == version).agg(F.max("row_id")).first()[0]
+        marks.append((table, int(written) if written is not None else first - 1))
+    store.overwrite_partitions(
+        MARKS,
+        store.spark.createDataFrame(marks, "table_name string, max_id bigint").withColumn("version", F.lit(version)),
+        "version",
+    )
     counts = None
     for table in mutate.PATIENT_TABLES:
         part = getattr(screened, table).groupBy("doc_id").agg(
