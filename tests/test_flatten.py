@@ -116,3 +116,17 @@ def test_dense_ids_follow_the_order_for_any_input(spark, keys, partitions, first
     df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(3)
     got = sorted((r["k"], r["row_id"]) for r in with_dense_ids(df, ["k"], first_id=first, partitions=partitions).collect())
     assert got == [(k, first + i) for i, k in enumerate(sorted(keys))]
+
+
+_CODES = st.text(alphabet="0123456789VE. \t\n", max_size=7)
+
+
+@settings(max_examples=6, deadline=None)
+@given(raws=st.lists(st.one_of(st.none(), _CODES), max_size=10))
+def test_code_repair_matches_a_plain_lookup(spark, raws):
+    table = {"79": "0079", "866": "00866", "V30": "V3000"}
+    crosswalk = spark.createDataFrame(list(table.items()), "raw_code string, icd9_code string")
+    raw = spark.createDataFrame(list(enumerate(raws)), "k int, raw string")
+    got = {r["k"]: r["icd9_code"] for r in repair_codes(raw, "raw", crosswalk).collect()}
+    want = {k: (None if v is None else table.get(v.strip(" \t\n"), v.strip(" \t\n"))) for k, v in enumerate(raws)}
+    assert got == want

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oracle import assert_same, connect, spark_rows
@@ -113,3 +116,19 @@ def test_nesting_check_on_a_sample(spark, sf01):
     report = validate.reconcile_nesting(t, docs, sample=sample)
     assert sorted(r["subject_id"] for r in report.collect()) == sorted(r["subject_id"] for r in sample.collect())
     assert report.filter(~F.col("passed")).count() == 0
+
+
+_VALUES = st.one_of(st.none(), st.integers(min_value=0, max_value=3))
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    left=st.lists(st.tuples(_VALUES, _VALUES), max_size=12),
+    right=st.lists(st.tuples(_VALUES, _VALUES), max_size=12),
+)
+def test_compare_results_equals_a_multiset_count(spark, left, right):
+    schema = "a int, b int"
+    got = spark_rows(validate.compare_results(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)))
+    a, b = Counter(left), Counter(right)
+    want = (len(left), len(right), sum((a - b).values()), sum((b - a).values()))
+    assert got == [want]

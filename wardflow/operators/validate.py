@@ -363,16 +363,25 @@ def compare_results(left: DataFrame, right: DataFrame, columns: Sequence[str] |
     """
     if columns is None:
         columns = [c for c in left.columns if c in set(right.columns)]
+    taken = set(columns)
+
+    def fresh(name: str) -> str:
+        while name in taken:
+            name = "_" + name
+        taken.add(name)
+        return name
+
+    lt, rt, a, b = fresh("_left_tag"), fresh("_right_tag"), fresh("_left_copies"), fresh("_right_copies")
     types = dict(left.select(*columns).dtypes)
-    tagged = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*[F.col(c).cast(types[c]).alias(c) for c in columns], F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    tagged = left.select(*columns, F.lit(1).alias(lt), F.lit(0).alias(rt)).unionByName(
+        right.select(*[F.col(c).cast(types[c]).alias(c) for c in columns], F.lit(0).alias(lt), F.lit(1).alias(rt))
     )
-    per_row = tagged.groupBy(*columns).agg(F.sum("_l").alias("a"), F.sum("_r").alias("b"))
+    per_row = tagged.groupBy(*columns).agg(F.sum(lt).alias(a), F.sum(rt).alias(b))
     return per_row.agg(
-        F.coalesce(F.sum("a"), _zero()).cast("bigint").alias("left_rows"),
-        F.coalesce(F.sum("b"), _zero()).cast("bigint").alias("right_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))), _zero()).cast("bigint").alias("only_left"),
-        F.coalesce(F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))), _zero()).cast("bigint").alias("only_right"),
+        F.coalesce(F.sum(a), _zero()).cast("bigint").alias("left_rows"),
+        F.coalesce(F.sum(b), _zero()).cast("bigint").alias("right_rows"),
+        F.coalesce(F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))), _zero()).cast("bigint").alias("only_left"),
+        F.coalesce(F.sum(F.greatest(F.col(b) - F.col(a), F.lit(0))), _zero()).cast("bigint").alias("only_right"),
     )
 
 
