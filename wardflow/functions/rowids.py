@@ -37,14 +37,14 @@ def with_dense_ids(
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
-    located = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS)
+    located = ordered.withColumn("__rowid_part", F.spark_partition_id()).withColumn(
+        "__rowid_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS)
     )
-    counts = located.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    counts = located.groupBy("__rowid_part").agg(F.count(F.lit(1)).alias("__rowid_count"))
+    before = Window.orderBy("__rowid_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__rowid_part", F.coalesce(F.sum("__rowid_count").over(before), F.lit(0)).alias("__rowid_base"))
     start = first_id if isinstance(first_id, Column) else F.lit(first_id)
-    numbered = located.join(F.broadcast(offsets), "_pid").withColumn(
-        id_col, (start + F.col("_base") + F.col("_pos")).cast("bigint")
+    numbered = located.join(F.broadcast(offsets), "__rowid_part").withColumn(
+        id_col, (start + F.col("__rowid_base") + F.col("__rowid_pos")).cast("bigint")
     )
-    return numbered.drop("_pid", "_pos", "_base")
+    return numbered.drop("__rowid_part", "__rowid_pos", "__rowid_base")
