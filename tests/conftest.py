@@ -19,10 +19,8 @@ def data_folder(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="wardflow-tests", shuffle_partitions=8)
+    session = build_session("local[8]", app_name="wardflow-tests", shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="wardflow-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wardflow-tests-"))
     yield session
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +11,17 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def build_session(master: str | None = None, app_name: str = "wardflow", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app_name: str = "wardflow",
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session configured for the package's plans.
 
+    ``checkpoint_dir`` is a folder that every executor can reach, for jobs that
+    write. Without it the Spark configuration must set ``spark.checkpoint.dir``.
+
     Adaptive execution re-plans joins from runtime sizes, coalesces small
     shuffle partitions and splits skewed ones (one patient may own a large
     share of all admissions). Times carry no zone, so the session zone is UTC.
@@ -31,39 +37,38 @@ def build_session(master: str | None = None, app_name: str = "wardflow", shuffle
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster the setting is required, since executors must all see the
-    folder. Only a local session without the setting gets a private folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    """The folder named by ``spark.checkpoint.dir``, which all executors share."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="wardflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError(
+            "spark.checkpoint.dir must name a folder that all executors share; build_session takes it as checkpoint_dir"
+        )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one job's output."""
-    root = checkpoint_root(spark)
-    folder = f"{root}/wardflow/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder and not folder.startswith("file:"):
-        os.makedirs(folder, exist_ok=True)
-    return folder
+    """The path of a new, unique folder under the shared checkpoint root; Spark creates it on the first write."""
+    return f"{checkpoint_root(spark)}/wardflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared scratch folder and read it back.
+
+    Later steps reread the files if an executor is lost, and Spark knows their size.
+    """
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
