@@ -43,3 +43,27 @@ def component_roots(pairs: DataFrame) -> DataFrame:
         if split.union(chained).isEmpty():
             return stars.select(F.col("a").alias("id"), F.col("b").alias("root"))
         stars = written(_raise_smaller(_raise_larger(stars)), "links")
+
+
+def bucket_links(keyed: DataFrame) -> DataFrame:
+    """Tie all ids that share a key to the least of them: pairs ``(a, b)`` from rows ``(id, key)``."""
+    least = keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return keyed.join(written(least, "buckets"), "key").where("id > b").select(F.col("id").alias("a"), "b")
+
+
+def comparison_blocks(grouped: DataFrame, sizes: DataFrame, most_members: int, most_size: int) -> DataFrame:
+    """Deal groups out to tasks of bounded size in which every two members of a group meet.
+
+    ``grouped`` has ``(id, root)`` as ``component_roots`` gives them, ``sizes`` has ``(id, size)``. A group beyond
+    ``most_members`` or ``most_size`` is split into blocks, and its members go to all pairs of
+    blocks with their own. Returns ``(id, group, left, right)``; the last three name a task.
+    """
+    members = grouped.union(grouped.select("root", "root").distinct()).toDF("id", "group").join(sizes, "id")
+    blocks = F.ceil(F.greatest(F.count("*") / most_members, F.sum("size") / most_size)).cast("int")
+    counts = written(members.groupBy("group").agg(blocks.alias("blocks")), "groups")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    placed = members.join(counts, "group").select("id", "group", "blocks", block.alias("block"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return placed.select("*", others).select(
+        "id", "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+    )

@@ -20,7 +20,7 @@ LEAST_BYTES = 32
 BLOCK_BYTES = 2_000_000
 
 #: Hash tables, and bytes that each samples from an embedding.
-TABLES, SAMPLED = 4, 12
+TABLES, SAMPLED = 6, 18
 
 
 def best_match(item: str, text: str) -> tuple[int, int]:
@@ -48,47 +48,48 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 
 def _sample_steps(steps: int) -> np.ndarray:
-    """The steps that each table samples: table k takes them from the first (k + 1) parts of the walk.
+    """The steps that each table samples: from the first half of the walk up to the whole of it.
 
     An edit disturbs only what comes after it, so early samples find windows that are edited late.
     """
     rng = np.random.default_rng(7)
-    spans = [steps * (k + 1) // TABLES for k in range(TABLES)]
-    return np.array([np.sort(rng.choice(max(span, SAMPLED), SAMPLED, replace=False)) for span in spans])
+    spans = [steps * (TABLES + k + 1) // (2 * TABLES) for k in range(TABLES)]
+    return np.array([np.sort(rng.choice(span, SAMPLED, replace=False)) for span in spans])
 
 
 class ItemIndex:
     """Bit-sampling tables over every window of a block of items.
 
-    Items are kept in classes by size: 32 to 63 bytes, 64 to 127, and so on. A class's windows and the stride
-    between a document's windows are half its least size, so a copy of an item always
-    holds a whole window of the document, at whatever place the copy starts.
+    Windows are 16 bytes long for items under 64 bytes and 32 bytes for all others, and a document's windows
+    lie as far apart. So a copy of an item always holds a whole window of the document, at whatever place
+    it starts, and a long one holds many, of which some are likely to be free of edits.
     """
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.items, self.similarity = items, similarity
         self.classes = []
         raw = [text.encode() for _, text in items]
-        for size in sorted({1 << (len(r).bit_length() - 1) for r in raw}):
-            half = size // 2
-            steps = 2 * half
+        for window in (16, 32):
+            members = [k for k, r in enumerate(raw) if (len(r) < 64) == (window == 16)]
+            if not members:
+                continue
+            steps = 2 * window
             bits, samples = shared_bits(steps), _sample_steps(steps)
-            members = [k for k, r in enumerate(raw) if size <= len(r) < 2 * size]
             data = np.frombuffer(b"".join(raw[k] + b" " * steps for k in members), np.uint8)
             lengths = np.array([len(raw[k]) for k in members])
             begins = np.cumsum(lengths + steps) - lengths - steps
-            windows = lengths - half + 1
+            windows = lengths - window + 1
             owner = np.repeat(np.arange(len(members)), windows)
             shift = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
             keys = sampled_keys(data, begins[owner] + shift, bits, samples).ravel()
             order = np.argsort(keys, kind="stable")
             where = np.tile(np.arange(len(owner)), TABLES)[order]
-            self.classes.append((half, bits, samples, keys[order], np.array(members)[owner][where], shift[where]))
+            self.classes.append((window, bits, samples, keys[order], np.array(members)[owner][where], shift[where]))
 
     def candidates(self, data: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         """Items that may start at a place of the first ``size`` bytes, as (place, item)."""
-        for half, bits, samples, keys, item, shift in self.classes:
-            starts = np.arange(0, size, half)
+        for window, bits, samples, keys, item, shift in self.classes:
+            starts = np.arange(0, size, window)
             own = sampled_keys(data, starts, bits, samples)
             low = np.searchsorted(keys, own.ravel())
             hit = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == own.ravel())

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.components import component_roots
+from wardflow.llm.components import bucket_links, comparison_blocks, component_roots
 from wardflow.llm.shingles import band_keys, shingle_sets, signatures
 from wardflow.session import written
 
@@ -106,21 +106,11 @@ def near_duplicate_groups(
         filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size")), "unique"
     )
     firsts = filled.join(unique, F.col("doc_id") == F.col("first_id"), "left_semi")
-    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("doc_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    near = keyed.join(written(shared, "buckets"), "key").where("doc_id > lead")
-    grouped = component_roots(near.select(F.col("doc_id").alias("a"), F.col("lead").alias("b")))
-
-    members = grouped.union(grouped.select("root", "root").distinct()).toDF("doc_id", "group")
-    members = members.join(unique.select(F.col("first_id").alias("doc_id"), "size"), "doc_id")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
-    sizes = written(members.groupBy("group").agg(blocks.alias("blocks")), "groups")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = members.join(sizes, "group").select("doc_id", "group", "blocks", block.alias("block"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(placed, "doc_id")
-    pairs = texts.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "doc_id", "text", "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
-    )
+    keyed = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    grouped = component_roots(bucket_links(keyed))
+    sizes = unique.select(F.col("first_id").alias("id"), "size")
+    tasks = comparison_blocks(grouped, sizes, BLOCK_DOCUMENTS, BLOCK_SHINGLES).withColumnRenamed("id", "doc_id")
+    pairs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).join(tasks, "doc_id")
     roots = component_roots(_verified(pairs, words, percent))
 
     named = written(

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.byte_bpe import encoding_digests
 from wardflow.llm.decontamination import find_benchmark_items
+from wardflow.llm.line_dedup import remove_repeated_lines
 from wardflow.llm.near_duplicates import near_duplicate_groups
+from wardflow.llm.resharding import reshard
 from wardflow.llm.token_files import read_token_files, write_token_files
 from wardflow.llm.toxicity import fit_toxicity, score_toxicity
+from wardflow.llm.url_rules import judge_urls
 from wardflow.session import scratch_folder
 
 
@@ -51,3 +54,34 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Find every copy of a benchmark item in the documents, with its edit distance."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove lines from the documents that stand in an earlier place of the corpus, equal or slightly edited."""
+    return remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+#: Sites and sections that a crawl keeps or leaves out.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide for every page by its URL whether the crawl keeps it."""
+    return judge_urls(_table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+
+
+def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow the corpus from 12 shards by text hash to 16 of equal bytes, and list where each document lies."""
+    old = F.pmod(F.crc32(F.coalesce("text", F.lit("")).cast("binary")), F.lit(12))
+    moved = reshard(_table(spark, folder, "documents"), old, 12, 16, scratch_folder(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    digests = moved.withColumns({"size": F.octet_length(text).cast("bigint") + 1, "text_crc32": F.crc32(text.cast("binary"))})
+    return digests.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

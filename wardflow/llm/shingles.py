@@ -59,6 +59,19 @@ def word_spans(
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+class SpanHashes:
+    """Hashes of any stretches of a byte string, from one pass over it."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _CODES):
+        power, self.inverse = powers(len(data))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(codes[data] * power, out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        hashes = (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+        return mix64(hashes + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes, with A-Z as a-z by default. Both ends must ascend."""
     hashes = np.empty(len(starts), np.uint64)
