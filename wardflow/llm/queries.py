@@ -9,6 +9,7 @@ from wardflow.llm.byte_bpe import encoding_digests
 from wardflow.llm.decontamination import find_benchmark_items
 from wardflow.llm.line_dedup import remove_repeated_lines
 from wardflow.llm.near_duplicates import near_duplicate_groups
+from wardflow.llm.personal_data import find_personal_data
 from wardflow.llm.resharding import reshard
 from wardflow.llm.token_files import read_token_files, write_token_files
 from wardflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -85,3 +86,18 @@ def resharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return digests.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the personal data of every document by kind, and list where all of it stands."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans")
+    )
