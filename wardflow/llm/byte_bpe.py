@@ -10,6 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from wardflow.llm.pieces import PieceEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Most distinct pre-tokens whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 _U = np.uint64
 
@@ -75,7 +76,11 @@ class ByteBPE:
     def __init__(self, rank_file: bytes):
         pairs = (line.split() for line in rank_file.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.bytes_of = {rank: token for token, rank in self.ranks.items()}
+        self.sizes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        for token, rank in self.ranks.items():
+            self.sizes[rank] = len(token)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(sorted(self.ranks, key=self.ranks.get)), np.uint8)
         tokens = list(self.ranks)
         self.hash = PerfectHash(tokens)
         self.entries: list[tuple[bytes, int]] = [(b"", 0)] * len(tokens)
@@ -123,8 +128,11 @@ class ByteBPE:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids in a row, and the number of bytes of each id."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.letters[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())], sizes
 
 
 _LOADED: dict[bytes, tuple[ByteBPE, PieceEncoder]] = {}
@@ -178,8 +186,14 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, _ = _loaded(rank_file)
         for batch in batches:
-            texts = [coder.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                letters, sizes = coder.decode(part.column(1).flatten().to_numpy())
+                counts = pc.list_value_length(part.column(1)).fill_null(0).to_numpy()
+                upto = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(counts)))]
+                buffers = [None, pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(letters)]
+                decoded = pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
 
