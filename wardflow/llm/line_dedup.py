@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrow_text import mix64, text_blocks, utf8_buffer
-from wardflow.llm.components import bucket_links, comparison_blocks, component_roots
+from wardflow.llm.components import comparison_blocks, component_roots
 from wardflow.llm.shingles import SpanHashes
 from wardflow.session import written
 
@@ -158,58 +158,87 @@ def _line_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(data == 10), offsets)) + 1
 
 
-def _keys(docs: DataFrame, edits: int) -> DataFrame:
-    """Index and probe keys of all lines that may match edited ones."""
+class BitField:
+    """A fixed 2 MB of bits over hashed ids. It keeps most rows that cannot match out of a shuffle, and loses none that can."""
+
+    SIZE = 1 << 24
+
+    def __init__(self, ids: DataFrame):
+        bit = F.pmod(F.col(ids.columns[0]), F.lit(self.SIZE)) + 1
+        fields = ids.groupBy(F.bitmap_bucket_number(bit).alias("k")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
+        )
+        bits = np.zeros(self.SIZE // 8, np.uint8)
+        for row in fields.collect():  # 512 rows of 4 kB at most
+            bits[(row.k - 1) * 4096 : row.k * 4096] = np.frombuffer(row.bits, np.uint8)
+        self.shared = ids.sparkSession.sparkContext.broadcast(bits)
+
+    def holds(self, ids: np.ndarray) -> np.ndarray:
+        place = ids % self.SIZE
+        return (self.shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _long_lines(column: pa.Array) -> Iterator[tuple]:
+    """The different lines that may match edited ones, for each block of texts.
+
+    Yields the block's bytes, hashes of its stretches, and the hash, start and size of each line.
+    """
+    data, offsets = utf8_buffer(column)
+    for first, last in text_blocks(offsets, 4 << 20):
+        own = data[offsets[first] : offsets[last]]
+        starts, ends = line_spans(own, offsets[first : last + 1] - offsets[first])
+        long = ends - starts >= LEAST_EDITED
+        hashes = SpanHashes(own, _EXACT)
+        line, at = np.unique(hashes.of(starts[long], ends[long]), return_index=True)
+        yield own, hashes, line.view(np.int64), starts[long][at], (ends - starts)[long][at]
+
+
+def _keys(docs: DataFrame, edits: int, wanted: BitField | None = None) -> DataFrame:
+    """Index and probe keys of all lines that may match edited ones, or those that ``wanted`` may hold."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8_buffer(batch.column(0))
-            for first, last in text_blocks(offsets):
-                own = data[offsets[first] : offsets[last]]
-                starts, ends = line_spans(own, offsets[first : last + 1] - offsets[first])
-                long = ends - starts >= LEAST_EDITED
-                hashes = SpanHashes(own, _EXACT)
-                line, at = np.unique(hashes.of(starts[long], ends[long]), return_index=True)
-                starts, sizes = starts[long][at], (ends - starts)[long][at]
+            for _, hashes, line, starts, sizes in _long_lines(batch.column(0)):
                 for which, key in segment_keys(hashes, starts, sizes, edits):
-                    columns = [pa.array(line[which].view(np.int64)), pa.array(key.view(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "key"])
+                    key, ids = key.view(np.int64), line[which]
+                    if wanted:
+                        near = wanted.holds(key)
+                        key, ids = key[near], ids[near]
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(key)], ["id", "key"])
 
     return docs.select("text").mapInArrow(keys, "id bigint, key bigint")
 
 
+def _candidate_links(docs: DataFrame, edits: int) -> DataFrame:
+    """Tie lines that share a key to the least of them.
+
+    Nearly all keys have one line. Of those with two, the least and the greatest line make the link; only keys with more
+    rows are looked up a second time.
+    """
+    ends = _keys(docs, edits).repartition("key").groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("a"), F.count("*").alias("n"))
+    shared = written(ends.where("a > b"), "keys")
+    many = shared.where("n > 2").select("key", "b")
+    more = _keys(docs, edits, BitField(many)).join(many, "key").where("id > b").select("id", "b")
+    return shared.select("a", "b").union(more)
+
+
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of wanted lines. A bit field of fixed size keeps most others out of the shuffle."""
-    bit = F.pmod(F.col("id"), F.lit(1 << 24))
-    fields = wanted.groupBy(F.bitmap_bucket_number(bit + 1).alias("k")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")
-    )
-    bits = np.zeros((1 << 24) // 8, np.uint8)
-    for row in fields.collect():  # 512 rows of 4 kB at most
-        bits[(row.k - 1) * 4096 : row.k * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    """The text of wanted lines."""
+    field = BitField(wanted)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8_buffer(batch.column(0))
-            for first, last in text_blocks(offsets):
-                own = data[offsets[first] : offsets[last]]
-                starts, ends = line_spans(own, offsets[first : last + 1] - offsets[first])
-                long = ends - starts >= LEAST_EDITED
-                line, at = np.unique(SpanHashes(own, _EXACT).of(starts[long], ends[long]), return_index=True)
-                place = (line.view(np.int64) % (1 << 24)).astype(np.int64)
-                near = np.flatnonzero(shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                starts, ends = starts[long][at][near].tolist(), ends[long][at][near].tolist()
-                raw = [own[a:b].tobytes() for a, b in zip(starts, ends)]
-                columns = [pa.array(line[near].view(np.int64)), pa.array(raw, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "line"])
+            for data, _, line, starts, sizes in _long_lines(batch.column(0)):
+                near = np.flatnonzero(field.holds(line))
+                raw = [data[a : a + n].tobytes() for a, n in zip(starts[near].tolist(), sizes[near].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(line[near]), pa.array(raw, pa.binary())], ["id", "line"])
 
     return docs.select("text").mapInArrow(texts, "id bigint, line binary").groupBy("id").agg(F.first("line").alias("line"))
 
 
 def _edited(docs: DataFrame, places: DataFrame, edits: int) -> DataFrame:
     """Groups of different lines within ``edits`` edits, as ``(id, root)``."""
-    grouped = component_roots(bucket_links(_keys(docs, edits).distinct()))
+    grouped = component_roots(_candidate_links(docs, edits))
     sizes = places.select(F.col("line").alias("id"), "size").distinct()
     tasks = written(comparison_blocks(grouped, sizes, BLOCK_LINES, BLOCK_BYTES), "tasks")
 
