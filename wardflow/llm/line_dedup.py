@@ -111,7 +111,17 @@ def link_lines(texts: list[bytes], edits: int) -> np.ndarray:
             i = leader[i]
         return i
 
+    def join(run: list[int]) -> None:
+        for n, i in enumerate(run):
+            for j in run[:n]:
+                a, b = find(i), find(j)
+                if a != b and edits_within(arrays[i], arrays[j], edits):
+                    leader[max(a, b)] = min(a, b)
+
     arrays = [np.frombuffer(t, np.uint8) for t in texts]
+    if len(texts) <= 8:  # comparing so few is cheaper than finding their common segments
+        join(list(range(len(texts))))
+        return np.array([find(i) for i in range(len(texts))])
     sizes = np.array(list(map(len, texts)))
     hashes = SpanHashes(np.concatenate(arrays), _EXACT)
     lines, keys = map(np.concatenate, zip(*segment_keys(hashes, np.cumsum(sizes) - sizes, sizes, edits)))
@@ -119,12 +129,7 @@ def link_lines(texts: list[bytes], edits: int) -> np.ndarray:
     lines, keys = lines[order], keys[order]
     bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
     for low, high in zip(bounds[:-1][np.diff(bounds) > 1].tolist(), bounds[1:][np.diff(bounds) > 1].tolist()):
-        run = np.unique(lines[low:high]).tolist()
-        for n, i in enumerate(run):
-            for j in run[:n]:
-                a, b = find(i), find(j)
-                if a != b and edits_within(arrays[i], arrays[j], edits):
-                    leader[max(a, b)] = min(a, b)
+        join(np.unique(lines[low:high]).tolist())
     return np.array([find(i) for i in range(len(texts))])
 
 
