@@ -101,7 +101,6 @@ def _joined_encoder(tokenizer_json: str):
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         rows: list[list[int]] = []
-        texts: list[str] = []
         for k, piece in enumerate(pieces):
             plain = len(piece) > 1 and piece[0] == " " and not piece[1].isspace() and not piece[-1].isspace()
             if plain and rows and len(rows[-1]) < 500 and pieces[rows[-1][0]][0] == " " and joinable:
@@ -110,7 +109,8 @@ def _joined_encoder(tokenizer_json: str):
                 rows.append([k])
             joinable = plain
         texts = ["".join(pieces[k] for k in row) for row in rows]
-        ids = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # One text at a time: an encoding takes far more memory than its ids.
+        ids = [np.array(tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.int32) for t in texts]
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         ends = np.cumsum([len(p.encode()) for p in pieces])
         upto = np.searchsorted(np.cumsum(width[flat]), ends, "right")
@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         for batch in batches:
             data, offsets = utf8_buffer(batch.column(1))
             doc_ids = batch.column(0).fill_null(_NO_ID).to_numpy()
-            for first, last in text_blocks(offsets, 1 << 21):
+            for first, last in text_blocks(offsets):
                 low = offsets[first]
                 ids, ends = encoder.ids(data[low : offsets[last]], offsets[first : last + 1] - low)
                 closed = np.insert(ids, ends[1:], end_id)
@@ -197,6 +197,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     totals = files.mapInArrow(sizes, "file string, first_id bigint, n bigint")
     before = F.sum("n").over(Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1))
     begins = totals.select("file", F.coalesce(before, F.lit(0)).alias("begin"))
-    return rows.join(begins, "file").select(
+    return rows.join(F.broadcast(begins), "file").select(  # one short row for each file
         "doc_id", (F.col("begin") + F.col("start")).alias("start"), "n_tokens", "ids"
     )
