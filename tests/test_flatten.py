@@ -130,3 +130,27 @@ def test_code_repair_matches_a_plain_lookup(spark, raws):
     got = {r["k"]: r["icd9_code"] for r in repair_codes(raw, "raw", crosswalk).collect()}
     want = {k: (None if v is None else table.get(v.strip(" \t\n"), v.strip(" \t\n"))) for k, v in enumerate(raws)}
     assert got == want
+
+
+# The records below are made up, and damaged on purpose.
+
+
+@pytest.mark.parametrize("table", ["patients", "admissions", "icustays", "diagnoses_icd"])
+@pytest.mark.parametrize("body", ['{"subject_id": 1, "admissions": [{"hadm_id": 2', '{"subject_id": 1, "dob": "soon", "admissions": []}'])
+def test_damaged_record_fails_every_table_that_reads_it(spark, table, body):
+    records = spark.createDataFrame([(1, body)], "doc_id bigint, body string")
+    crosswalk = spark.createDataFrame([], "raw_code string, icd9_code string")
+    parsed = getattr(flatten.parse_patient_records(records, crosswalk), table)
+    if "soon" in body and table != "patients":
+        assert parsed.count() == 0  # the birth date belongs to the patient row alone
+    else:
+        with pytest.raises(Exception, match="malformed patient record|does not parse"):
+            parsed.collect()
+
+
+def test_whole_number_codes_lose_their_zero_fraction(spark):
+    body = '{"subject_id": 1, "admissions": [{"hadm_id": 2, "diagnoses_icd": [{"seq_num": 1, "icd9_code": 79.0}, {"seq_num": 2, "icd9_code": "401.0"}]}]}'
+    records = spark.createDataFrame([(1, body)], "doc_id bigint, body string")
+    crosswalk = spark.createDataFrame([("79", "0079")], "raw_code string, icd9_code string")
+    codes = flatten.parse_patient_records(records, crosswalk).diagnoses_icd.orderBy("seq_num").select("icd9_code")
+    assert [r[0] for r in codes.collect()] == ["0079", "401.0"]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same, connect, spark_rows
 from wardflow import jobs, schemas
 from wardflow.operators import flatten, nest
+from wardflow.operators.nest_sql import NOTE_DOCUMENTS_SQL
 from wardflow.plans import ingest
 from wardflow.plans import ingest_sql as isql
 from wardflow.plans import questions as q
@@ -18,8 +19,6 @@ from wardflow.sources import documents, tables_io
 from wardflow.sources import documents_sql as docsql
 from wardflow.sources import tables_io_sql as tsql
 from wardflow.sources.store import new_store
-from wardflow.streaming import notes_sql as nsql
-from wardflow.streaming import patients_sql as psql
 from wardflow.tables import read_crosswalk, read_incoming, read_tables
 
 
@@ -232,11 +231,11 @@ STORE_CASES = [
     (jobs.update_note_text, isql.UPDATE_NOTE_TEXT_SQL),
     (jobs.seed_query_rows, isql.SEED_QUERY_ROWS_SQL),
     (jobs.append_incoming_documents, isql.APPEND_INCOMING_DOCUMENTS_SQL),
-    (jobs.stream_note_documents, nsql.STREAM_NOTE_DOCUMENTS_SQL),
+    (jobs.stream_note_documents, NOTE_DOCUMENTS_SQL),
     (jobs.load_json_records, isql.LOAD_JSON_RECORDS_SQL),
     (jobs.append_note_rows, isql.APPEND_NOTE_ROWS_SQL),
     (jobs.append_incoming_patients, isql.APPEND_INCOMING_PATIENTS_SQL),
-    (jobs.stream_incoming_patients, psql.STREAM_INCOMING_PATIENTS_SQL),
+    (jobs.stream_incoming_patients, isql.APPEND_INCOMING_PATIENTS_SQL),
 ]
 
 

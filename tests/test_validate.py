@@ -27,7 +27,6 @@ CASES = [
     (jobs.sample_patients, vsql.SAMPLE_PATIENTS_SQL, True),
     (jobs.document_shape, vsql.DOCUMENT_SHAPE_SQL, False),
     (jobs.embedding_profile, vsql.EMBEDDING_PROFILE_SQL, False),
-    (jobs.compare_results, vsql.COMPARE_RESULTS_SQL, False),
     (jobs.validate_migration, vsql.VALIDATE_MIGRATION_SQL, False),
 ]
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.session import bounded_broadcast
 
 # Leading and trailing white space: spaces, tabs, line breaks (``trim`` keeps tabs).
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -27,11 +26,9 @@ def strip_code(raw: Column) -> Column:
 def repair_codes(df: DataFrame, raw_col: str, crosswalk: DataFrame, out_col: str = "icd9_code") -> DataFrame:
     """Add ``out_col``: the crosswalk code of the stripped ``raw_col``, else the stripped code.
 
-    The crosswalk is a fixed reference table, broadcast after a size check.
+    The crosswalk is a fixed reference table, small enough for Spark to broadcast.
     """
-    lookup = bounded_broadcast(
-        crosswalk.select(F.col("raw_code").alias("_xw_raw"), F.col("icd9_code").alias("_xw_code"))
-    )
+    lookup = crosswalk.select(F.col("raw_code").alias("_xw_raw"), F.col("icd9_code").alias("_xw_code"))
     stripped = df.withColumn("_stripped", strip_code(F.col(raw_col)))
     joined = stripped.join(lookup, stripped["_stripped"] == lookup["_xw_raw"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_xw_code"), F.col("_stripped"))).drop(

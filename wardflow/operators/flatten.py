@@ -16,6 +16,7 @@ import dataclasses
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from wardflow import schemas
 from wardflow.functions.codes import repair_codes
@@ -50,9 +51,21 @@ _NOTE_SCHEMA = _json_schema(schemas.NOTEEVENTS, ("row_id",))
 
 
 def _typed(parsed: str, schema, names) -> list[Column]:
-    """Cast parsed text fields to the table's types; a value that does not parse becomes NULL."""
+    """Cast parsed text fields to the table's types; a value that does not parse fails the job."""
     types = {f.name: f.dataType for f in schema.fields}
-    return [F.col(f"{parsed}.{n}").try_cast(types[n]).alias(n) for n in names]
+    return [_cast_or_fail(F.col(f"{parsed}.{n}"), types[n], n).alias(n) for n in names]
+
+
+def _cast_or_fail(value: Column, to: DataType, name: str) -> Column:
+    cast = value.try_cast(to)
+    problem = F.raise_error(F.concat(F.lit(f"{name} does not parse: "), value.cast("string"))).cast(to)
+    return F.when(value.isNotNull() & cast.isNull(), problem).otherwise(cast)
+
+
+def _code_text(element: Column, code: Column) -> Column:
+    """A code's text. A JSON number such as 79.0 is a whole number; the text "401.0" is a code with a dot."""
+    whole = element.rlike(r'"icd9_code"\s*:\s*[0-9]+\.0+\s*[,}]')
+    return F.when(whole, F.regexp_replace(code, r"\.0+$", "")).otherwise(code)
 
 
 def _object_or_fail(obj: Column, what: str) -> Column:
@@ -82,7 +95,8 @@ class IncomingPatients:
 
 def parse_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> IncomingPatients:
     """Flatten ``(doc_id, body)`` patient records into typed rows at four levels."""
-    parsed = patient_json.select(
+    # A filter, unlike a column, is part of all four tables: a damaged record fails each of them.
+    parsed = patient_json.filter(_object_or_fail(F.col("body"), "patient").isNotNull()).select(
         "doc_id",
         F.from_json("body", _PATIENT_SCHEMA).alias("p"),
         _object_or_fail(F.col("body"), "patient").alias("k"),
@@ -94,7 +108,7 @@ def parse_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> Inco
             (
                 F.when(has_key(F.col("k"), n), F.col(f"p.{n}")).otherwise(F.lit(0)).alias(n)
                 if n in _PATIENT_FLAGS
-                else F.col(f"p.{n}").try_cast(schemas.PATIENTS[n].dataType).alias(n)
+                else _cast_or_fail(F.col(f"p.{n}"), schemas.PATIENTS[n].dataType, n).alias(n)
             )
             for n in patient_names
         ],
@@ -122,7 +136,7 @@ def parse_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> Inco
             (
                 F.when(has_key(F.col("k"), n), F.col(f"a.{n}")).otherwise(F.lit(0)).alias(n)
                 if n in _ADMISSION_FLAGS
-                else F.col(f"a.{n}").try_cast(schemas.ADMISSIONS[n].dataType).alias(n)
+                else _cast_or_fail(F.col(f"a.{n}"), schemas.ADMISSIONS[n].dataType, n).alias(n)
             )
             for n in admission_names
         ],
@@ -145,7 +159,8 @@ def parse_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> Inco
     diagnoses = (
         _elements(parents, "diagnoses_icd", "child_pos", "d", ["doc_id", "adm_pos", "subject_id", "hadm_id"])
         .select(
-            "doc_id", "adm_pos", "child_pos", "subject_id", "hadm_id", F.from_json("d", _DIAGNOSIS_SCHEMA).alias("d")
+            *("doc_id", "adm_pos", "child_pos", "subject_id", "hadm_id", F.col("d").alias("element")),
+            F.from_json("d", _DIAGNOSIS_SCHEMA).alias("d"),
         )
         .select(
             "doc_id",
@@ -154,7 +169,7 @@ def parse_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> Inco
             "subject_id",
             "hadm_id",
             F.col("d.seq_num").alias("seq_num"),
-            F.col("d.icd9_code").alias("raw_code"),
+            _code_text(F.col("element"), F.col("d.icd9_code")).alias("raw_code"),
         )
     )
     diagnoses = repair_codes(diagnoses, "raw_code", crosswalk)
@@ -216,11 +231,11 @@ def parse_note_records(note_json: DataFrame) -> DataFrame:
         "doc_id",
         *[
             (
-                F.when(has_key(F.col("k"), n), F.col(f"n.{n}").try_cast(schemas.NOTEEVENTS[n].dataType))
+                F.when(has_key(F.col("k"), n), _cast_or_fail(F.col(f"n.{n}"), schemas.NOTEEVENTS[n].dataType, n))
                 .otherwise(defaults[n])
                 .alias(n)
                 if n in defaults
-                else F.col(f"n.{n}").try_cast(schemas.NOTEEVENTS[n].dataType).alias(n)
+                else _cast_or_fail(F.col(f"n.{n}"), schemas.NOTEEVENTS[n].dataType, n).alias(n)
             )
             for n in names
         ],

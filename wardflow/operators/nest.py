@@ -7,7 +7,7 @@ Plan shape: ICU stays and diagnoses are aggregated per ``hadm_id``
 separately (aggregating them together would multiply them), joined to the
 admissions on ``hadm_id`` (the three sides share that hash partitioning),
 then admissions are aggregated per ``subject_id`` and joined to patients.
-The dictionary is broadcast after a size check. ``collect_list`` gives no
+Spark broadcasts the dictionary, a small fixed table. ``collect_list`` gives no
 order, so every element struct starts with its sort key and is sorted with
 ``sort_array``: admissions by ``hadm_id``, stays by ``icustay_id``,
 diagnoses by ``seq_num`` then code.
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import schemas
-from wardflow.session import bounded_broadcast
 from wardflow.tables import HospitalTables
 
 LOADER = "loader"
@@ -42,7 +41,7 @@ def _children(arr: str, style: str, element_type) -> "F.Column":
 def titled_diagnoses(t: HospitalTables, keep_unknown: bool = True) -> DataFrame:
     """Diagnosis rows with dictionary titles: kept with NULL titles when the code is
     unknown (``keep_unknown``), or dropped together with NULL codes otherwise."""
-    dictionary = bounded_broadcast(t.d_icd_diagnoses.select("icd9_code", "short_title", "long_title"))
+    dictionary = t.d_icd_diagnoses.select("icd9_code", "short_title", "long_title")
     how = "left" if keep_unknown else "inner"
     return t.diagnoses_icd.select("hadm_id", "seq_num", "icd9_code").join(dictionary, "icd9_code", how)
 
@@ -106,7 +105,7 @@ def nest_records(incoming, dictionary: DataFrame) -> DataFrame:
     arrays keep the record's order. Titles come from the dictionary by the
     repaired code (NULL when unknown); absent or null arrays become empty.
     """
-    titles = bounded_broadcast(dictionary.select("icd9_code", "short_title", "long_title"))
+    titles = dictionary.select("icd9_code", "short_title", "long_title")
     by_admission = ["doc_id", "adm_pos"]
     stays = incoming.icustays.groupBy(*by_admission).agg(
         F.sort_array(F.collect_list(F.struct("child_pos", F.struct(*_STAY_FIELDS).alias("e")))).alias("icustays")

@@ -9,8 +9,6 @@ apart from null ones.
 
 from wardflow import schemas
 from wardflow.operators.unnest_sql import _EMBEDDED_ADMISSIONS, _EMBEDDED_DIAGNOSES, _EMBEDDED_STAYS
-from wardflow.plans.doc_questions_sql import DOC_ICU_TRANSFERS_SQL
-from wardflow.plans.questions_sql import ICU_TRANSFERS_SQL
 
 RECONCILE_COUNTS_SQL = f"""
 WITH t(entity, table_count) AS (
@@ -193,22 +191,6 @@ SELECT patients, total_admissions, total_icustays, total_diagnoses,
 FROM t
 """
 
-COMPARE_RESULTS_SQL = f"""
-WITH l AS ({ICU_TRANSFERS_SQL}), r AS ({DOC_ICU_TRANSFERS_SQL}),
-lc AS (SELECT subject_id, gender, dob, icustay_id, transfer_from, transfer_to, COUNT(*) AS a FROM l GROUP BY ALL),
-rc AS (SELECT subject_id, gender, dob, icustay_id, transfer_from, transfer_to, COUNT(*) AS b FROM r GROUP BY ALL),
-j AS (
-    SELECT COALESCE(a, 0) AS a, COALESCE(b, 0) AS b
-    FROM lc FULL JOIN rc
-      ON lc.subject_id IS NOT DISTINCT FROM rc.subject_id AND lc.gender IS NOT DISTINCT FROM rc.gender
-     AND lc.dob IS NOT DISTINCT FROM rc.dob AND lc.icustay_id IS NOT DISTINCT FROM rc.icustay_id
-     AND lc.transfer_from IS NOT DISTINCT FROM rc.transfer_from AND lc.transfer_to IS NOT DISTINCT FROM rc.transfer_to
-)
-SELECT CAST(SUM(a) AS BIGINT) AS left_rows, CAST(SUM(b) AS BIGINT) AS right_rows,
-       CAST(SUM(GREATEST(a - b, 0)) AS BIGINT) AS only_left, CAST(SUM(GREATEST(b - a, 0)) AS BIGINT) AS only_right
-FROM j
-"""
-
 # The migration report: every check mapped to (check, item, table_value, document_value, passed);
 # nesting lists its failing patients, three count kinds each.
 VALIDATE_MIGRATION_SQL = f"""

@@ -10,7 +10,6 @@ keyword search ignores case, and notes name their patient directly.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -179,8 +178,8 @@ def doc_icu_admissions_with(docs: DataFrame, code: str = "401.9") -> DataFrame:
     )
 
 
-def doc_never_in_icu(docs: DataFrame, limit: int | None = 200) -> DataFrame:
-    """Whole documents without any embedded ICU stay, by id, at most ``limit`` of them."""
+def doc_never_in_icu(docs: DataFrame, limit: int | None = None) -> DataFrame:
+    """Whole documents without any embedded ICU stay, by id; at most ``limit`` of them if it is given."""
     found = docs.filter(nested_count(F.col("admissions"), "icustays") == 0).orderBy("subject_id")
     return found.limit(limit) if limit is not None else found
 
@@ -198,10 +197,9 @@ def doc_admissions_with_note(docs: DataFrame, notes: DataFrame, category: str =
 def doc_patients_with_keyword(
     docs: DataFrame, notes: DataFrame, category: str = "Radiology", keyword: str = "chest"
 ) -> DataFrame:
-    """Whole documents of patients with a ``category`` note holding ``keyword`` in any case."""
-    quoted = f"\\Q{keyword}\\E" if "\\E" not in keyword else re.escape(keyword)
-    pattern = "(?i)" + quoted
-    subjects = notes.filter((F.col("category") == category) & F.col("text").rlike(pattern)).select("subject_id")
+    """Whole documents of patients with a ``category`` note holding ``keyword`` in any case, accented letters too."""
+    holds = F.lower("text").contains(F.lower(F.lit(keyword)))
+    subjects = notes.filter((F.col("category") == category) & holds).select("subject_id")
     return docs.join(subjects, "subject_id", "left_semi").select(*docs.columns)
 
 

@@ -8,8 +8,6 @@ untitled). Note documents are the note rows. They share no code with the
 nesting in Spark, so they test it as well as the questions.
 """
 
-from wardflow.plans.questions_sql import NOTES_PER_ADMISSION_SQL, PATIENT_ROSTER_SQL, SAMPLE_NOTES_SQL
-
 # The embedded rows of every document, as flat joins.
 _EMBEDDED_ADMISSIONS = "patients p JOIN admissions a ON a.subject_id = p.subject_id"
 _EMBEDDED_STAYS = f"{_EMBEDDED_ADMISSIONS} JOIN icustays i ON i.hadm_id = a.hadm_id"
@@ -18,8 +16,6 @@ _EMBEDDED_DIAGNOSES = (
     "LEFT JOIN d_icd_diagnoses d ON d.icd9_code = dx.icd9_code"
 )
 
-DOC_PATIENT_ROSTER_SQL = PATIENT_ROSTER_SQL
-
 DOC_ADMISSIONS_PER_PATIENT_SQL = f"""
 SELECT p.subject_id AS patient_id, COUNT(*) AS number_of_admissions
 FROM {_EMBEDDED_ADMISSIONS}
@@ -64,10 +60,6 @@ DOC_ADMISSION_NOTES_SQL = """
 SELECT hadm_id, subject_id, category, description, text FROM noteevents WHERE hadm_id = 104697
 """
 
-DOC_SAMPLE_NOTES_SQL = SAMPLE_NOTES_SQL
-
-DOC_NOTES_PER_ADMISSION_SQL = NOTES_PER_ADMISSION_SQL
-
 DOC_PATIENT_DIAGNOSES_SQL = f"""
 SELECT p.subject_id, dx.icd9_code, d.short_title, d.long_title
 FROM {_EMBEDDED_DIAGNOSES}
@@ -178,7 +170,6 @@ WHERE NOT EXISTS (
     SELECT 1 FROM admissions a JOIN icustays i ON i.hadm_id = a.hadm_id WHERE a.subject_id = docs.subject_id
 )
 ORDER BY subject_id
-LIMIT 200
 """
 
 DOC_PATIENTS_WITH_KEYWORD_SQL = f"""

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import schemas
-from wardflow.session import bounded_broadcast
 from wardflow.tables import HospitalTables
 
 _PATIENT_COLUMNS = [f.name for f in schemas.PATIENTS.fields]
@@ -165,7 +164,7 @@ def notes_per_admission(t: HospitalTables) -> DataFrame:
 
 def patient_diagnoses(t: HospitalTables, subject_id: int = 10006) -> DataFrame:
     """One patient's diagnoses whose code is in the dictionary, with its titles."""
-    dictionary = bounded_broadcast(t.d_icd_diagnoses.select("icd9_code", "short_title", "long_title"))
+    dictionary = t.d_icd_diagnoses.select("icd9_code", "short_title", "long_title")
     return (
         t.diagnoses_icd.filter(F.col("subject_id") == subject_id)
         .select("subject_id", "icd9_code")
@@ -182,9 +181,7 @@ def top_diagnoses(t: HospitalTables, k: int = 5) -> DataFrame:
     meets the dictionary.
     """
     per_code = t.diagnoses_icd.groupBy("icd9_code").agg(F.count("icd9_code").alias("n"))
-    dictionary = bounded_broadcast(
-        t.d_icd_diagnoses.select(F.col("icd9_code").alias("dict_code"), "short_title", "long_title")
-    )
+    dictionary = t.d_icd_diagnoses.select(F.col("icd9_code").alias("dict_code"), "short_title", "long_title")
     grouped = (
         per_code.join(dictionary, per_code["icd9_code"] == dictionary["dict_code"], "left")
         .groupBy("dict_code", "short_title", "long_title")

@@ -4,7 +4,7 @@ The patient documents are built once and materialised in the shared
 checkpoint folder, then every document question reads them; each pair is
 compared as multisets on the columns both answers share. Differences that
 follow from the two forms' definitions (NULL units, case-insensitive
-search, the note's own patient, the document cap on question 15) are
+search, the note's own patient) are
 reported, not corrected.
 """
 

@@ -1,15 +1,10 @@
-"""Session settings, shared scratch folders and size-checked broadcasts."""
+"""Session settings and shared scratch folders."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension table, in rows, that is ever shipped whole to every task.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def build_session(
     master: str | None = None,
@@ -75,22 +70,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so retries reread it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unhinted and joins shuffle both
-    sides. The check runs once per plan and set of input files in this
-    process, so a reference table used by many queries is counted once;
-    new or rewritten files give a new check.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
