@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.byte_bpe import decode_documents, encode_documents
+from wardflow.llm.byte_bpe import encode_documents
 from wardflow.llm.decontamination import find_benchmark_items
 from wardflow.llm.line_dedup import remove_repeated_lines
 from wardflow.llm.near_duplicates import near_duplicate_groups
@@ -46,7 +46,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts: ``doc_id``, ``n_tokens``, ``ids``, and ``text`` as decoded from the ids."""
-    decoded = decode_documents(encode_documents(docs))
+    decoded = encode_documents(docs, decode=True)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 

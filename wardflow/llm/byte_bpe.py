@@ -22,7 +22,7 @@ from wardflow.llm.pieces import PieceEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Most distinct pre-tokens whose ids a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 
 _U = np.uint64
 
@@ -156,9 +156,18 @@ def _broadcast(df: DataFrame, path: str | None, name: str):
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+def _texts_of(coder: ByteBPE, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The decoded bytes of each document, whose ids end at ``ends`` (with a 0 before)."""
+    letters, sizes = coder.decode(ids)
+    places = np.concatenate(([0], np.cumsum(sizes)))[ends].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(places), pa.py_buffer(letters)])
+
+
+def encode_documents(docs: DataFrame, ranks: str | None = None, decode: bool = False) -> DataFrame:
     """Encode whole texts: ``doc_id`` and ``ids``, one row for each row of ``docs``.
 
+    With ``decode``, a column ``decoded`` has the bytes that the ids stand for, made in the same pass.
+
     ``ranks`` is the path of a file with one base64 token and its rank on each line; by
     default ``byte_bpe_multi_50k.tiktoken`` in the folder TOKENIZER_DIR. A null
     text is encoded as an empty one, which has no ids. Strings of special tokens are ordinary text.
@@ -166,17 +175,18 @@ def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     rank_file = _broadcast(docs, ranks, RANKS)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, coder = _loaded(rank_file)
+        coder, encoder = _loaded(rank_file)
         for batch in batches:
             data, offsets = utf8_buffer(batch.column(1))
             for first, last in text_blocks(offsets):
                 low = offsets[first]
-                ids, ends = coder.ids(data[low : offsets[last]], offsets[first : last + 1] - low)
+                ids, ends = encoder.ids(data[low : offsets[last]], offsets[first : last + 1] - low)
                 lists = pa.ListArray.from_arrays(ends.astype(np.int32), ids)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), lists], ["doc_id", "ids"])
+                columns = {"doc_id": batch.column(0).slice(first, last - first), "ids": lists}
+                yield pa.RecordBatch.from_pydict(columns | ({"decoded": _texts_of(coder, ids, ends)} if decode else {}))
 
     columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return columns.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return columns.mapInArrow(encode, "doc_id bigint, ids array<int>" + (", decoded binary" if decode else ""))
 
 
 def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
@@ -188,11 +198,9 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
-                letters, sizes = coder.decode(part.column(1).flatten().to_numpy())
                 counts = pc.list_value_length(part.column(1)).fill_null(0).to_numpy()
-                upto = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(counts)))]
-                buffers = [None, pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(letters)]
-                decoded = pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)
+                ends = np.concatenate(([0], np.cumsum(counts)))
+                decoded = _texts_of(coder, part.column(1).flatten().to_numpy(), ends)
                 yield pa.RecordBatch.from_arrays([*part.columns, decoded], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, decoded binary")
@@ -200,7 +208,7 @@ def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:
 
 def encoding_digests(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Encode and decode every text and return the number of ids and digests of both results."""
-    decoded = decode_documents(encode_documents(docs, ranks), ranks)
+    decoded = encode_documents(docs, ranks, decode=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -11,7 +11,7 @@ from wardflow.llm.arrow_text import mix64
 from wardflow.llm.shingles import powers
 
 #: Most distinct pieces that a Python worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 
 _U = np.uint64
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])

@@ -30,7 +30,7 @@ _POWERS: list[np.ndarray] = []
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse."""
     if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, 2 * _PIECE)
+        size = (n // (1 << 18) + 1) << 18
         both = []
         for base in (_BASE, _INVERSE):
             steps = np.full(size, base, np.uint64)
