@@ -15,7 +15,7 @@ from wardflow.llm.components import bucket_links, comparison_blocks, component_r
 from wardflow.llm.edit_embedding import shared_bits
 
 #: Samples of one fingerprint, a byte each.
-SLOTS = 128
+SLOTS = 64
 
 #: Long texts are walked in stretches of so many bytes, each from its own start, so drift cannot build up.
 STRETCH = 4096
