@@ -244,3 +244,29 @@ STORE_CASES = [
 def test_store_jobs_match_reference_sql(spark, job, sql, scale):
     folder = _folder(scale)
     assert_same(job(spark, folder), connect(folder), sql)
+
+
+def test_patients_can_be_appended_to_a_store_again_and_again(spark, sf001):
+    store = new_store(spark, "test_append_twice")
+    tables_io.write_tables(store, read_tables(spark, sf001))
+    records, crosswalk = read_incoming(spark, sf001, "patient_json"), read_crosswalk(spark, sf001)
+    before = store.read("patients").count()
+    counts = []
+    for _ in range(2):
+        report = ingest.append_incoming_patients(store, tables_io.read_store_tables(store), records, crosswalk)
+        counts.append({r.table_name: r.appended for r in report.collect()}["patients"])
+    assert counts[0] > 0 and counts[1] == 0
+    ids = [r.row_id for r in store.read("patients").select("row_id").collect()]
+    assert len(ids) == len(set(ids)) == before + counts[0]
+
+
+def test_documents_can_be_appended_to_a_collection_again(spark, sf001):
+    store, t = new_store(spark, "test_documents_twice"), read_tables(spark, sf001)
+    ingest.migrate_documents(store, t)
+    records, crosswalk = read_incoming(spark, sf001, "patient_json"), read_crosswalk(spark, sf001)
+    inserted = []
+    for _ in range(2):
+        docs = store.read(documents.PATIENT_COLLECTION)
+        judged = ingest.append_incoming_documents(store, docs, records, crosswalk, t.d_icd_diagnoses)
+        inserted.append(judged.where("status = 'inserted'").count())
+    assert inserted[0] > 0 and inserted[1] == 0

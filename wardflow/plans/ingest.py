@@ -18,6 +18,7 @@ from wardflow.functions.rowids import with_dense_ids
 from wardflow.operators import mutate
 from wardflow.operators.flatten import parse_note_records, parse_patient_records
 from wardflow.operators.nest import nest_patients, nest_records, note_documents
+from wardflow.session import written
 from wardflow.sources.documents import NOTE_COLLECTION, PATIENT_COLLECTION, write_documents
 from wardflow.sources.store import Store
 from wardflow.tables import HospitalTables, conform
@@ -121,14 +122,27 @@ def append_incoming_patients(
     Accepted rows continue each table's ids from its maximum without gaps;
     existing rows are unchanged. Refused rows go to ``rejected_records``.
     Returns (table_name, appended, refused).
+
+    ``t`` may be the store's own tables: then only the new rows are written,
+    once all of them are worked out. Tables that the store lacks are copied from ``t``.
     """
     screened = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk), existing=t)
     first = {table: mutate.max_row_id(t[table]) + 1 for table in mutate.PATIENT_TABLES}
-    added = mutate.numbered_accepted(screened, first)
+    added = {table: written(df, "added") for table, df in mutate.numbered_accepted(screened, first).items()}
+    refused = written(mutate.refused_records(screened), "refused")
+    report = written(mutate.append_report(screened), "report")
     for table in mutate.PATIENT_TABLES:
-        store.replace(table, t[table].unionByName(added[table]))
-    store.write(REJECTS_TABLE, mutate.refused_records(screened), mode="append")
-    return mutate.append_report(screened)
+        _add(store, table, t[table], added[table])
+    store.write(REJECTS_TABLE, refused, mode="append")
+    return report
+
+
+def _add(store: Store, table: str, existing: DataFrame, new: DataFrame) -> None:
+    """Append ``new`` to a table of the store, or create it from ``existing`` and ``new``."""
+    if store.exists(table):
+        store.write(table, new.select(*store.read(table).columns), mode="append")
+    else:
+        store.write(table, existing.unionByName(new))
 
 
 def conform_patient_records(patient_json: DataFrame, crosswalk: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -143,8 +157,8 @@ def append_incoming_documents(
 
     A record is a duplicate when its subject id is NULL, is already a
     document's ``_id``, or appeared in a record with a smaller ``doc_id``.
-    The collection is rewritten as the old documents plus the inserted
-    ones. Returns (doc_id, subject_id, status) per incoming record.
+    A collection that the store has already is only added to; else it is
+    written with the old documents. Returns (doc_id, subject_id, status) per incoming record.
     """
     incoming = conform_patient_records(patient_json, crosswalk, dictionary)
     first_seen = incoming.filter(F.col("_id").isNotNull()).groupBy("_id").agg(F.min("doc_id").alias("_first"))
@@ -152,8 +166,12 @@ def append_incoming_documents(
     judged = incoming.join(first_seen, "_id", "left").join(existing, "_id", "left")
     duplicate = F.col("_id").isNull() | F.col("_present").isNotNull() | (F.col("doc_id") != F.col("_first"))
     judged = judged.withColumn("status", F.when(duplicate, F.lit("duplicate")).otherwise(F.lit("inserted")))
+    judged = written(judged, "judged")
     inserted = judged.filter(F.col("status") == "inserted").select(*docs.columns)
-    write_documents(store, PATIENT_COLLECTION, docs.unionByName(inserted))
+    if store.exists(PATIENT_COLLECTION):
+        store.write(PATIENT_COLLECTION, inserted, mode="append")
+    else:
+        write_documents(store, PATIENT_COLLECTION, docs.unionByName(inserted))
     return judged.select("doc_id", F.col("_id").alias("subject_id"), "status")
 
 
