@@ -65,13 +65,13 @@ def test_keyword_spellings(spark):
     assert sorted(r["subject_id"] for r in docs.collect()) == [1, 2, 3]
 
 
-def test_document_never_in_icu_is_capped(spark):
+def test_document_never_in_icu_is_capped_only_on_request(spark):
     t = tables(spark, patients=[{"subject_id": s} for s in range(1, 202)])
     assert q.never_in_icu(t).count() == 201
-    capped = dq.doc_never_in_icu(_docs(t))
+    capped = dq.doc_never_in_icu(_docs(t), limit=200)
     assert capped.count() == 200
     assert capped.agg(F.max("subject_id")).first()[0] == 200
-    assert dq.doc_never_in_icu(_docs(t), limit=None).count() == 201
+    assert dq.doc_never_in_icu(_docs(t)).count() == 201
 
 
 def test_dotted_code_needs_an_icu_stay(spark):
