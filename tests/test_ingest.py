@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same, connect, spark_rows
 from wardflow import jobs, schemas
-from wardflow.operators import flatten, nest
+from wardflow.operators import flatten, mutate, nest
 from wardflow.operators.nest_sql import NOTE_DOCUMENTS_SQL
 from wardflow.plans import ingest
 from wardflow.plans import ingest_sql as isql
@@ -85,6 +85,28 @@ def test_interrupted_load_resumes_to_the_clean_result(spark, sf01, stops):
         assert _table_rows(store, table) == _table_rows(clean, table)
 
 
+def test_failed_replacement_keeps_the_table_and_can_be_repeated(spark):
+    store = new_store(spark, "test_replace")
+    store.replace("numbers", spark.range(3))
+    stops = F.when(F.col("id") == 99, F.raise_error(F.lit("stopped half way")).cast("bigint")).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="stopped half way"):
+        store.replace("numbers", spark.range(100).select(stops.alias("id"))).count()
+    assert store.read("numbers").count() == 3
+    assert store.replace("numbers", spark.range(5)).count() == 5
+
+
+def test_notes_without_a_written_parent_are_refused(spark):
+    # Made-up notes: the last two rows repeat a record id, once with a known patient.
+    rows = [(1, 10, 100), (2, 10, None), (3, None, 100), (4, 11, None), (5, 10, 999), (None, 10, 100), (6, 10, 100), (6, 11, 100)]
+    notes = spark.createDataFrame([(*r, "text") for r in rows], "doc_id bigint, subject_id bigint, hadm_id bigint, text string")
+    patients = spark.createDataFrame([(10,), (10,), (None,)], "subject_id bigint")
+    admissions = spark.createDataFrame([(100,), (None,)], "hadm_id bigint")
+    judged = mutate.screen_notes(notes, patients, admissions)
+    refused = [(r.doc_id, r.subject_id, r.hadm_id) for r in judged.collect() if r.reason == mutate.PARENT_MISSING]
+    assert judged.count() == len(rows)
+    assert sorted(refused, key=repr) == sorted([rows[2], rows[3], rows[4], rows[7]], key=repr)
+
+
 def test_append_continues_ids_and_refuses_present_keys(spark):
     folder = _folder("sf0.01")
     t = read_tables(spark, folder)

@@ -175,12 +175,19 @@ def refused_records(screened: Screened) -> DataFrame:
 
 
 def screen_notes(notes: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Notes with ``reason``: refused when their patient, or their non-NULL admission, is not written."""
-    subjects = _present_keys(patients, notes, "subject_id").withColumn("_has_patient", F.lit(True))
-    stays = _present_keys(admissions, notes, "hadm_id").withColumn("_has_admission", F.lit(True))
-    joined = notes.join(subjects, "subject_id", "left").join(stays, "hadm_id", "left")
-    missing = F.col("_has_patient").isNull() | (F.col("hadm_id").isNotNull() & F.col("_has_admission").isNull())
-    return joined.withColumn("reason", F.when(missing, F.lit(PARENT_MISSING))).drop("_has_patient", "_has_admission")
+    """Notes with ``reason``: refused when their patient, or their non-NULL admission, is not written.
+
+    Only ids meet the parent tables. The texts are joined by the note's own id as well, so the
+    notes of one patient, or those without an admission, do not gather in one task.
+    """
+    ids = ["doc_id", "subject_id", "hadm_id"]
+    keys = notes.select(*ids)
+    no_patient = keys.join(patients.select("subject_id"), "subject_id", "left_anti")
+    no_admission = keys.filter(F.col("hadm_id").isNotNull()).join(admissions.select("hadm_id"), "hadm_id", "left_anti")
+    orphans = no_patient.unionByName(no_admission).distinct()
+    orphans = orphans.select(*[F.col(c).alias(f"_{c}") for c in ids], F.lit(PARENT_MISSING).alias("reason"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ids]
+    return notes.join(orphans, same, "left").drop(*[f"_{c}" for c in ids])
 
 
 def append_report(screened: Screened) -> DataFrame:

@@ -29,14 +29,19 @@ REJECTS_TABLE = "rejected_records"
 
 
 def _plan_load(patient_json: DataFrame, note_json: DataFrame, crosswalk: DataFrame):
-    """Per table: a function building the rows to write, and the refused rows, all lazily.
+    """Per table: a function building the rows to write, and the refused rows; and the counts of both.
 
-    Numbering materialises its input, so it runs only for a table that is
-    actually written; a resumed load does not renumber published tables.
+    Records are parsed and screened here, once, and written; all that follows
+    reads the result. Numbering runs only for a table that is actually
+    written; a resumed load does not renumber published tables.
     """
-    screened = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk))
-    notes = mutate.screen_notes(
-        parse_note_records(note_json), screened.accepted("patients"), screened.accepted("admissions")
+    judged = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk))
+    screened = mutate.Screened(*[written(getattr(judged, table), "screened") for table in mutate.PATIENT_TABLES])
+    notes = written(
+        mutate.screen_notes(
+            parse_note_records(note_json), screened.accepted("patients"), screened.accepted("admissions")
+        ),
+        "screened",
     )
     accepted_notes = notes.filter(F.col("reason").isNull()).drop("reason")
     refused_notes = notes.filter(F.col("reason").isNotNull())
@@ -91,17 +96,16 @@ def load_json_records(
     inputs, so the result equals one uninterrupted run. ``on_table_written``
     is called after each table is published and recorded.
     """
-    builders, counts = _plan_load(patient_json, note_json, crosswalk)
     done = _done_tables(store)
     pending = [table for table in (*LOAD_TABLES, REJECTS_TABLE) if table not in done]
     if pending:
+        builders, counts = _plan_load(patient_json, note_json, crosswalk)
         report = {r["table_name"]: (r["rows_written"], r["rows_rejected"]) for r in counts.collect()}
         report[REJECTS_TABLE] = (sum(rejected for _, rejected in report.values()), 0)
     for table in pending:
-        store.replace(table, builders[table](), staging=f"_staging_{table}")
-        written, rejected = report[table]
+        store.replace(table, builders[table]())
         record = store.spark.createDataFrame(
-            [(table, written, rejected)], "table_name string, rows_written bigint, rows_rejected bigint"
+            [(table, *report[table])], "table_name string, rows_written bigint, rows_rejected bigint"
         )
         store.write(PROGRESS_TABLE, record, mode="append")
         if on_table_written is not None:
