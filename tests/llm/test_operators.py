@@ -95,6 +95,19 @@ def test_toxic_words_are_learned_and_located(texts):
     assert "grubnak" in passage
 
 
+def test_words_that_begin_like_toxic_ones_are_clean(texts):
+    # The sentences are made up for the test.
+    rng = random.Random(12)
+    insults = " pathetic worthless idiot, идиотский 你是笨蛋吗 "
+    rows = [prose(rng, 60) + (insults if i % 5 == 0 else " path worth идиома 你是学生吗 ") + prose(rng, 20) for i in range(300)]
+    rows += [prose(rng, 60) + tail for tail in (" path worth idiom идиома 学生", " idiots, idiots, worthlessness", " 他们都是笨蛋 идиотский")]
+    docs = texts(rows)
+    labels = docs.where("doc_id < 300").select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
+    found = score_toxicity(docs, fit_toxicity(docs, labels)).where("doc_id >= 300").orderBy("doc_id").collect()
+    assert [r.score >= 0.5 for r in found] == [False, True, True]
+    assert not found[0].passages
+
+
 def test_best_match_is_the_least_distance_to_any_part():
     rng = random.Random(4)
     for _ in range(300):

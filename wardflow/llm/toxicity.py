@@ -16,11 +16,11 @@ from wardflow.llm.shingles import span_hashes, word_spans
 #: Most labelled documents that a model is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 
-#: Token statistics are kept for this many hash buckets, so a model has a fixed size.
-BUCKETS = 1 << 18
+#: A longer word that the labelled texts do not hold is weighed by its first characters, so many of them.
+STEM_CHARACTERS = 5
 
-#: Tokens are letter runs, cut after this many bytes: endings say little about a word's tone.
-STEM_BYTES = 4
+#: What a token without toxic weight takes from the score of a segment.
+DRIFT = 0.05
 
 _NOT_LETTERS = np.array([not (b >= 128 or chr(b).isalpha()) for b in range(256)])
 
@@ -29,15 +29,63 @@ _NOT_LETTERS = np.array([not (b >= 128 or chr(b).isalpha()) for b in range(256)]
 class ToxicityModel:
     """Token weights, and what calibrates the scores of segments."""
 
-    weights: np.ndarray  # per bucket: log-odds of significant toxic tokens, else the negative drift
+    words: np.ndarray  # ascending hashes of all words in the labelled texts
+    weights: np.ndarray  # of each word: log-odds if it is significantly toxic, else the negative drift
+    stems: np.ndarray  # ascending hashes of the toxic stems
+    stem_weights: np.ndarray
     decay: float  # a clean text's best segment exceeds x with a chance that falls as exp(-decay * x)
     share: float  # of toxic documents
 
+    def weigh(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The weight of each token: that of the whole word, or of its stem if the word is not known."""
+        hashes = span_hashes(data, starts, ends)
+        place, known = _find(self.words, hashes)
+        weights = np.full(len(hashes), -DRIFT, np.float32)
+        weights[known] = self.weights[place[known]]
+        stops = _stem_ends(data, starts, ends)
+        new = np.flatnonzero(~known & (stops < ends))
+        place, known = _find(self.stems, span_hashes(data, starts[new], stops[new]))
+        weights[new[known]] = self.stem_weights[place[known]]
+        return weights
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    starts, ends, at = word_spans(data, offsets, _NOT_LETTERS)
-    stems = span_hashes(data, starts, np.minimum(ends, starts + STEM_BYTES))
-    return (stems % np.uint64(BUCKETS)).astype(np.int64), at, starts, ends
+
+def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash stands in an ascending table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    place = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return place, table[place] == hashes
+
+
+def _stem_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the first ``STEM_CHARACTERS`` characters of each token end; the token's own end if it has no more."""
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    after = np.searchsorted(leads, starts) + STEM_CHARACTERS
+    return np.minimum(ends, np.append(leads, len(data))[np.minimum(after, len(leads))])
+
+
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the tokens of all texts start and end, and the position of each text's first token.
+
+    Tokens are whole letter runs. Chinese and Japanese set no spaces between words: there, each two neighbouring
+    characters are a token.
+    """
+    signs = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    signs = signs[(data[signs] > 0xE3) | (data[np.minimum(signs + 1, len(data) - 1)] > 0x80)]  # E3 80: punctuation
+    if not len(signs):
+        return word_spans(data, offsets, _NOT_LETTERS)
+    spaced = data.copy()
+    for k in range(3):
+        spaced[signs + k] = 32
+    starts, ends, _ = word_spans(spaced, offsets, _NOT_LETTERS)
+    text = np.searchsorted(offsets, signs, "right")
+    paired = (np.diff(signs) == 3) & (np.diff(text) == 0)
+    first, second = np.append(paired, False), np.append(False, paired)
+    own = first | ~second  # the last character of a run is in the pair before it
+    starts = np.concatenate((starts, signs[own]))
+    ends = np.concatenate((ends, (signs + np.where(first, 6, 3))[own]))
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order], np.searchsorted(starts[order], offsets)
 
 
 def log_odds(toxic: np.ndarray, clean: np.ndarray, prior_tokens: float = 1000.0) -> tuple[np.ndarray, np.ndarray]:
@@ -65,39 +113,48 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUME
     chosen = docs.sparkSession.createDataFrame([tuple(r) for r in rows], "doc_id bigint, toxic int")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
         for batch in batches:
             toxic = batch.column(1).to_numpy()
             data, offsets = utf8_buffer(batch.column(0))
             for first, last in text_blocks(offsets):
-                low = offsets[first]
-                tokens, at, _, _ = _tokens(data[low : offsets[last]], offsets[first : last + 1] - low)
+                own, low = data[offsets[first] : offsets[last]], offsets[first]
+                starts, ends, at = _tokens(own, offsets[first : last + 1] - low)
                 kind = np.repeat(toxic[first:last], np.diff(at))
-                for k in (0, 1):
-                    counts[k] += np.bincount(tokens[kind == k], minlength=BUCKETS)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, *counts[:, seen])], ["bucket", "clean", "toxic"])
+                for stem, stops in ((False, ends), (True, _stem_ends(own, starts, ends))):
+                    hashes, which = np.unique(span_hashes(own, starts, stops), return_inverse=True)
+                    sums = [np.bincount(which[kind == k], minlength=len(hashes)) for k in (0, 1)]
+                    columns = [pa.array(np.full(len(hashes), stem)), pa.array(hashes.view(np.int64)), *map(pa.array, sums)]
+                    yield pa.RecordBatch.from_arrays(columns, ["stem", "token", "clean", "toxic"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     read = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sums = read.mapInArrow(count, "bucket bigint, clean bigint, toxic bigint").groupBy("bucket")
-    table = sums.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()  # BUCKETS rows at most
-    clean, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    clean[table.bucket], toxic[table.bucket] = table.clean, table.toxic
-    return _model(toxic, clean, share=(sum(r.toxic for r in rows) + 1) / (len(rows) + 2))
-
-
-def _model(toxic: np.ndarray, clean: np.ndarray, share: float, least_z: float = 2.0, drift: float = 0.05) -> ToxicityModel:
+    sums = read.mapInArrow(count, "stem boolean, token bigint, clean bigint, toxic bigint").groupBy("stem", "token")
+    table = sums.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()  # words of ``most`` texts
+    stem, token = table.stem.to_numpy(bool), table.token.to_numpy(np.int64).view(np.uint64)
+    counts = table[["toxic", "clean"]].to_numpy(float)
+    order = np.argsort(token)
+    words, stems = order[~stem[order]], order[stem[order]]
+    weights, decay = _weights(*counts[words].T)
+    stem_weights, _ = _weights(*counts[stems].T)
+    marked = stem_weights > 0
+    share = (sum(r.toxic for r in rows) + 1) / (len(rows) + 2)
+    return ToxicityModel(token[words], weights, token[stems][marked], stem_weights[marked], decay, share)
+
+
+def _weights(toxic: np.ndarray, clean: np.ndarray, least_z: float = 2.0) -> tuple[np.ndarray, float]:
+    """The weight of each token, and the decay of segment scores in clean texts."""
+    if not toxic.any() or not clean.any():
+        return np.full(len(toxic), -DRIFT, np.float32), 10.0
     odds, z = log_odds(toxic, clean)
-    marked = (z > least_z) & (odds > 1) if toxic.any() and clean.any() else np.zeros(len(odds), bool)
-    weights = np.where(marked, odds, -drift)
+    marked = (z > least_z) & (odds > 1)
+    weights = np.where(marked, odds, -DRIFT)
     # The decay solves sum(p * exp(decay * weight)) = 1 over the token shares p of clean texts.
-    shares = (clean + 0.1 * marked) / (clean + 0.1 * marked).sum() if clean.any() else np.full(len(odds), 1 / len(odds))
+    shares = (clean + 0.1 * marked) / (clean + 0.1 * marked).sum()
     low, high = 0.0, 10.0
     for _ in range(60):
         decay = (low + high) / 2
         low, high = (decay, high) if (shares * np.exp(decay * weights)).sum() < 1 else (low, decay)
-    return ToxicityModel(weights.astype(np.float32), low, share)
+    return weights.astype(np.float32), low
 
 
 def maximal_segments(scores: list[float], gaps: list[float]) -> list[tuple[int, int, float]]:
@@ -137,14 +194,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        prior, drift = np.log(model.share / (1 - model.share)), float(model.weights.min())
+        prior = np.log(model.share / (1 - model.share))
         for batch in batches:
             data, offsets = utf8_buffer(batch.column(1))
             scores, passages = [], []
             for first, last in text_blocks(offsets):
                 low = offsets[first]
-                tokens, at, starts, ends = _tokens(data[low : offsets[last]], offsets[first : last + 1] - low)
-                weights = model.weights[tokens]
+                own_data = data[low : offsets[last]]
+                starts, ends, at = _tokens(own_data, offsets[first : last + 1] - low)
+                weights = model.weigh(own_data, starts, ends)
                 marked = np.flatnonzero(weights > 0)
                 bounds = np.searchsorted(marked, at).tolist()
                 for k in range(last - first):
@@ -153,7 +211,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     chance = np.log(1 + size)
                     found = []
                     if len(own):
-                        gaps = (np.diff(own, prepend=own[0] - 1) - 1) * drift
+                        gaps = (np.diff(own, prepend=own[0] - 1) - 1) * -DRIFT
                         for a, b, score in maximal_segments(weights[own].tolist(), gaps.tolist()):
                             if (evidence := model.decay * score - chance) > 0:
                                 begin, end = starts[own[a]] + low, ends[own[b]] + low
