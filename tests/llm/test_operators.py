@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.byte_bpe import RANKS, SPLIT_PATTERN, decode_documents, encode_documents
 from wardflow.llm.decontamination import best_match, find_benchmark_items
-from wardflow.llm.fingerprints import SLOTS, fingerprint_documents, group_fingerprints
+from wardflow.llm.fingerprints import SLOTS, fingerprint_documents, fingerprints, group_fingerprints, likeness
 from wardflow.llm.line_dedup import edits_within, link_lines, remove_repeated_lines
 from wardflow.llm.near_duplicates import near_duplicate_groups
 from wardflow.llm.personal_data import find_personal_data
@@ -249,3 +249,11 @@ def test_fingerprints_tell_how_much_is_the_same(texts):
     assert likeness[1] == 1 and likeness[2] > 0.9 and 0.35 < likeness[3] < 0.65 and likeness[4] < 0.1
     groups = group_fingerprints(signed).orderBy("doc_id").collect()
     assert [r.group_id for r in groups] == [0, 0, 0, 3, 4, 5, 6]
+
+
+def test_an_insertion_leaves_the_rest_of_a_long_text_alike():
+    rng = random.Random(13)
+    rows = [prose(rng, 3500).encode() for _ in range(24)]
+    rows += [row[:100] + prose(rng, 9).encode()[:25] + row[100:] for row in rows]
+    found = fingerprints(np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)]))
+    assert (likeness(found[:24], found[24:]) >= 0.8).mean() >= 0.5

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,22 @@ from wardflow.llm.edit_embedding import shared_bits
 #: Samples of one fingerprint, a byte each.
 SLOTS = 64
 
-#: Long texts are walked in stretches of so many bytes, each from its own start, so drift cannot build up.
-STRETCH = 4096
+#: The random bits of a walk are made for so many steps at a time.
+STEPS = 8192
+
+#: So few walks are quicker one by one than side by side.
+FEW = 40
 
 #: Fingerprints share a bucket if all slots of one of so many bands are equal.
 BANDS = 10
 
 _U = np.uint64
-_bits = cache(shared_bits)
+
+
+@lru_cache(maxsize=16)
+def _bits(part: int) -> np.ndarray:
+    """The shared bits of the ``STEPS`` steps from ``part * STEPS`` on."""
+    return shared_bits(STEPS, seed=part)
 
 
 @cache
@@ -45,35 +53,50 @@ def _sampled_steps() -> np.ndarray:
 def fingerprints(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row of ``SLOTS`` bytes for each text; zeros for an empty one.
 
-    A slot holds a hash of the characters under the pointer of the walk at the sampled step. Texts that differ by few
-    edits have nearly the same walk and agree in most slots.
+    A slot holds a hash of the characters under the pointer of the walk at the sampled step. Each text is walked once
+    from start to end: after an edit the walks of two texts meet again, and agree in all later slots.
     """
     sizes = np.diff(offsets)
     steps = np.empty((len(sizes), SLOTS), np.int64)
     for slot, table in enumerate(_sampled_steps()):
         steps[:, slot] = table[np.maximum(np.searchsorted(table, 2 * sizes) - 1, 0)]
-    text = np.repeat(np.arange(len(sizes)), SLOTS)
-    stretch, step = np.divmod(steps.ravel(), 2 * STRETCH)
-    walks, walk = np.unique(offsets[text] + stretch * STRETCH, return_inverse=True)
-    furthest = np.zeros(len(walks), np.int64)
-    np.maximum.at(furthest, walk, step)
+    text, step = np.repeat(np.arange(len(sizes)), SLOTS), steps.ravel()
+    furthest = steps.max(axis=1)
     order = np.argsort(-furthest, kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    at, walk = walks[order], rank[walk]
+    walk = np.empty_like(order)
+    walk[order] = np.arange(len(order))
+    at, walk, furthest = offsets[:-1][order], walk[text], furthest[order]
     by_step = np.argsort(step, kind="stable")
-    last = int(furthest.max()) if len(furthest) else -1
-    upto = np.searchsorted(step[by_step], np.arange(last + 2)).tolist()
-    going = np.searchsorted(-furthest[order], -np.arange(last + 1), "right").tolist()
-    padded = np.concatenate((data, np.zeros(2 * STRETCH + 4, np.uint8)))
-    bits, places = _bits(2 * STRETCH), np.empty(len(step), np.int64)
-    for k in range(last + 1):
-        low, high = upto[k], upto[k + 1]
-        if low < high:
-            some = by_step[low:high]
-            places[some] = at[walk[some]]
-        own = at[: going[k]]
-        own += bits[k][padded[own]]
+    ascending = step[by_step]
+    padded = np.concatenate((data, np.zeros(int(sizes.max(initial=0)) + STEPS, np.uint8)))
+    raw = padded.tobytes()
+    places = np.empty(len(step), np.int64)
+    last = int(furthest[0]) if len(furthest) else -1
+    for begin in range(0, last + 1, STEPS):
+        bits, now = _bits(begin // STEPS), np.arange(begin, min(begin + STEPS, last + 1) + 1)
+        upto = np.searchsorted(ascending, now).tolist()
+        going = np.searchsorted(-furthest, -now[:-1], "right").tolist()
+        side_by_side = int(np.searchsorted(-np.array(going), -FEW, "right"))
+        for k, n in enumerate(going[:side_by_side]):
+            if upto[k] < upto[k + 1]:
+                some = by_step[upto[k] : upto[k + 1]]
+                places[some] = at[walk[some]]
+            own = at[:n]
+            own += bits[k][padded[own]]
+        if side_by_side < len(going):
+            rest = by_step[upto[side_by_side] : upto[-1]]
+            flat = bits.tobytes()
+            for w in range(going[side_by_side]):
+                sampled = rest[walk[rest] == w]
+                place, k = int(at[w]), side_by_side
+                for slot, stop in zip(sampled.tolist(), (step[sampled] - begin).tolist()):
+                    for row in range(256 * k, 256 * stop, 256):
+                        place += flat[row + raw[place]]
+                    places[slot], k = place, stop
+                if furthest[w] >= begin + STEPS:
+                    for row in range(256 * k, 256 * STEPS, 256):
+                        place += flat[row + raw[place]]
+                at[w] = place
     ends = offsets[text + 1]
     value = steps.ravel().astype(np.uint64)
     for k in range(4):
