@@ -257,3 +257,15 @@ def test_an_insertion_leaves_the_rest_of_a_long_text_alike():
     rows += [row[:100] + prose(rng, 9).encode()[:25] + row[100:] for row in rows]
     found = fingerprints(np.frombuffer(b"".join(rows), np.uint8), np.cumsum([0, *map(len, rows)]))
     assert (likeness(found[:24], found[24:]) >= 0.8).mean() >= 0.5
+
+
+def test_near_copies_are_grouped_by_the_edits_of_whole_texts(texts):
+    rng = random.Random(14)
+    rows = []
+    for _ in range(40):
+        base = prose(rng, 300)
+        kept = len(base) * 83 // 100
+        rows += [base, base[:kept] + prose(rng, 300)[: len(base) - kept]]
+    docs = texts(rows)
+    found = group_fingerprints(fingerprint_documents(docs), docs).orderBy("doc_id").collect()
+    assert [r.group_id for r in found] == [i - i % 2 for i in range(80)]

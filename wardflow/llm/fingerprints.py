@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from wardflow.llm.arrow_text import mix64, text_blocks, utf8_buffer
 from wardflow.llm.components import bucket_links, comparison_blocks, component_roots
 from wardflow.llm.edit_embedding import shared_bits
+from wardflow.llm.line_dedup import edits_within
+from wardflow.session import written
 
 #: Samples of one fingerprint, a byte each.
-SLOTS = 64
+SLOTS = 128
 
 #: The random bits of a walk are made for so many steps at a time.
 STEPS = 8192
@@ -24,7 +26,10 @@ STEPS = 8192
 FEW = 40
 
 #: Fingerprints share a bucket if all slots of one of so many bands are equal.
-BANDS = 10
+BANDS, BAND_SLOTS = 21, 6
+
+#: Most texts and bytes that one task compares with each other at once.
+BLOCK_TEXTS, BLOCK_BYTES = 4096, 32_000_000
 
 _U = np.uint64
 
@@ -130,36 +135,64 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return columns.mapInArrow(sign, "doc_id bigint, fingerprint string")
 
 
-def group_fingerprints(signed: DataFrame, least: float = 0.8) -> DataFrame:
-    """Group documents whose fingerprints agree in ``least`` of the slots or more: ``doc_id`` and ``group_id``.
+def _linked(slots: np.ndarray, texts: list[bytes] | None, least: float) -> np.ndarray:
+    """Group fingerprints that a chain of links connects: the position of each one's leader.
 
-    ``group_id`` is the smallest id that a chain of links reaches, its own included; documents without text are linked with
-    nothing. ``signed`` has ``doc_id`` and ``fingerprint``. Equal fingerprints are one candidate; those that share
-    a band are compared in full.
+    Two that share a band are linked if their texts are alike enough, or without ``texts`` the fingerprints themselves.
+    """
+    bands = slots[:, : BANDS * BAND_SLOTS].reshape(len(slots), BANDS, BAND_SLOTS)
+    sizes = np.array([len(t) for t in texts]) if texts else None
+    arrays = [np.frombuffer(t, np.uint8) for t in texts] if texts else None
+    leader = np.full(len(slots), -1)
+    for i in range(len(slots)):
+        if leader[i] >= 0:
+            continue
+        leader[i], reached = i, [i]
+        while reached:
+            k = reached.pop()
+            left = np.flatnonzero(leader < 0)
+            near = left[(bands[left] == bands[k]).all(axis=2).any(axis=1)]
+            if texts:
+                most = (np.maximum(sizes[near], sizes[k]) * (1 - least) + 1e-6).astype(int).tolist()
+                near = np.array([j for j, m in zip(near.tolist(), most) if edits_within(arrays[j], arrays[k], m)], int)
+            else:
+                near = near[likeness(slots[near], slots[k]) >= least]
+            leader[near] = i
+            reached += near.tolist()
+    return leader
+
+
+def group_fingerprints(signed: DataFrame, docs: DataFrame | None = None, least: float = 0.8) -> DataFrame:
+    """Group near copies by their fingerprints: ``doc_id`` and ``group_id``.
+
+    ``signed`` has ``doc_id`` and ``fingerprint``, ``docs`` has ``doc_id`` and ``text``. Documents whose fingerprints share a
+    band are candidates. They are linked if the edit distance of their whole texts, in bytes, is at most ``1 - least`` of
+    the longer one. Where the texts are no longer at hand, ``docs`` is left out, and fingerprints that agree in ``least`` of
+    the slots are linked. ``group_id`` is the smallest id that a chain of links reaches, its own included; documents
+    without text are linked with nothing. Equal fingerprints are one candidate.
     """
     empty = "0" * 2 * SLOTS
     unique = signed.where(F.col("fingerprint") != empty).groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    width = 2 * (SLOTS // BANDS)
+    width = 2 * BAND_SLOTS
     bands = F.array(*[F.xxhash64(F.lit(k), F.substring("fingerprint", k * width + 1, width)) for k in range(BANDS)])
     grouped = component_roots(bucket_links(unique.select("id", F.explode(bands).alias("key"))))
-    tasks = comparison_blocks(grouped, unique.select("id", F.lit(1).alias("size")), 4096, 4096)
+    rows, sizes = unique, unique.select("id", F.lit(1).alias("size"))
+    whole = docs is not None
+    if whole:
+        known = docs.where("text is not null").select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary"))
+        sizes = known.groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
+        rows = unique.join(known, "id")
+    tasks = written(comparison_blocks(grouped, sizes, BLOCK_TEXTS, BLOCK_BYTES), "tasks")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids = table.column("id").to_numpy()
         slots = np.frombuffer(bytes.fromhex("".join(table.column("fingerprint").to_pylist())), np.uint8).reshape(-1, SLOTS)
-        leader = np.full(len(ids), -1)
-        for i in range(len(ids)):
-            if leader[i] < 0:
-                leader[i], reached = i, [i]
-                while reached:
-                    near = np.flatnonzero((leader < 0) & (likeness(slots, slots[reached.pop()]) >= least))
-                    leader[near] = i
-                    reached += near.tolist()
+        leader = _linked(slots, table.column("text").to_pylist() if whole else None, least)
         member = leader != np.arange(len(ids))
         return pa.table({"a": ids[member], "b": ids[leader[member]]})
 
-    pairs = unique.join(tasks, "id").groupBy("group", "left", "right").applyInArrow(link, "a bigint, b bigint")
+    pairs = rows.join(tasks, "id").groupBy("group", "left", "right").applyInArrow(link, "a bigint, b bigint")
     roots = component_roots(pairs)
     named = unique.join(roots, "id", "left").select("fingerprint", F.coalesce("root", "id").alias("group_id"))
     return signed.join(named, "fingerprint", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
