@@ -155,6 +155,24 @@ def test_repeated_lines_stay_where_they_first_occur(texts):
     assert [r.n_removed for r in found] == [0, 1, 1, 0, 0]
 
 
+def test_short_lines_may_differ_by_one_edit(texts):
+    rows = ["a short line, of made-up text", "a short line of made-up text", "a short line of mode-ip text", "a short lime, of made-up text\nend"]
+    found = remove_repeated_lines(texts(rows)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [rows[0], "", rows[2], "end"]
+
+
+def test_segments_find_every_close_pair_of_short_and_long_lines():
+    rng, lines = random.Random(15), set()
+    for _ in range(60):
+        base = prose(rng, 12)[: rng.randint(22, 44)]
+        for _ in range(4):
+            k = rng.randrange(len(base))
+            lines.add((base[:k] + rng.choice(["", "z", "zz"]) + base[k + rng.randint(0, 1) :]).encode())
+    lines = sorted(lines)
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if abs(len(lines[a]) - len(lines[b])) < 3 and edit_distance(lines[a], lines[b]) <= (1 if min(len(lines[a]), len(lines[b])) < 40 else 2)]
+    assert link_lines(lines, 2, 1).tolist() == least_ids(len(lines), links)
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [("com", "/", "allow"), ("a.com", "/en/", "block"), ("www.a.com", "/en/", "allow"), ("b.a.com", "/", "block"), ("net", "/e", "block")]
     hosts = ["a.com", "www.a.com", "x.www.a.com", "b.a.com", "ba.com", "COM", "c.net", "net", "org", "com.", ""]

@@ -20,8 +20,8 @@ EDITS = 2
 #: Shorter lines (in bytes) are left alone: they are headings, list marks and the like.
 LEAST_BYTES = 20
 
-#: Shorter lines must be equal; their segments would be too short to tell lines apart.
-LEAST_EDITED = 40
+#: Shorter lines may differ by one edit only, so that their segments have ten bytes at least.
+SHORT_BYTES, SHORT_EDITS = 40, 1
 
 #: Most lines and bytes that one task compares with each other at once.
 BLOCK_LINES, BLOCK_BYTES = 4096, 8_000_000
@@ -38,9 +38,22 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return edge, ends
 
 
-def segment_keys(hashes: SpanHashes, starts: np.ndarray, sizes: np.ndarray, edits: int) -> Iterator[tuple]:
+def segment_keys(hashes: SpanHashes, starts: np.ndarray, sizes: np.ndarray, edits: int, short_edits: int) -> Iterator[tuple]:
+    """Index and probe keys of lines: ``(line positions, keys)``.
+
+    If the shorter of two lines has less than ``SHORT_BYTES`` bytes, they may differ by ``short_edits``, else by ``edits``.
+    """
+    for low, high, most in ((0, SHORT_BYTES, short_edits), (SHORT_BYTES, np.iinfo(np.int64).max, edits)):
+        own = np.flatnonzero((sizes >= low) & (sizes - most < high))
+        for lines, keys in _class_keys(hashes, starts[own], sizes[own], most, low, high):
+            yield own[lines], keys
+
+
+def _class_keys(hashes: SpanHashes, starts: np.ndarray, sizes: np.ndarray, edits: int, low: int, high: int) -> Iterator[tuple]:
     """Index and probe keys of lines: ``(line positions, keys)``, the index keys of all lines first.
 
+    Only pairs whose shorter line has ``low`` to ``high - 1`` bytes share keys.
+
     A line is cut into ``edits + 1`` segments. If ``edits`` edits turn it into a line as long or longer, at least one
     segment is unchanged in that line, at a place shifted by no more than the edits before or after
     it allow. A longer line therefore probes, for each shorter length in reach and each
@@ -59,7 +72,7 @@ def segment_keys(hashes: SpanHashes, starts: np.ndarray, sizes: np.ndarray, edit
             last = 0 if less is None else min(part, less + (edits - part))
             for shift in range(first, last + 1):
                 begin = at + shift
-                fits = (begin >= 0) & (begin + size <= sizes)
+                fits = (begin >= 0) & (begin + size <= sizes) & (length >= low) & (length < high)
                 if less == 0 and shift == 0:
                     continue  # the line's own segment, which is in the index
                 s = (starts + begin)[fits]
@@ -101,9 +114,13 @@ def edits_within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     return distance <= most
 
 
-def link_lines(texts: list[bytes], edits: int) -> np.ndarray:
-    """Group lines that a chain of links within ``edits`` edits connects: the position of each one's leader."""
+def link_lines(texts: list[bytes], edits: int, short_edits: int | None = None) -> np.ndarray:
+    """Group lines that a chain of links within ``edits`` edits connects: the position of each one's leader.
+
+    Links of a line under ``SHORT_BYTES`` bytes may be held to fewer, ``short_edits``.
+    """
     leader = np.arange(len(texts))
+    short_edits = edits if short_edits is None else short_edits
 
     def find(i: int) -> int:
         while leader[i] != i:
@@ -115,7 +132,8 @@ def link_lines(texts: list[bytes], edits: int) -> np.ndarray:
         for n, i in enumerate(run):
             for j in run[:n]:
                 a, b = find(i), find(j)
-                if a != b and edits_within(arrays[i], arrays[j], edits):
+                most = short_edits if min(len(texts[i]), len(texts[j])) < SHORT_BYTES else edits
+                if a != b and edits_within(arrays[i], arrays[j], most):
                     leader[max(a, b)] = min(a, b)
 
     arrays = [np.frombuffer(t, np.uint8) for t in texts]
@@ -124,7 +142,7 @@ def link_lines(texts: list[bytes], edits: int) -> np.ndarray:
         return np.array([find(i) for i in range(len(texts))])
     sizes = np.array(list(map(len, texts)))
     hashes = SpanHashes(np.concatenate(arrays), _EXACT)
-    lines, keys = map(np.concatenate, zip(*segment_keys(hashes, np.cumsum(sizes) - sizes, sizes, edits)))
+    lines, keys = map(np.concatenate, zip(*segment_keys(hashes, np.cumsum(sizes) - sizes, sizes, edits, short_edits)))
     order = np.lexsort((lines, keys))
     lines, keys = lines[order], keys[order]
     bounds = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
@@ -192,7 +210,7 @@ def _long_lines(column: pa.Array) -> Iterator[tuple]:
     for first, last in text_blocks(offsets, 4 << 20):
         own = data[offsets[first] : offsets[last]]
         starts, ends = line_spans(own, offsets[first : last + 1] - offsets[first])
-        long = ends - starts >= LEAST_EDITED
+        long = ends - starts >= LEAST_BYTES
         hashes = SpanHashes(own, _EXACT)
         line, at = np.unique(hashes.of(starts[long], ends[long]), return_index=True)
         yield own, hashes, line.view(np.int64), starts[long][at], (ends - starts)[long][at]
@@ -204,7 +222,7 @@ def _keys(docs: DataFrame, edits: int, wanted: BitField | None = None) -> DataFr
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, line, starts, sizes in _long_lines(batch.column(0)):
-                for which, key in segment_keys(hashes, starts, sizes, edits):
+                for which, key in segment_keys(hashes, starts, sizes, edits, min(edits, SHORT_EDITS)):
                     key, ids = key.view(np.int64), line[which]
                     if wanted:
                         near = wanted.holds(key)
@@ -250,7 +268,7 @@ def _edited(docs: DataFrame, places: DataFrame, edits: int) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         ids = table.column("id").to_numpy()
-        leader = link_lines(table.column("line").to_pylist(), edits)
+        leader = link_lines(table.column("line").to_pylist(), edits, min(edits, SHORT_EDITS))
         member = leader != np.arange(len(ids))
         return pa.table({"a": ids[member], "b": ids[leader[member]]})
 
@@ -261,15 +279,15 @@ def _edited(docs: DataFrame, places: DataFrame, edits: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Keep each line only where it first occurs in the corpus, by document id and position.
 
-    Lines of 20 bytes and more count as repeated if they are equal, those of 40 bytes and more also if a chain
-    of lines within ``edits`` edits connects them. Returns ``doc_id``, ``text`` without the repeated lines,
+    Lines of 20 bytes and more count as repeated if they are equal, or if a chain of lines connects them that differ
+    by ``edits`` edits at most, or by one where a line has less than 40 bytes. Returns ``doc_id``, ``text`` without the repeated lines,
     ``n_lines`` and ``n_removed``, one row for each row of ``docs``. A null text stays null and has no lines. Rows with the
     same ``doc_id`` count as one document; those without one keep their lines.
     Lines are told apart by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     places = written(_places(docs.where("text is not null")), "lines")
-    roots = _edited(docs, places.where(F.col("size") >= LEAST_EDITED), edits)
+    roots = _edited(docs, places, edits)
     first = F.min(F.struct("doc_id", "number")).alias("first")
     lines = places.where("doc_id is not null").groupBy("line").agg(first, F.count("*").alias("n"))
     classed = lines.join(roots.withColumnRenamed("id", "line"), "line", "left").withColumn(
