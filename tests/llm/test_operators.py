@@ -126,6 +126,14 @@ def test_benchmark_items_are_found_also_edited(texts, spark):
     assert found == {(i, i // 2) for i in range(1, 40, 2)}
 
 
+def test_short_benchmark_items_are_found_verbatim(texts, spark):
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "name a prime"), (3, "水的沸点是多少"), (4, " ")], "item_id bigint, text string")
+    rows = ["Q: “What is 2+2?”", "rename a prime, name a primer", "name a prime", "请问水的沸点是多少呢", "What is 2+3?", "", None]
+    found = find_benchmark_items(texts(rows), items).orderBy("doc_id").collect()
+    ends = [len("Q: “What is 2+2?".encode()), 12, len("请问水的沸点是多少".encode())]
+    assert [tuple(r) for r in found] == [(0, 1, ends[0], 0), (2, 2, ends[1], 0), (3, 3, ends[2], 0)]
+
+
 def test_edits_within_matches_the_distance_table():
     rng = random.Random(6)
     for _ in range(3000):

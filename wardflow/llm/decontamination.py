@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.arrow_text import text_blocks, utf8_buffer
 from wardflow.llm.edit_embedding import sampled_keys, shared_bits
+from wardflow.llm.shingles import SpanHashes
 
-#: Shorter items would match by chance; they are not looked for.
+#: Shorter items would match by chance if edited; only verbatim copies between word boundaries count.
 LEAST_BYTES = 32
 
 #: Most bytes of benchmark text that one pass over the documents looks for; more items take more passes.
@@ -115,18 +116,67 @@ class ItemIndex:
                 yield {"item_id": item_id, "end": stop, "distance": distance}
 
 
+def word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a word may start or end before each byte, and after the last one.
+
+    Chinese and Japanese set no spaces, so there every character has a boundary on both sides.
+    """
+    word = _WORD[data]
+    following = np.append(data[1:], 0)
+    marks = (data == 0xE2) & (following <= 0x81) | (data >= 0xE3) & (data <= 0xE9)
+    for lead, size in ((np.flatnonzero(data == 0xC2), 2), (np.flatnonzero(marks), 3)):  # C2, E2 80 and E2 81: punctuation
+        for k in range(size):
+            word[lead + k] = False
+    inside = np.append(False, word) & np.append(word, False)
+    inside[offsets] = False
+    return ~inside
+
+
+_WORD = np.array([b >= 128 or chr(b).isalnum() or chr(b) == "_" for b in range(256)])
+
+
+class ShortItems:
+    """Verbatim copies of short items, by hashes of all stretches of their lengths between word boundaries."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.ids = {text.encode(): item_id for item_id, text in items}
+        self.hashes = {}
+        for size in {len(raw) for raw in self.ids}:
+            own = np.frombuffer(b"".join(raw for raw in self.ids if len(raw) == size), np.uint8)
+            starts = np.arange(0, len(own), size)
+            self.hashes[size] = SpanHashes(own).of(starts, starts + size)
+
+    def copies(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each copy as (text, item id, end in that text)."""
+        if not self.ids or not len(data):
+            return
+        boundary, hashes = word_boundaries(data, offsets), SpanHashes(data)
+        places = np.flatnonzero(boundary[:-1])
+        texts = np.searchsorted(offsets, places, "right") - 1
+        for size, wanted in self.hashes.items():
+            fits = places + size <= offsets[texts + 1]
+            starts, own = places[fits], texts[fits]
+            near = boundary[starts + size]
+            starts, own = starts[near], own[near]
+            hit = np.isin(hashes.of(starts, starts + size), wanted)
+            for start, text in zip(starts[hit].tolist(), own[hit].tolist()):
+                item_id = self.ids.get(data[start : start + size].tobytes())
+                if item_id is not None:
+                    yield text, item_id, start + size - int(offsets[text])
+
+
 def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Find every copy of a benchmark item in whole documents, also edited ones.
 
     A copy is a part of a document whose edit distance from the item is at most ``1 - similarity`` of the
     item's length. Returns ``doc_id``, ``item_id``, ``end`` (where the copy ends, in bytes of the UTF-8 text)
-    and ``distance``, one row for each copy. ``items`` has ``item_id`` and ``text``. Null texts and items under
-    32 bytes match nothing. Windows are compared without regard to the case of A-Z, distances with it.
+    and ``distance``, one row for each copy. ``items`` has ``item_id`` and ``text``. Null texts and blank
+    items match nothing. Items under 32 bytes match verbatim only, and between word boundaries. Windows are compared without regard to the case of A-Z, distances with it.
 
     The items are looked for in blocks of bounded size, one pass over the documents each.
     """
     known = items.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
-    known = known.where(F.octet_length("text") >= LEAST_BYTES).groupBy("text").agg(F.min("item_id").alias("item_id"))
+    known = known.where(F.trim("text") != "").groupBy("text").agg(F.min("item_id").alias("item_id"))
     blocks = int(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     part = F.pmod(F.xxhash64("text"), F.lit(blocks))
     columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -137,13 +187,17 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float =
         shared = docs.sparkSession.sparkContext.broadcast(sorted((r.item_id or 0, r.text) for r in rows))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(shared.value, similarity)
+            long = [len(text.encode()) >= LEAST_BYTES for _, text in shared.value]
+            index = ItemIndex([item for item, is_long in zip(shared.value, long) if is_long], similarity)
+            short = ShortItems([item for item, is_long in zip(shared.value, long) if not is_long])
             for batch in batches:
                 data, offsets = utf8_buffer(batch.column(1))
                 ids = batch.column(0).to_pylist()
                 rows = []
                 for first, last in text_blocks(offsets):
                     low, high = int(offsets[first]), int(offsets[last])
+                    for doc, item_id, end in short.copies(data[low:high], offsets[first : last + 1] - low):
+                        rows.append({"doc_id": ids[first + doc], "item_id": item_id, "end": end, "distance": 0})
                     padded = np.concatenate((data[low:high], np.full(1 << 16, 32, np.uint8)))
                     near: dict[int, set[tuple[int, int]]] = {}
                     for begin, k in index.candidates(padded, high - low):
