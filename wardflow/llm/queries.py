@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.byte_bpe import encoding_digests
 from wardflow.llm.decontamination import find_benchmark_items
 from wardflow.llm.line_dedup import remove_repeated_lines
+from wardflow.llm.language_id import fit_languages, label_languages
 from wardflow.llm.near_duplicates import near_duplicate_groups
 from wardflow.llm.personal_data import find_personal_data
 from wardflow.llm.resharding import reshard
@@ -101,3 +102,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.concat("base", "added")).alias("spans")
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell the language of every document with a model that has not seen the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = label_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
