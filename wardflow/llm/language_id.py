@@ -40,7 +40,7 @@ SCRIPT_RANGES = [
     (0xA800, "other"), (0xAC00, "Hangul"), (0xD800, "other"), (0xF900, "Han"), (0xFB00, "Latin"), (0xFB13, "Armenian"),
     (0xFB1D, "Hebrew"), (0xFB50, "Arabic"), (0xFE00, "other"), (0xFE70, "Arabic"), (0xFF00, "Latin"), (0xFF66, "Kana"),
     (0xFFA0, "Hangul"), (0x10000, "other"), (0x20000, "Han"), (0x32000, "other"),
-]
+]
 SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
 _UNSPACED = [SCRIPTS.index("Han"), SCRIPTS.index("Kana")]
 

@@ -213,7 +213,7 @@ def near_word_counts(words: DataFrame) -> DataFrame:
     cells = cells.select(
         "first_half", "part", "cell.row", "cell.column", "word", "n",
         (F.col("sought") & (F.col("cell.row") == own)).alias("sought"), (F.col("cell.column") == own).alias("indexed"),
-    )
+    )
     found = cells.groupBy("first_half", "part", "row", "column").applyInArrow(_search_part, "word string, n_near bigint, near string, near_n bigint")
     best = F.struct((-F.col("near_n")).alias("order"), "near")
     found = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(best).alias("best"))
@@ -234,7 +234,7 @@ def group_spellings(words: DataFrame, times: int = 10) -> DataFrame:
     judged = judged.select(
         "word", F.when(chosen, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0).cast("bigint")).alias("n_near"),
         F.when(chosen, F.col("near_n")).alias("form_n"),
-    )
+    )
     judged = written(judged, "forms")
     # Counts grow at least ``times``-fold along a chain of forms, so a few rounds, each doubling the reach, follow every chain to its end.
     leads = judged.where("form is not null").select("word", F.col("form").alias("root"))
