@@ -10,65 +10,62 @@ process; jobs that write use a new store under the shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import schemas
 from wardflow.operators import flatten, nest, unnest, validate
 from wardflow.plans import doc_questions as dq
-from wardflow.plans import ingest, suite
+from wardflow.plans import ingest, record_store, suite
 from wardflow.plans import questions as q
 from wardflow.session import scratch_folder
 from wardflow.sources import documents, tables_io
-from wardflow.sources.store import Store, new_store
+from wardflow.sources.store import Store, file_changes, new_store
 from wardflow.streaming import notes as notes_stream
 from wardflow.streaming import patients as patients_stream
 from wardflow.tables import read_crosswalk, read_incoming, read_tables, table_path
 
 
-# Collections already migrated in this process: source signature -> store database.
+# Collections already migrated in this process: source signature -> store folder.
 _COLLECTIONS: dict[tuple, str] = {}
 
-
-def _source_signature(spark: SparkSession, folder: str) -> tuple:
-    """The application, folder and the size and time of every table file it holds."""
-    files = []
-    for name in schemas.TABLE_SCHEMAS:
-        for path in sorted(spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name)).inputFiles()):
-            local = path.removeprefix("file:")
-            if os.path.exists(local):
-                info = os.stat(local)
-                files.append((path, info.st_size, info.st_mtime_ns))
-            else:
-                files.append((path,))
-    return (spark.sparkContext.applicationId, folder, tuple(files))
+# The tables that each collection is made from, and what makes it.
+_MIGRATIONS = {
+    documents.PATIENT_COLLECTION: (
+        ("patients", "admissions", "icustays", "diagnoses_icd", "d_icd_diagnoses"), ingest.migrate_patients
+    ),
+    documents.NOTE_COLLECTION: (("noteevents",), ingest.migrate_notes),
+}
 
 
-def document_collections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The patient and note collections of ``folder``'s tables, migrated once per process.
+def _collection(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A collection of ``folder``'s tables, migrated once per process.
 
     Document questions run over the stored collections, as they would after a
     migration: later questions read only the nested fields they use. Changed
     table files give a new migration.
     """
-    key = _source_signature(spark, folder)
-    database = _COLLECTIONS.get(key)
-    if database is None or not spark.catalog.databaseExists(database):
+    tables, migrate = _MIGRATIONS[name]
+    files = tuple(file_changes(spark, table_path(folder, table)) for table in tables)
+    key = (spark.sparkContext.applicationId, folder, name, files)
+    if key not in _COLLECTIONS:
         store = new_store(spark, "collections")
-        ingest.migrate_documents(store, read_tables(spark, folder))
-        database = _COLLECTIONS[key] = store.database
-    store = Store(spark, database)
-    return store.read(documents.PATIENT_COLLECTION), store.read(documents.NOTE_COLLECTION)
+        migrate(store, read_tables(spark, folder))
+        _COLLECTIONS[key] = store.folder
+    return Store(spark, _COLLECTIONS[key]).read(name)
+
+
+def document_collections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The patient and note collections of ``folder``'s tables."""
+    return _docs(spark, folder), _notes(spark, folder)
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
-    return document_collections(spark, folder)[0]
+    return _collection(spark, folder, documents.PATIENT_COLLECTION)
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:
-    return document_collections(spark, folder)[1]
+    return _collection(spark, folder, documents.NOTE_COLLECTION)
 
 
 # Questions over the tables.
@@ -348,17 +345,20 @@ def flatten_note_records(spark: SparkSession, folder: str) -> DataFrame:
 # Stores: creating, loading, migrating, appending and clearing.
 
 
+def _linked_store(spark: SparkSession, folder: str, purpose: str) -> Store:
+    """A new store whose tables are those of ``folder``, without copying them."""
+    store = new_store(spark, purpose)
+    tables_io.link_tables(store, folder)
+    return store
+
+
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Recreate the six tables empty in a store that holds the folder's tables."""
-    store = new_store(spark, "create_tables")
-    tables_io.write_tables(store, read_tables(spark, folder))
-    return tables_io.create_tables(store)
+    return tables_io.create_tables(_linked_store(spark, folder, "create_tables"))
 
 
 def clear_tables(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, "clear_tables")
-    tables_io.write_tables(store, read_tables(spark, folder))
-    return tables_io.clear_tables(store)
+    return tables_io.clear_tables(_linked_store(spark, folder, "clear_tables"))
 
 
 def migrate_to_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,9 +366,10 @@ def migrate_to_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clear_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate the folder's tables to documents, then drop both collections twice."""
+    """Drop both collections twice from a store that holds those of the folder's tables."""
     store = new_store(spark, "documents")
-    ingest.migrate_documents(store, read_tables(spark, folder))
+    for name, docs in zip((documents.PATIENT_COLLECTION, documents.NOTE_COLLECTION), document_collections(spark, folder)):
+        store.append(name, docs)
     documents.clear_documents(store)
     return documents.clear_documents(store)
 
@@ -401,14 +402,30 @@ def load_json_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_incoming_patients(spark: SparkSession, folder: str) -> DataFrame:
+    store = _linked_store(spark, folder, "append")
     return ingest.append_incoming_patients(
-        new_store(spark, "append"),
-        read_tables(spark, folder),
+        store,
+        tables_io.read_store_tables(store),
         _incoming(spark, folder, "patient_json"),
         read_crosswalk(spark, folder),
     )
 
 
+def grow_record_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the folder's tables and documents in one store and add the incoming records in several deliveries.
+
+    Each delivery opens the store anew by its folder, as a new process would.
+    """
+    target = scratch_folder(spark, "record_store")
+    record_store.create_record_store(spark, target, read_tables(spark, folder))
+    patients, notes = (_incoming(spark, folder, name) for name in ("patient_json", "note_json"))
+    middle = patients.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    for name, part in (("patients 1", F.col("doc_id") <= middle), ("patients 2", F.col("doc_id") > middle)):
+        record_store.deliver_patients(Store(spark, target), name, patients.filter(part), read_crosswalk(spark, folder))
+    record_store.deliver_notes(Store(spark, target), "notes", notes)
+    return record_store.document_sizes(Store(spark, target))
+
+
 def append_incoming_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder)
     return ingest.append_incoming_documents(
@@ -421,9 +438,8 @@ def append_incoming_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_note_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.append_note_rows(
-        new_store(spark, "append"), read_tables(spark, folder), _incoming(spark, folder, "note_json")
-    )
+    store = _linked_store(spark, folder, "append")
+    return ingest.append_note_rows(store, tables_io.read_store_tables(store), _incoming(spark, folder, "note_json"))
 
 
 def update_note_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,9 +449,7 @@ def update_note_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_query_rows(spark: SparkSession, folder: str) -> DataFrame:
-    store = new_store(spark, "seed")
-    tables_io.write_tables(store, read_tables(spark, folder))
-    return ingest.seed_query_rows(store)
+    return ingest.seed_query_rows(_linked_store(spark, folder, "seed"))
 
 
 # Both forms side by side, and streams.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.rowids import with_dense_ids
 from wardflow.operators.flatten import IncomingPatients
+from wardflow.session import written
 from wardflow.tables import HospitalTables, conform
 
 REPEATED_IN_BATCH = "repeated_in_batch"
@@ -141,6 +142,35 @@ def screen_patient_records(
     return Screened(patients, admissions, icustays, diagnoses)
 
 
+def _first_wins(rows: DataFrame, key: str, order: list[str], existing: DataFrame) -> DataFrame:
+    """``rows`` with ``reason`` filled in where the key is missing, or stored already or by an earlier row that goes in."""
+    rows = rows if "reason" in rows.columns else rows.withColumn("reason", F.lit(None).cast("string"))
+    open_rows = rows.filter(F.col("reason").isNull() & F.col(key).isNotNull())
+    first = open_rows.groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    present = _present_keys(existing, open_rows, key).withColumn("_present", F.lit(True))
+    joined = rows.join(first.join(present, key, "left"), key, "left")
+    late = F.col("_present").isNotNull() | (F.struct(*order) != F.col("_first"))
+    own = F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(late, F.lit(ALREADY_PRESENT))
+    return joined.withColumn("reason", F.coalesce("reason", own)).drop("_first", "_present")
+
+
+def screen_in_order(incoming: IncomingPatients, existing: HospitalTables) -> Screened:
+    """Decide which incoming records go in if they are applied one after another.
+
+    A patient, admission or ICU stay is refused when its key is NULL or
+    already stored, by ``existing`` or by an earlier record that went in. A
+    refused record takes all its descendants with it. Each level is written
+    before the next one is judged by it.
+    """
+    patients = written(_first_wins(incoming.patients, "subject_id", _ORDER["patients"], existing.patients), "screened")
+    admissions = _inherit(incoming.admissions, patients, ["doc_id"])
+    admissions = written(_first_wins(admissions, "hadm_id", _ORDER["admissions"], existing.admissions), "screened")
+    icustays = _inherit(incoming.icustays, admissions, ["doc_id", "adm_pos"])
+    icustays = written(_first_wins(icustays, "icustay_id", _ORDER["icustays"], existing.icustays), "screened")
+    diagnoses = written(_inherit(incoming.diagnoses_icd, admissions, ["doc_id", "adm_pos"]), "screened")
+    return Screened(patients, admissions, icustays, diagnoses)
+
+
 _ORDER = {
     "patients": ["doc_id"],
     "admissions": ["doc_id", "adm_pos"],
@@ -228,18 +258,16 @@ def note_batch_violations(batch: DataFrame, patients: DataFrame, admissions: Dat
     return joined.filter(bad).drop("_p", "_a")
 
 
-def append_note_batch(t: HospitalTables, batch: DataFrame) -> tuple[DataFrame, bool]:
-    """Append a note batch as a whole or not at all.
+def accepted_note_batch(t: HospitalTables, batch: DataFrame) -> DataFrame:
+    """The rows that a note batch adds to the note table: all of them, or none if any breaks a rule.
 
     ``batch`` holds note rows without ids and a ``doc_id`` giving their
-    order; ids continue from the table's maximum. Returns the new note
-    table and whether the batch went in.
+    order; ids continue from the table's maximum.
     """
-    accepted = note_batch_violations(batch, t.patients, t.admissions).limit(1).count() == 0
-    if not accepted:
-        return t.noteevents, False
+    if not note_batch_violations(batch, t.patients, t.admissions).isEmpty():
+        batch = batch.limit(0)
     numbered = with_dense_ids(batch, ["doc_id"], first_id=max_row_id(t.noteevents) + 1)
-    return t.noteevents.unionByName(conform(numbered, schemas.NOTEEVENTS)), True
+    return conform(numbered, schemas.NOTEEVENTS)
 
 
 # Generic appends gated by the declared rules.

@@ -20,7 +20,8 @@ from wardflow.operators.flatten import parse_note_records, parse_patient_records
 from wardflow.operators.nest import nest_patients, nest_records, note_documents
 from wardflow.session import written
 from wardflow.sources.documents import NOTE_COLLECTION, PATIENT_COLLECTION, write_documents
-from wardflow.sources.store import Store
+from wardflow.sources.store import Change, Store
+from wardflow.sources.tables_io import TABLE_KEYS
 from wardflow.tables import HospitalTables, conform
 
 LOAD_TABLES = ("patients", "admissions", "icustays", "diagnoses_icd", "noteevents")
@@ -90,11 +91,10 @@ def load_json_records(
     refused rows are kept in ``rejected_records`` with their reason.
 
     The load can be stopped at any point and started again with the same
-    inputs: each table is written completely under a staging name and then
-    published, and a progress table records every published table, so a
-    restart skips what is done and redoes the rest. Ids depend only on the
-    inputs, so the result equals one uninterrupted run. ``on_table_written``
-    is called after each table is published and recorded.
+    inputs, also by another process: each table is published together with a
+    record of it in a progress table, so a restart skips what is done and
+    redoes the rest. Ids depend only on the inputs, so the result equals one
+    uninterrupted run. ``on_table_written`` is called after each table.
     """
     done = _done_tables(store)
     pending = [table for table in (*LOAD_TABLES, REJECTS_TABLE) if table not in done]
@@ -103,11 +103,13 @@ def load_json_records(
         report = {r["table_name"]: (r["rows_written"], r["rows_rejected"]) for r in counts.collect()}
         report[REJECTS_TABLE] = (sum(rejected for _, rejected in report.values()), 0)
     for table in pending:
-        store.replace(table, builders[table]())
         record = store.spark.createDataFrame(
             [(table, *report[table])], "table_name string, rows_written bigint, rows_rejected bigint"
         )
-        store.write(PROGRESS_TABLE, record, mode="append")
+        with store.change() as change:
+            keys = TABLE_KEYS.get(table, ())
+            change.replace(table, builders[table](), cluster_by=keys, look_up_by=keys[1:])
+            change.append(PROGRESS_TABLE, record)
         if on_table_written is not None:
             on_table_written(table)
     progress = store.read(PROGRESS_TABLE).filter(F.col("table_name").isin(list(LOAD_TABLES)))
@@ -127,26 +129,26 @@ def append_incoming_patients(
     existing rows are unchanged. Refused rows go to ``rejected_records``.
     Returns (table_name, appended, refused).
 
-    ``t`` may be the store's own tables: then only the new rows are written,
-    once all of them are worked out. Tables that the store lacks are copied from ``t``.
+    ``t`` may be the store's own tables: then only the new rows are written.
+    Tables that the store lacks are copied from ``t``. All tables change
+    together, so a stopped append can simply be repeated.
     """
     screened = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk), existing=t)
     first = {table: mutate.max_row_id(t[table]) + 1 for table in mutate.PATIENT_TABLES}
-    added = {table: written(df, "added") for table, df in mutate.numbered_accepted(screened, first).items()}
-    refused = written(mutate.refused_records(screened), "refused")
     report = written(mutate.append_report(screened), "report")
-    for table in mutate.PATIENT_TABLES:
-        _add(store, table, t[table], added[table])
-    store.write(REJECTS_TABLE, refused, mode="append")
+    with store.change() as change:
+        for table, added in mutate.numbered_accepted(screened, first).items():
+            _add(change, table, t[table], added)
+        change.append(REJECTS_TABLE, mutate.refused_records(screened))
     return report
 
 
-def _add(store: Store, table: str, existing: DataFrame, new: DataFrame) -> None:
-    """Append ``new`` to a table of the store, or create it from ``existing`` and ``new``."""
-    if store.exists(table):
-        store.write(table, new.select(*store.read(table).columns), mode="append")
-    else:
-        store.write(table, existing.unionByName(new))
+def _add(change: Change, table: str, existing: DataFrame, new: DataFrame) -> None:
+    """Append ``new`` to a table of the store, which is first copied from ``existing`` if absent."""
+    keys = TABLE_KEYS[table]
+    if not change.exists(table):
+        change.append(table, existing, cluster_by=keys, look_up_by=keys[1:])
+    change.append(table, new, cluster_by=keys, look_up_by=keys[1:])
 
 
 def conform_patient_records(patient_json: DataFrame, crosswalk: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -161,8 +163,8 @@ def append_incoming_documents(
 
     A record is a duplicate when its subject id is NULL, is already a
     document's ``_id``, or appeared in a record with a smaller ``doc_id``.
-    A collection that the store has already is only added to; else it is
-    written with the old documents. Returns (doc_id, subject_id, status) per incoming record.
+    A collection that the store has already is only added to; else the old
+    documents are written first. Returns (doc_id, subject_id, status) per incoming record.
     """
     incoming = conform_patient_records(patient_json, crosswalk, dictionary)
     first_seen = incoming.filter(F.col("_id").isNotNull()).groupBy("_id").agg(F.min("doc_id").alias("_first"))
@@ -172,10 +174,10 @@ def append_incoming_documents(
     judged = judged.withColumn("status", F.when(duplicate, F.lit("duplicate")).otherwise(F.lit("inserted")))
     judged = written(judged, "judged")
     inserted = judged.filter(F.col("status") == "inserted").select(*docs.columns)
-    if store.exists(PATIENT_COLLECTION):
-        store.write(PATIENT_COLLECTION, inserted, mode="append")
-    else:
-        write_documents(store, PATIENT_COLLECTION, docs.unionByName(inserted))
+    with store.change() as change:
+        if not change.exists(PATIENT_COLLECTION):
+            change.append(PATIENT_COLLECTION, docs, cluster_by=["subject_id"])
+        change.append(PATIENT_COLLECTION, inserted, cluster_by=["subject_id"])
     return judged.select("doc_id", F.col("_id").alias("subject_id"), "status")
 
 
@@ -185,10 +187,14 @@ def append_note_rows(store: Store, t: HospitalTables, note_json: DataFrame) -> D
     The batch is refused when any row has a NULL patient or admission id,
     names a patient or admission that does not exist, or has an over-long
     category or description. Ids continue from the table's maximum in
-    ``doc_id`` order. Returns the note table as written.
+    ``doc_id`` order. ``t`` may be the store's own tables: then only the new
+    notes are written. A note table that the store lacks is copied from ``t``.
+    Returns the note table as stored.
     """
-    new_notes, _ = mutate.append_note_batch(t, parse_note_records(note_json))
-    return store.replace("noteevents", new_notes)
+    added = mutate.accepted_note_batch(t, parse_note_records(note_json))
+    with store.change() as change:
+        _add(change, "noteevents", t.noteevents, added)
+    return store.read("noteevents")
 
 
 def update_note_text(store: Store, notes: DataFrame, text: str, row_id: int = 2, category: str = "Radiology") -> DataFrame:
@@ -259,32 +265,41 @@ def seed_query_rows(store: Store) -> DataFrame:
     A table's row is refused when its row id or business key is already
     present. Returns (table_name, status) per table.
     """
-    statuses = []
-    for table in ("patients", "admissions", "icustays", "diagnoses_icd", "noteevents"):
-        row = _seed_frame(store, table)
-        current = store.read(table)
-        keys = ["row_id"] + ([_BUSINESS_KEYS[table]] if table in _BUSINESS_KEYS else [])
-        clash = F.lit(False)
-        for key in keys:
-            clash = clash | F.col(key).isin(row.first()[key])
-        present = current.filter(clash).limit(1).count() > 0
-        if not present:
-            store.write(table, row, mode="append")
-        statuses.append((table, "refused" if present else "appended"))
-    update_note_text(store, store.read("noteevents"), SEED_NOTE_TEXT)
+    with store.change() as change:
+        statuses = [(table, _add_seed_row(change, table)) for table in SEED_ROWS]
+        edited = mutate.update_note_text(change.read("noteevents"), SEED_NOTE_TEXT)
+        change.replace("noteevents", edited)
     return store.spark.createDataFrame(statuses, "table_name string, status string")
 
 
+def _add_seed_row(change: Change, table: str) -> str:
+    row = _seed_frame(change.store, table)
+    current = change.read(table)
+    keys = ["row_id"] + ([_BUSINESS_KEYS[table]] if table in _BUSINESS_KEYS else [])
+    clash = F.lit(False)
+    for key in keys:
+        clash = clash | F.col(key).isin(row.first()[key])
+    present = current.filter(clash).limit(1).count() > 0
+    if not present:
+        change.append(table, row)
+    return "refused" if present else "appended"
+
+
+def migrate_patients(store: Store, t: HospitalTables) -> DataFrame:
+    """Write the patient collection."""
+    return write_documents(store, PATIENT_COLLECTION, nest_patients(t))
+
+
+def migrate_notes(store: Store, t: HospitalTables) -> DataFrame:
+    """Write the note collection."""
+    return write_documents(store, NOTE_COLLECTION, note_documents(t))
+
+
 def migrate_documents(store: Store, t: HospitalTables) -> DataFrame:
     """Write the patient and note collections; report documents written per collection."""
-    patients = write_documents(store, PATIENT_COLLECTION, nest_patients(t))
-    notes = write_documents(store, NOTE_COLLECTION, note_documents(t))
-    return (
-        patients.agg(F.count(F.lit(1)).alias("documents"))
-        .select(F.lit(PATIENT_COLLECTION).alias("collection"), "documents")
-        .unionByName(
-            notes.agg(F.count(F.lit(1)).alias("documents")).select(
-                F.lit(NOTE_COLLECTION).alias("collection"), "documents"
-            )
-        )
-    )
+
+    def counted(docs: DataFrame, collection: str) -> DataFrame:
+        return docs.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(collection).alias("collection"), "documents")
+
+    patients = counted(migrate_patients(store, t), PATIENT_COLLECTION)
+    return patients.unionByName(counted(migrate_notes(store, t), NOTE_COLLECTION))

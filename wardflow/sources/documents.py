@@ -19,15 +19,14 @@ def write_documents(
     store: Store,
     collection: str,
     docs: DataFrame,
-    fmt: str = "parquet",
     cluster_by: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """Replace ``collection`` in ``store`` with ``docs``, clustered by its lookup keys.
+    """Replace ``collection`` in ``store`` with ``docs``, laid out for lookups by its keys.
 
     ``cluster_by`` overrides the collection's usual keys.
     """
     keys = COLLECTION_KEYS.get(collection, ()) if cluster_by is None else cluster_by
-    return store.write(collection, docs, cluster_by=keys, fmt=fmt)
+    return store.replace(collection, docs, cluster_by=keys, look_up_by=keys[1:])
 
 
 def clear_documents(store: Store) -> DataFrame:
@@ -35,8 +34,9 @@ def clear_documents(store: Store) -> DataFrame:
 
     Returns one row per collection with whether it is present afterwards.
     """
-    for collection in (PATIENT_COLLECTION, NOTE_COLLECTION):
-        store.drop(collection)
+    with store.change() as change:
+        for collection in (PATIENT_COLLECTION, NOTE_COLLECTION):
+            change.drop(collection)
     rows = [(c, store.exists(c)) for c in (PATIENT_COLLECTION, NOTE_COLLECTION)]
     return store.spark.createDataFrame(rows, "collection string, present boolean")
 

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from wardflow import schemas
 from wardflow.sources.store import Store
-from wardflow.tables import HospitalTables, conform
+from wardflow.tables import HospitalTables, conform, table_path
 
 # Clearing empties children before parents and keeps the code dictionary.
 CLEAR_ORDER = ("diagnoses_icd", "icustays", "noteevents", "admissions", "patients")
 
+# The keys that rows are looked up by: stored tables are sorted by the first one and carry Bloom filters for the others.
+TABLE_KEYS = {
+    "patients": ("subject_id",),
+    "admissions": ("subject_id", "hadm_id"),
+    "icustays": ("subject_id", "hadm_id"),
+    "diagnoses_icd": ("subject_id", "hadm_id"),
+    "noteevents": ("subject_id", "hadm_id"),
+    "d_icd_diagnoses": ("icd9_code",),
+}
+
 
 def create_tables(store: Store) -> DataFrame:
     """Drop and recreate the six tables empty; report their declared schema.
@@ -21,9 +31,11 @@ def create_tables(store: Store) -> DataFrame:
     constraint check does).
     """
     rows = []
+    with store.change() as change:
+        for table in schemas.TABLE_SCHEMAS:
+            change.create_empty(table, schemas.declared_schema(table))
     for table in schemas.TABLE_SCHEMAS:
-        declared = schemas.declared_schema(table)
-        created = store.create_empty(table, declared)
+        declared, created = schemas.declared_schema(table), store.read(table)
         stored = {f.name: f.dataType.simpleString() for f in created.schema.fields}
         for position, field in enumerate(declared.fields, start=1):
             rows.append((table, position, field.name, stored[field.name], field.nullable))
@@ -33,10 +45,19 @@ def create_tables(store: Store) -> DataFrame:
 
 
 def write_tables(store: Store, t: HospitalTables) -> HospitalTables:
-    """Write the six tables into ``store``, parents first, and return them as stored."""
-    order = ("d_icd_diagnoses", "patients", "admissions", "icustays", "diagnoses_icd", "noteevents")
-    written = {name: store.write(name, conform(t[name], schemas.TABLE_SCHEMAS[name])) for name in order}
-    return HospitalTables(**written)
+    """Write the six tables into ``store``, laid out for lookups by patient and admission, and return them as stored."""
+    with store.change() as change:
+        for name, keys in TABLE_KEYS.items():
+            change.replace(name, conform(t[name], schemas.TABLE_SCHEMAS[name]), cluster_by=keys, look_up_by=keys[1:])
+    return read_store_tables(store)
+
+
+def link_tables(store: Store, folder: str) -> HospitalTables:
+    """Make the six tables of ``folder`` the tables of ``store`` without copying them; later changes leave the files alone."""
+    with store.change() as change:
+        for name, schema in schemas.TABLE_SCHEMAS.items():
+            change.link(name, table_path(folder, name), schema)
+    return read_store_tables(store)
 
 
 def write_jdbc_tables(t: HospitalTables, url: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
@@ -59,8 +80,9 @@ def read_store_tables(store: Store) -> HospitalTables:
 
 def clear_tables(store: Store) -> DataFrame:
     """Empty the five record tables, children first, keeping the dictionary; report row counts."""
-    for table in CLEAR_ORDER:
-        store.truncate(table)
+    with store.change() as change:
+        for table in CLEAR_ORDER:
+            change.truncate(table)
     counts = None
     for table in schemas.TABLE_SCHEMAS:
         part = store.read(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
@@ -93,7 +115,7 @@ def load_csv_tables(store: Store, paths: dict[str, str], multi_line: bool = True
     create_tables(store)
     counts = None
     for table in schemas.TABLE_SCHEMAS:
-        loaded = store.write(table, read_csv(store.spark, table, paths[table], multi_line), mode="append")
+        loaded = store.append(table, read_csv(store.spark, table, paths[table], multi_line))
         part = loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             F.lit(table).alias("table_name"), "rows_loaded"
         )

@@ -5,16 +5,17 @@ repeated by a later record refuses both copies, and with them their
 descendants. The stream therefore keeps, in its store:
 
 - the staged raw records and an index of the keys their elements carry;
-- the appended rows of each table, partitioned by the batch that wrote them
+- the appended rows of each table, in one part for each batch that wrote them
   and tagged with the record (``doc_id``) they came from;
 - per record, the versions (batches) that judged it, and its row counts.
 
 A batch stages its records, finds every staged record sharing a key with
 them, and judges just those records again, counting key copies over all
 staged records. Their rows are written as a new version in the batch's own
-partition, so the work per batch follows the records it touches, not the
-length of the stream. Readers keep each record's latest version. A replayed
-batch rewrites exactly its own partitions, so restarts add nothing twice.
+part, so the work per batch follows the records it touches, not the length
+of the stream. Readers keep each record's latest version. All that a batch
+writes is published together, and a replayed batch replaces its own parts,
+so restarts, also in a new process, lose nothing and add nothing twice.
 Row ids are unique and continue past every id written before.
 """
 
@@ -27,7 +28,7 @@ from wardflow import schemas
 from wardflow.functions.rowids import with_dense_ids
 from wardflow.operators import mutate
 from wardflow.operators.flatten import IncomingPatients, parse_patient_records
-from wardflow.sources.store import Store
+from wardflow.sources.store import Change, Store
 from wardflow.streaming import stream_path
 from wardflow.tables import HospitalTables
 
@@ -72,37 +73,47 @@ def _latest(store: Store) -> DataFrame:
     return store.read(VERSIONS).groupBy("doc_id").agg(F.max("version").alias("version"))
 
 
-def _first_ids(store: Store, base: HospitalTables, version: int) -> dict[str, int]:
+def _first_ids(change: Change, base: HospitalTables, version: int) -> dict[str, int]:
     """The next row id of each table for ``version``, from the high-water marks.
 
     The base tables' maxima are recorded once (as version -1) and each batch
     records the largest id it wrote, so no batch scans the growing tables.
     """
-    spark = store.spark
-    if not store.exists(MARKS) or store.read(MARKS).filter(F.col("version") == -1).limit(1).count() == 0:
-        rows = [(table, mutate.max_row_id(base[table])) for table in mutate.PATIENT_TABLES]
-        marks = spark.createDataFrame(rows, "table_name string, max_id bigint").withColumn("version", F.lit(-1))
-        store.overwrite_partitions(MARKS, marks, "version")
-    before = store.read(MARKS).filter(F.col("version") < version).groupBy("table_name").agg(F.max("max_id"))
+    if not change.exists(MARKS):
+        rows = [(table, mutate.max_row_id(base[table]), -1) for table in mutate.PATIENT_TABLES]
+        change.put(MARKS, "-1", change.store.spark.createDataFrame(rows, "table_name string, max_id bigint, version int"))
+    before = change.read(MARKS).filter(F.col("version") < version).groupBy("table_name").agg(F.max("max_id"))
     return {r[0]: int(r[1]) + 1 for r in before.collect()}
 
 
 def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch: DataFrame, version: int) -> None:
-    """Stage a batch of records and judge again every record sharing a key with it."""
-    records = batch.select("doc_id", "body").dropDuplicates(["doc_id"])
-    if records.limit(1).count() == 0:
+    """Stage a batch of records and judge again every record sharing a key with it, in one change of the store.
+
+    Everything is written as parts named by the batch, so applying a batch again replaces what it wrote before.
+    """
+    with store.change() as change:
+        _apply(change, base, crosswalk, batch.select("doc_id", "body").dropDuplicates(["doc_id"]), version)
+
+
+def _apply(change: Change, base: HospitalTables, crosswalk: DataFrame, records: DataFrame, version: int) -> None:
+    part = str(version)
+    if change.exists(STAGED):  # a record delivered again in a later batch counts once
+        earlier = change.read(STAGED).filter(F.col("batch_id") < version).select("doc_id")
+        records = records.join(earlier, "doc_id", "left_anti")
+    change.put(STAGED, part, records.withColumn("batch_id", F.lit(version)))
+    staged = change.read(STAGED)
+    records = staged.filter(F.col("batch_id") == version).select("doc_id", "body")
+    if records.isEmpty():
         return
-    store.write(STAGED, records.withColumn("batch_id", F.lit(version)), mode="append")
-    store.write(KEYS, _element_keys(parse_patient_records(records, crosswalk)), mode="append")
+    change.put(KEYS, part, _element_keys(parse_patient_records(records, crosswalk)))
 
-    all_keys = store.read(KEYS).dropDuplicates(["key_name", "key", "doc_id", "element"])
+    all_keys = change.read(KEYS)
     new_ids = records.select("doc_id")
     touched = all_keys.join(new_ids, "doc_id", "left_semi").select("key_name", "key").distinct()
     affected_ids = (
         all_keys.join(touched, ["key_name", "key"], "left_semi").select("doc_id").unionByName(new_ids).distinct()
     )
-    staged = store.read(STAGED).select("doc_id", "body").dropDuplicates(["doc_id"])
-    incoming = parse_patient_records(staged.join(affected_ids, "doc_id", "left_semi"), crosswalk)
+    incoming = parse_patient_records(staged.select("doc_id", "body").join(affected_ids, "doc_id", "left_semi"), crosswalk)
 
     relevant = all_keys.join(
         all_keys.join(affected_ids, "doc_id", "left_semi").select("key_name", "key").distinct(),
@@ -117,7 +128,7 @@ def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch:
     }
     screened = mutate.screen_patient_records(incoming, existing=base, copies=copies)
 
-    first_ids = _first_ids(store, base, version)
+    first_ids = _first_ids(change, base, version)
     marks = []
     for table in mutate.PATIENT_TABLES:
         first = first_ids[table]
@@ -128,23 +139,20 @@ def apply_batch(store: Store, base: HospitalTables, crosswalk: DataFrame, batch:
             "doc_id",
             F.lit(version).alias("version"),
         )
-        store.overwrite_partitions(appended_table(table), rows, "version")
-        written = store.read(appended_table(table)).filter(F.col("version") == version).agg(F.max("row_id")).first()[0]
+        change.put(appended_table(table), part, rows)
+        written = change.read(appended_table(table)).filter(F.col("version") == version).agg(F.max("row_id")).first()[0]
         marks.append((table, int(written) if written is not None else first - 1))
-    store.overwrite_partitions(
-        MARKS,
-        store.spark.createDataFrame(marks, "table_name string, max_id bigint").withColumn("version", F.lit(version)),
-        "version",
-    )
+    marks = change.store.spark.createDataFrame(marks, "table_name string, max_id bigint")
+    change.put(MARKS, part, marks.withColumn("version", F.lit(version)))
     counts = None
     for table in mutate.PATIENT_TABLES:
-        part = getattr(screened, table).groupBy("doc_id").agg(
+        judged = getattr(screened, table).groupBy("doc_id").agg(
             F.count_if(F.col("reason").isNull()).cast("bigint").alias("appended"),
             F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("refused"),
         ).select(F.lit(table).alias("table_name"), "doc_id", "appended", "refused")
-        counts = part if counts is None else counts.unionByName(part)
-    store.overwrite_partitions(COUNTS, counts.withColumn("version", F.lit(version)), "version")
-    store.overwrite_partitions(VERSIONS, affected_ids.withColumn("version", F.lit(version)), "version")
+        counts = judged if counts is None else counts.unionByName(judged)
+    change.put(COUNTS, part, counts.withColumn("version", F.lit(version)))
+    change.put(VERSIONS, part, affected_ids.withColumn("version", F.lit(version)))
 
 
 def report(store: Store) -> DataFrame:
@@ -179,7 +187,7 @@ def stream_incoming_patients(
     records = reader.parquet(stream_path(source))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(Store(batch.sparkSession, store.database), base, crosswalk, batch, batch_id)
+        apply_batch(Store(batch.sparkSession, store.folder), base, crosswalk, batch, batch_id)
 
     query = records.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
