@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.operators import flatten, nest, unnest, validate
 from wardflow.plans import doc_questions as dq
-from wardflow.plans import ingest, record_store, suite
+from wardflow.plans import comorbidity, enforce, ingest, note_search, record_store, suite, timelines
 from wardflow.plans import questions as q
 from wardflow.session import scratch_folder
 from wardflow.sources import documents, tables_io
@@ -159,6 +159,23 @@ def patient_summary_all(spark: SparkSession, folder: str) -> DataFrame:
     return q.patient_summary_all(read_tables(spark, folder))
 
 
+def readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.readmissions(read_tables(spark, folder))
+
+
+def patient_journey(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every patient's timeline, laid out for lookups, and return all of them."""
+    return timelines.store_timelines(new_store(spark, "timelines"), read_tables(spark, folder))
+
+
+def comorbid_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    return comorbidity.comorbid_diagnoses(read_tables(spark, folder))
+
+
+def search_notes(spark: SparkSession, folder: str) -> DataFrame:
+    return note_search.search_notes(read_tables(spark, folder).noteevents)
+
+
 # Questions over the documents.
 
 
@@ -300,6 +317,14 @@ def sample_patients(spark: SparkSession, folder: str) -> DataFrame:
     return validate.sample_patients(read_tables(spark, folder))
 
 
+def sample_patients_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.sample_patients_fraction(read_tables(spark, folder))
+
+
+def enforce_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return enforce.enforce_constraints(new_store(spark, "enforced"), read_tables(spark, folder))
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return validate.row_counts(read_tables(spark, folder), *document_collections(spark, folder))
 

@@ -22,6 +22,7 @@ from wardflow import schemas
 from wardflow.functions.codes import repair_codes
 from wardflow.functions.jsonkeys import has_key, present_keys
 from wardflow.functions.rowids import with_dense_ids
+from wardflow.session import written
 from wardflow.tables import conform
 
 # Flags that default to 0 when their key is absent.
@@ -176,6 +177,12 @@ def parse_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> Inco
     return IncomingPatients(patients, admissions, icustays, diagnoses)
 
 
+def read_patient_records(patient_json: DataFrame, crosswalk: DataFrame) -> IncomingPatients:
+    """:func:`parse_patient_records`, written out: what follows reads typed rows and never parses a record again."""
+    parsed = parse_patient_records(patient_json, crosswalk)
+    return IncomingPatients(*[written(getattr(parsed, f.name), "parsed") for f in dataclasses.fields(parsed)])
+
+
 def normalize_icd9_codes(patient_json: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every diagnosis element of the incoming records with its raw and repaired code."""
     dx = parse_patient_records(patient_json, crosswalk).diagnoses_icd

@@ -291,18 +291,25 @@ def check_constraints(t: HospitalTables) -> DataFrame:
 # Sampling and profiles.
 
 
-def sample_patients(t: HospitalTables, n: int = 100, seed: int = 0, fraction: float | None = None) -> DataFrame:
+def sample_patients_fraction(t: HospitalTables, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+    """A random share of all patients for spot checks, each drawn with probability ``fraction``.
+
+    A hash of the patient's id and the seed decides, so the same patients are
+    drawn however the rows are ordered or laid out in files.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "subject_id"), 11) / float(1 << 53)
+    return t.patients.filter(draw < fraction)
+
+
+def sample_patients(t: HospitalTables, n: int = 100, seed: int = 0) -> DataFrame:
     """A reproducible sample of ``n`` patients for spot checks.
 
-    By default: the ``n`` patients with the smallest MD5 of
-    ``'<subject_id>:<seed>'``, which any engine can reproduce. With
-    ``fraction``, a Bernoulli sample of that fraction (seeded) is drawn
-    first and the same digest order picks ``n`` of it.
+    These are the ``n`` patients with the smallest MD5 of
+    ``'<subject_id>:<seed>'``, which any engine can reproduce.
     """
-    patients = t.patients if fraction is None else t.patients.sample(fraction=fraction, seed=seed)
     digest = F.md5(F.concat(F.col("subject_id").cast("string"), F.lit(f":{seed}")))
     return (
-        patients.withColumn("_digest", digest)
+        t.patients.withColumn("_digest", digest)
         .orderBy(F.col("_digest").asc(), F.col("subject_id").asc())
         .limit(n)
         .drop("_digest")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.rowids import with_dense_ids
 from wardflow.operators import mutate
-from wardflow.operators.flatten import parse_note_records, parse_patient_records
+from wardflow.operators.flatten import parse_note_records, parse_patient_records, read_patient_records
 from wardflow.operators.nest import nest_patients, nest_records, note_documents
 from wardflow.session import written
 from wardflow.sources.documents import NOTE_COLLECTION, PATIENT_COLLECTION, write_documents
@@ -36,7 +36,7 @@ def _plan_load(patient_json: DataFrame, note_json: DataFrame, crosswalk: DataFra
     reads the result. Numbering runs only for a table that is actually
     written; a resumed load does not renumber published tables.
     """
-    judged = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk))
+    judged = mutate.screen_patient_records(read_patient_records(patient_json, crosswalk))
     screened = mutate.Screened(*[written(getattr(judged, table), "screened") for table in mutate.PATIENT_TABLES])
     notes = written(
         mutate.screen_notes(
@@ -133,7 +133,7 @@ def append_incoming_patients(
     Tables that the store lacks are copied from ``t``. All tables change
     together, so a stopped append can simply be repeated.
     """
-    screened = mutate.screen_patient_records(parse_patient_records(patient_json, crosswalk), existing=t)
+    screened = mutate.screen_patient_records(read_patient_records(patient_json, crosswalk), existing=t)
     first = {table: mutate.max_row_id(t[table]) + 1 for table in mutate.PATIENT_TABLES}
     report = written(mutate.append_report(screened), "report")
     with store.change() as change:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.rowids import with_dense_ids
 from wardflow.operators import mutate
-from wardflow.operators.flatten import parse_note_records, parse_patient_records
+from wardflow.operators.flatten import parse_note_records, read_patient_records
 from wardflow.operators.nest import nest_patients, note_documents
 from wardflow.plans.ingest import REJECTS_TABLE
 from wardflow.session import written
@@ -62,7 +62,7 @@ def deliver_patients(store: Store, name: str, patient_json: DataFrame, crosswalk
         return
     with store.change(name) as change:
         t = _tables(change)
-        screened = mutate.screen_in_order(parse_patient_records(patient_json, crosswalk), t)
+        screened = mutate.screen_in_order(read_patient_records(patient_json, crosswalk), t)
         first = {table: mutate.max_row_id(t[table]) + 1 for table in mutate.PATIENT_TABLES}
         for table, added in mutate.numbered_accepted(screened, first).items():
             _add(change, table, added)
