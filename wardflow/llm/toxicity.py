@@ -12,12 +12,24 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.arrow_text import text_blocks, utf8_buffer
 from wardflow.llm.shingles import span_hashes, word_spans
+from wardflow.session import written
 
 #: Most labelled documents that a model is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
 
-#: A longer word that the labelled texts do not hold is weighed by its first characters, so many of them.
-STEM_CHARACTERS = 5
+#: A word that the clean texts do not hold is also judged by its first characters: so many of them.
+STEM_CHARACTERS = (3, 4, 5, 6)
+
+#: How far, in standard deviations, a word must be more frequent in toxic texts than chance would have it.
+LEAST_Z = 5.0
+
+#: Least share of toxic ones among the texts with a toxic word.
+LEAST_SHARE = 0.8
+
+#: A stem is toxic by the same rules. One of fewer than ``LONG_STEM`` characters, which words of other meaning may share, must also
+#: begin so many different words of toxic texts.
+LEAST_WORDS = 6
+LONG_STEM = 5
 
 #: What a token without toxic weight takes from the score of a segment.
 DRIFT = 0.05
@@ -27,25 +39,25 @@ _NOT_LETTERS = np.array([not (b >= 128 or chr(b).isalpha()) for b in range(256)]
 
 @dataclass
 class ToxicityModel:
-    """Token weights, and what calibrates the scores of segments."""
+    """Token weights, and what calibrates the scores of segments and documents."""
 
-    words: np.ndarray  # ascending hashes of all words in the labelled texts
-    weights: np.ndarray  # of each word: log-odds if it is significantly toxic, else the negative drift
+    words: np.ndarray  # ascending hashes of the toxic words, and of clean words with a toxic stem
+    weights: np.ndarray  # of each: log-odds, or the negative drift of a clean one
     stems: np.ndarray  # ascending hashes of the toxic stems
     stem_weights: np.ndarray
     decay: float  # a clean text's best segment exceeds x with a chance that falls as exp(-decay * x)
-    share: float  # of toxic documents
+    cut: float = 0.0  # evidence from which a document is more likely toxic than not
 
     def weigh(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The weight of each token: that of the whole word, or of its stem if the word is not known."""
-        hashes = span_hashes(data, starts, ends)
-        place, known = _find(self.words, hashes)
-        weights = np.full(len(hashes), -DRIFT, np.float32)
+        """The weight of each token: that of the whole word, or of its heaviest stem if the word is not listed."""
+        weights = np.full(len(starts), -DRIFT, np.float32)
+        place, known = _find(self.words, span_hashes(data, starts, ends))
         weights[known] = self.weights[place[known]]
-        stops = _stem_ends(data, starts, ends)
-        new = np.flatnonzero(~known & (stops < ends))
-        place, known = _find(self.stems, span_hashes(data, starts[new], stops[new]))
-        weights[new[known]] = self.stem_weights[place[known]]
+        new = np.flatnonzero(~known) if len(self.stems) else []
+        for stops, more in _stem_ends(data, starts, ends) if len(new) else ():
+            longer = new[more[new] > 0]
+            place, found = _find(self.stems, span_hashes(data, starts[longer], stops[longer]))
+            weights[longer[found]] = np.maximum(weights[longer[found]], self.stem_weights[place[found]])
         return weights
 
 
@@ -57,11 +69,12 @@ def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == hashes
 
 
-def _stem_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Where the first ``STEM_CHARACTERS`` characters of each token end; the token's own end if it has no more."""
+def _stem_ends(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of stems: where the stem of each token ends, and how many more characters the token has."""
     leads = np.flatnonzero((data & 0xC0) != 0x80)
-    after = np.searchsorted(leads, starts) + STEM_CHARACTERS
-    return np.minimum(ends, np.append(leads, len(data))[np.minimum(after, len(leads))])
+    first, size = np.searchsorted(leads, starts), np.searchsorted(leads, ends) - np.searchsorted(leads, starts)
+    for characters in STEM_CHARACTERS:
+        yield np.minimum(ends, np.append(leads, len(data))[np.minimum(first + characters, len(leads))]), size - characters
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,73 +101,119 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts[order], ends[order], np.searchsorted(starts[order], offsets)
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray, prior_tokens: float = 1000.0) -> tuple[np.ndarray, np.ndarray]:
-    """Log-odds of each token in toxic against clean texts, and their z-scores.
+def log_odds(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, prior_texts: float = 1.0) -> np.ndarray:
+    """Log-odds of each token in toxic against clean texts, from the numbers of texts that hold it.
 
-    Counts are smoothed by a Dirichlet prior with the token shares of all texts, worth ``prior_tokens`` tokens,
-    so a rare token's log-odds stay near zero.
+    Counts are smoothed by a Dirichlet prior with the token's share of all texts, worth ``prior_texts`` texts.
     """
-    both = toxic + clean
-    prior = prior_tokens * (both + 1e-3) / (both.sum() + 1e-3 * len(both))
-    t, c = toxic + prior, clean + prior
-    odds = np.log(t / (toxic.sum() + prior_tokens - t)) - np.log(c / (clean.sum() + prior_tokens - c))
-    return odds, odds / np.sqrt(1 / t + 1 / c)
+    prior = prior_texts * (toxic + clean) / (n_toxic + n_clean)
+    return np.log((toxic + prior) / (n_toxic + prior_texts)) - np.log((clean + prior) / (n_clean + prior_texts))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts that hold each word, by half and label, with the word's stems. Words are told apart by 64-bit hashes."""
+    for batch in batches:
+        kind = batch.column(1).to_numpy()
+        data, offsets = utf8_buffer(batch.column(0))
+        for first, last in text_blocks(offsets):
+            own = data[offsets[first] : offsets[last]]
+            starts, ends, at = _tokens(own, offsets[first : last + 1] - offsets[first])
+            words, where, which = np.unique(span_hashes(own, starts, ends), return_index=True, return_inverse=True)
+            text = np.repeat(np.arange(last - first), np.diff(at))
+            pairs = np.unique(text * len(words) + which)  # a word counts once for each text
+            seen = np.zeros((4, len(words)), np.int64)
+            np.add.at(seen, (kind[first:last][pairs // max(len(words), 1)], pairs % max(len(words), 1)), 1)
+            stems = []
+            for stops, more in _stem_ends(own, starts, ends):
+                hashes = span_hashes(own, starts, stops)[where].view(np.int64)
+                stems.append(pa.array(hashes, mask=(more < 0)[where]))
+            columns = [pa.array(words.view(np.int64)), *stems, *map(pa.array, seen)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", *_STEMS, *_SEEN])
+
+
+_STEMS = [f"stem{n}" for n in STEM_CHARACTERS]
+_SEEN = ["clean0", "toxic0", "clean1", "toxic1"]  # texts of each half of the labelled ones
+
+
+def _fit(words: DataFrame, sizes: dict[str, int], halves: str) -> ToxicityModel:
+    """Token weights from the texts of some ``halves``. Only toxic words and stems, and what they share, reach the driver."""
+    n = {kind: sum(sizes[f"{kind}{h}"] for h in halves) for kind in ("clean", "toxic")}
+    none = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    if not all(n.values()):
+        return ToxicityModel(*none, *none, 10.0)
+    share = n["toxic"] / (n["toxic"] + n["clean"])
+    clean, toxic, both = F.col("clean"), F.col("toxic"), F.col("clean") + F.col("toxic")
+    marked = (toxic - both * share > LEAST_Z * F.sqrt(both * (share * (1 - share)))) & (toxic >= LEAST_SHARE * both)
+    counted = words.select("word", F.array_compact(F.array(*_STEMS)).alias("stems"), *[sum(F.col(f"{k}{h}") for h in halves).alias(k) for k in n])
+    # A word's stems stand in order of their length.
+    of_stems = counted.select(F.posexplode("stems").alias("place", "stem"), "clean", "toxic").groupBy("place", "stem")
+    of_stems = of_stems.agg(F.count_if(toxic > 0).alias("words"), F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    telling = (F.col("words") >= LEAST_WORDS) | (F.col("place") >= STEM_CHARACTERS.index(LONG_STEM))
+    stems = of_stems.where(marked & telling).select("stem", "clean", "toxic").toArrow()
+    listed = stems["stem"].to_pylist()
+    beside = (clean > 0) & F.arrays_overlap("stems", F.lit(listed).cast("array<bigint>")) if listed else F.lit(False)
+    found = counted.where(marked | beside).select("word", "clean", "toxic", marked.alias("marked")).toArrow()
+
+    def table(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes = rows[key].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        t, c = rows["toxic"].to_numpy()[order].astype(float), rows["clean"].to_numpy()[order].astype(float)
+        return hashes[order], log_odds(t, c, n["toxic"], n["clean"]).astype(np.float32), c, order
+
+    hashes, odds, seen, order = table(found, "word")
+    toxic_ones = found["marked"].to_numpy(zero_copy_only=False)[order].astype(bool)
+    odds[~toxic_ones] = -DRIFT
+    stem_hashes, stem_odds, _, _ = table(stems, "stem")
+    # The decay solves sum(p * exp(decay * weight)) = 1 over the token shares p of clean texts.
+    total = counted.agg(F.sum("clean")).first()[0] or 1
+    shares, weights = (seen[toxic_ones] + 0.1) / total, odds[toxic_ones].astype(float)
+    low, high = 0.0, 10.0
+    for _ in range(60):
+        decay = (low + high) / 2
+        chance = (shares * np.exp(decay * weights)).sum() + max(0.0, 1 - shares.sum()) * np.exp(-decay * DRIFT)
+        low, high = (decay, high) if chance < 1 else (low, decay)
+    return ToxicityModel(hashes, odds, stem_hashes, stem_odds, low or 1.0)
+
+
+def _best_cut(evidence: np.ndarray, toxic: np.ndarray) -> float:
+    """The evidence that best parts toxic from clean documents, counting both kinds alike."""
+    if toxic.all() or not toxic.any():
+        return 0.0
+    order = np.argsort(evidence, kind="stable")
+    evidence, toxic = evidence[order], toxic[order]
+    right = np.cumsum(~toxic) / (~toxic).sum() - np.cumsum(toxic) / toxic.sum()
+    right[:-1][np.diff(evidence) == 0] = -np.inf
+    k = int(right[:-1].argmax())
+    return float(evidence[k] + evidence[k + 1]) / 2
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn token weights from labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+    """Learn toxic words from labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    Up to ``most`` labels are used, chosen by a hash of the id; labels without a value are left out. Without any toxic
-    or any clean labelled text no token is toxic.
+    Up to ``most`` labels are used, chosen by a hash of the id; labels without a value are left out, and equal texts count once.
+    A word is toxic if more toxic texts hold it than chance can explain. How much evidence makes a document toxic is settled on texts
+    that the weights were not learned from: each half of them is scored by what the other half teaches. Without any toxic or any
+    clean labelled text no token is toxic.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)")
     known = known.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()
-    chosen = docs.sparkSession.createDataFrame([tuple(r) for r in rows], "doc_id bigint, toxic int")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            toxic = batch.column(1).to_numpy()
-            data, offsets = utf8_buffer(batch.column(0))
-            for first, last in text_blocks(offsets):
-                own, low = data[offsets[first] : offsets[last]], offsets[first]
-                starts, ends, at = _tokens(own, offsets[first : last + 1] - low)
-                kind = np.repeat(toxic[first:last], np.diff(at))
-                for stem, stops in ((False, ends), (True, _stem_ends(own, starts, ends))):
-                    hashes, which = np.unique(span_hashes(own, starts, stops), return_inverse=True)
-                    sums = [np.bincount(which[kind == k], minlength=len(hashes)) for k in (0, 1)]
-                    columns = [pa.array(np.full(len(hashes), stem)), pa.array(hashes.view(np.int64)), *map(pa.array, sums)]
-                    yield pa.RecordBatch.from_arrays(columns, ["stem", "token", "clean", "toxic"])
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    read = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sums = read.mapInArrow(count, "stem boolean, token bigint, clean bigint, toxic bigint").groupBy("stem", "token")
-    table = sums.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()  # words of ``most`` texts
-    stem, token = table.stem.to_numpy(bool), table.token.to_numpy(np.int64).view(np.uint64)
-    counts = table[["toxic", "clean"]].to_numpy(float)
-    order = np.argsort(token)
-    words, stems = order[~stem[order]], order[stem[order]]
-    weights, decay = _weights(*counts[words].T)
-    stem_weights, _ = _weights(*counts[stems].T)
-    marked = stem_weights > 0
-    share = (sum(r.toxic for r in rows) + 1) / (len(rows) + 2)
-    return ToxicityModel(token[words], weights, token[stems][marked], stem_weights[marked], decay, share)
-
-
-def _weights(toxic: np.ndarray, clean: np.ndarray, least_z: float = 2.0) -> tuple[np.ndarray, float]:
-    """The weight of each token, and the decay of segment scores in clean texts."""
-    if not toxic.any() or not clean.any():
-        return np.full(len(toxic), -DRIFT, np.float32), 10.0
-    odds, z = log_odds(toxic, clean)
-    marked = (z > least_z) & (odds > 1)
-    weights = np.where(marked, odds, -DRIFT)
-    # The decay solves sum(p * exp(decay * weight)) = 1 over the token shares p of clean texts.
-    shares = (clean + 0.1 * marked) / (clean + 0.1 * marked).sum()
-    low, high = 0.0, 10.0
-    for _ in range(60):
-        decay = (low + high) / 2
-        low, high = (decay, high) if (shares * np.exp(decay * weights)).sum() < 1 else (low, decay)
-    return weights.astype(np.float32), low
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("text is not null")
+    texts = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    kind = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int") * 2 + F.col("toxic")
+    texts = written(texts.select("text", kind.alias("kind")), "labelled_texts")
+    rows = ", ".join(f"{c} bigint" for c in ("word", *_STEMS, *_SEEN))
+    counted = texts.mapInArrow(_count_words, rows).groupBy("word", *_STEMS).agg(*[F.sum(c).alias(c) for c in _SEEN])
+    counted = written(counted, "word_counts")
+    sizes = {name: 0 for name in _SEEN} | {_SEEN[r["kind"]]: r["count"] for r in texts.groupBy("kind").count().collect()}
+    judged = []
+    for half in (0, 1):
+        other = texts.where(F.floor(F.col("kind") / 2) == half).select((F.col("kind") % 2).cast("bigint").alias("doc_id"), "text")
+        judged.append(_scan(other, _fit(counted, sizes, str(1 - half))).select("doc_id", "evidence").toArrow())
+    judged = pa.concat_tables(judged)
+    model = _fit(counted, sizes, "01")
+    model.cut = _best_cut(judged["evidence"].to_numpy(), judged["doc_id"].to_numpy() == 1)
+    return model
 
 
 def maximal_segments(scores: list[float], gaps: list[float]) -> list[tuple[int, int, float]]:
@@ -182,22 +241,15 @@ def maximal_segments(scores: list[float], gaps: list[float]) -> list[tuple[int,
     return [(first, last, after - before) for first, last, before, after in stack]
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Find the toxic passages of whole texts and score each document from 0 to 1.
-
-    Returns ``doc_id``, ``score`` and ``passages``, one row for each row of ``docs``. A passage has ``start`` and
-    ``end`` in bytes of the UTF-8 text, and ``evidence``: by how much, in natural logarithms, chance would fail to bring
-    such a segment about in a clean text of this length. The score weighs all evidence against the share
-    of toxic documents. Texts that are null, empty or without letters have no passage and a score near 0.
-    """
+def _scan(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The toxic passages of each text, and the evidence that they add up to; below 0, that of the most suspicious part."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        prior = np.log(model.share / (1 - model.share))
         for batch in batches:
             data, offsets = utf8_buffer(batch.column(1))
-            scores, passages = [], []
+            totals, passages = [], []
             for first, last in text_blocks(offsets):
                 low = offsets[first]
                 own_data = data[low : offsets[last]]
@@ -206,24 +258,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 marked = np.flatnonzero(weights > 0)
                 bounds = np.searchsorted(marked, at).tolist()
                 for k in range(last - first):
-                    size = int(at[k + 1] - at[k])
+                    chance = np.log(1 + int(at[k + 1] - at[k]))
                     own = marked[bounds[k] : bounds[k + 1]]
-                    chance = np.log(1 + size)
-                    found = []
+                    found, best = [], -chance - 1
                     if len(own):
                         gaps = (np.diff(own, prepend=own[0] - 1) - 1) * -DRIFT
                         for a, b, score in maximal_segments(weights[own].tolist(), gaps.tolist()):
-                            if (evidence := model.decay * score - chance) > 0:
+                            evidence = model.decay * score - chance
+                            best = max(best, evidence)
+                            if evidence > 0:
                                 begin, end = starts[own[a]] + low, ends[own[b]] + low
                                 at_text = offsets[first + k]
                                 found.append({"start": begin - at_text, "end": end - at_text, "evidence": evidence})
-                    total = sum(p["evidence"] for p in found) if found else -chance
-                    scores.append(1 / (1 + np.exp(-(prior + total))))
+                    totals.append(sum(p["evidence"] for p in found) if found else best)
                     passages.append(found)
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("evidence", pa.float64())]))
-            columns = [batch.column(0), pa.array(scores, pa.float64()), pa.array(passages, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "passages"])
+            columns = [batch.column(0), pa.array(totals, pa.float64()), pa.array(passages, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "evidence", "passages"])
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     found = "array<struct<start: bigint, end: bigint, evidence: double>>"
-    return columns.mapInArrow(scan, f"doc_id bigint, score double, passages {found}")
+    return docs.mapInArrow(scan, f"doc_id bigint, evidence double, passages {found}")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Find the toxic passages of whole texts and score each document from 0 to 1.
+
+    Returns ``doc_id``, ``score`` and ``passages``, one row for each row of ``docs``. A passage has ``start`` and
+    ``end`` in bytes of the UTF-8 text, and ``evidence``: by how much, in natural logarithms, chance would fail to bring
+    such a segment about in a clean text of this length. The score is above 0.5 if all evidence exceeds the model's cut.
+    Texts that are null, empty or without letters have no passage and a score below 0.5.
+    """
+    found = _scan(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), model)
+    return found.select("doc_id", (1 / (1 + F.exp(F.lit(model.cut) - F.col("evidence")))).alias("score"), "passages")
