@@ -82,8 +82,8 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int, fo
     for its end; a null text has none. Writes the documents to ``folder``, one folder for each shard, and returns them as
     read from there: ``doc_id``, ``text``, ``old_shard``, ``shard`` and ``slot`` (the place in the shard, from 0).
 
-    Equal texts of an old shard are in the same block and stay together, unless they fill more than an eighth of a new
-    shard: such blocks are moved in parts. Only the sizes of blocks reach the Spark driver.
+    Equal texts of an old shard stay together, however many there are. Blocks of texts that fill more than an eighth of a new shard
+    are moved in parts, so only copies of one text can make a shard larger than others. Only sizes reach the Spark driver.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
@@ -96,7 +96,7 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int, fo
     large = [(r.old_shard, r.block) for r in sizes if r.bytes > most]
     key = F.col("old_shard") * BLOCKS + F.col("block")
     split = key.isin([i * BLOCKS + b for i, b in large]) if large else F.lit(False)
-    placed = placed.withColumn("part", F.when(split, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")).otherwise(0))
+    placed = placed.withColumn("part", F.when(split, F.pmod(F.xxhash64("text", F.lit(1)), F.lit(PARTS)).cast("int")).otherwise(0))
     counts = placed.groupBy("old_shard", "block", "part").agg(F.sum(size).alias("bytes"), F.count("*").alias("n")).collect()
 
     goes = plan_blocks({(r.old_shard, r.block, r.part): r.bytes for r in counts}, old_shards, shards)

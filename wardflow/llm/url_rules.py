@@ -30,8 +30,8 @@ def _after_scheme(url: Column) -> Column:
 
 
 def _host_key(host: Column) -> Column:
-    """The labels of a host from last to first, each closed by a blank: subdomains start with their domain's key."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), " "), F.lit(" "))
+    """The labels of a host from last to first, each closed by a slash, which no host can hold: subdomains start with their domain's key."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
