@@ -2,47 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.session import written
 
 
-def _raise_larger(pairs: DataFrame) -> DataFrame:
-    """Tie the larger neighbours of each node to the least id among the node and all its neighbours.
+#: Most links that a task ties at once.
+LINKS = 1 << 20
+
+
+def _tie(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tie all nodes that the links ``(a, b)`` connect to the least of them: the other nodes, and the least for each."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    member = root != np.arange(len(nodes))
+    return nodes[member], nodes[root[member]]
+
 
-    The least ids are written before they are joined, so that adaptive
-    execution can split the rows of a node with very many neighbours.
+def _tied(links: DataFrame) -> DataFrame:
+    """Tie the links of each partition, which are in order of ``a``, as ``(a, b, foreign)``.
+
+    ``foreign`` tells of nodes that were no ``a`` here, so other partitions may tie them to something else.
     """
-    both = pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy(F.col("a").alias("b")).agg(F.least(F.col("a"), F.min("b")).alias("root"))
-    return pairs.join(written(least, "least"), "b").select("a", F.col("root").alias("b")).where("a > b").distinct()
 
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def flush(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            node, root = _tie(a, b)
+            return pa.RecordBatch.from_arrays([pa.array(node), pa.array(root), pa.array(~np.isin(node, a))], ["a", "b", "foreign"])
+
+        for batch in batches:
+            held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            size += batch.num_rows
+            if size >= LINKS:
+                a, b = map(np.concatenate, zip(*held))
+                cut = int(np.searchsorted(a, a[-1]))  # the links of the last node may go on in the next batch
+                if cut:
+                    yield flush(a[:cut], b[:cut])
+                held, size = [(a[cut:], b[cut:])], len(a) - cut
+        if size:
+            yield flush(*map(np.concatenate, zip(*held)))
 
-def _raise_smaller(pairs: DataFrame) -> DataFrame:
-    """Tie each node and its smaller neighbours to the least of these."""
-    least = written(pairs.groupBy("a").agg(F.min("b").alias("root")), "least")
-    tied = pairs.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-    return tied.where("a > b").union(least.select("a", F.col("root").alias("b"))).distinct()
+    return links.mapInArrow(tie, "a bigint, b bigint, foreign boolean")
 
 
 def component_roots(pairs: DataFrame) -> DataFrame:
     """Give each node of the pairs ``(a, b)`` the smallest id that it is connected with.
 
-    Returns ``(id, root)`` for all nodes but the roots themselves. Each step ties
-    nodes to the least id of their neighbourhood, until every component is a
-    star around its root; the number of steps grows with the logarithm of the
-    longest chain.
+    Returns ``(id, root)`` for all nodes but the roots themselves. Each step brings the links of a node together, ties what they
+    connect to its least id, and then ties each node to the root of its root. That halves the length of
+    chains, so the number of steps grows with the logarithm of the longest one. A node with
+    very many links has few left after its links are tied where they lie, before they are shuffled.
     """
-    ordered = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    stars = written(ordered.where("a > b").distinct(), "links")
+    links = pairs.select(F.greatest("a", "b").cast("bigint").alias("a"), F.least("a", "b").cast("bigint").alias("b")).where("a > b")
     while True:
-        # A star forest: no node has two parents, and no parent has one itself.
-        split = stars.groupBy("a").count().where("count > 1")
-        chained = stars.join(stars.select(F.col("a").alias("b")), "b", "left_semi").select("a", F.lit(2).alias("count"))
-        if split.union(chained).isEmpty():
-            return stars.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        stars = written(_raise_smaller(_raise_larger(stars)), "links")
+        near = _tied(links.sortWithinPartitions("a")).select("a", "b")
+        tied = written(_tied(near.repartition("a").sortWithinPartitions("a")), "ties")
+        above = tied.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("root"))
+        moved = (F.col("foreign") | F.col("root").isNotNull()).alias("moved")
+        links = written(tied.join(above, "b", "left").select("a", F.coalesce("root", "b").alias("b"), moved), "links")
+        if not links.agg(F.max("moved")).first()[0]:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
+        links = links.select("a", "b")
 
 
 def bucket_links(keyed: DataFrame) -> DataFrame:
