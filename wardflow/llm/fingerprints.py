@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.arrow_text import mix64, text_blocks, utf8_buffer
 from wardflow.llm.components import bucket_links, comparison_blocks, component_roots
 from wardflow.llm.edit_embedding import shared_bits
-from wardflow.llm.line_dedup import edits_within
+from wardflow.llm.line_dedup import BitField, edits_within
 from wardflow.session import written
 
 #: Samples of one fingerprint, a byte each.
@@ -162,8 +162,19 @@ def _linked(slots: np.ndarray, texts: list[bytes] | None, least: float) -> np.nd
     return leader
 
 
+def _candidate_texts(known: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows ``(id, text)`` that may be wanted; nearly all others stay out of the shuffle that follows."""
+    field = BitField(wanted)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(field.holds(batch.column(0).to_numpy())))
+
+    return known.mapInArrow(pick, known.schema)
+
+
 def group_fingerprints(signed: DataFrame, docs: DataFrame | None = None, least: float = 0.8) -> DataFrame:
-    """Group near copies by their fingerprints: ``doc_id`` and ``group_id``.
+    """Group near copies by their fingerprints: the rows and columns of ``signed``, and ``group_id``.
 
     ``signed`` has ``doc_id`` and ``fingerprint``, ``docs`` has ``doc_id`` and ``text``. Documents whose fingerprints share a
     band are candidates. They are linked if the edit distance of their whole texts, in bytes, is at most ``1 - least`` of
@@ -179,10 +190,12 @@ def group_fingerprints(signed: DataFrame, docs: DataFrame | None = None, least:
     rows, sizes = unique, unique.select("id", F.lit(1).alias("size"))
     whole = docs is not None
     if whole:
-        known = docs.where("text is not null").select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary"))
+        known = docs.where("text is not null and doc_id is not null")
+        known = known.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary"))
         sizes = known.groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
-        rows = unique.join(known, "id")
     tasks = written(comparison_blocks(grouped, sizes, BLOCK_TEXTS, BLOCK_BYTES), "tasks")
+    if whole:
+        rows = unique.join(_candidate_texts(known, tasks.select("id")), "id")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -195,4 +208,4 @@ def group_fingerprints(signed: DataFrame, docs: DataFrame | None = None, least:
     pairs = rows.join(tasks, "id").groupBy("group", "left", "right").applyInArrow(link, "a bigint, b bigint")
     roots = component_roots(pairs)
     named = unique.join(roots, "id", "left").select("fingerprint", F.coalesce("root", "id").alias("group_id"))
-    return signed.join(named, "fingerprint", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+    return signed.join(named, "fingerprint", "left").select(*signed.columns, F.coalesce("group_id", "doc_id").alias("group_id"))
