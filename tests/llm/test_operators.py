@@ -295,3 +295,22 @@ def test_near_copies_are_grouped_by_the_edits_of_whole_texts(texts):
     docs = texts(rows)
     found = group_fingerprints(fingerprint_documents(docs), docs).orderBy("doc_id").collect()
     assert [r.group_id for r in found] == [i - i % 2 for i in range(80)]
+
+
+def test_benchmark_items_of_equal_text_are_all_reported(texts, spark):
+    rng = random.Random(21)
+    long, short = prose(rng, 30), "what is a kolmi"
+    items = [(3, long), (5, long), (5, long), (None, long), (8, short), (9, short)]
+    docs = texts([prose(rng, 20) + f" {long} " + prose(rng, 5), f"He asked: {short}? Nobody knew."])
+    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 0), (0, 3), (0, 5), (1, 8), (1, 9)]
+
+
+def test_credentials_are_found_whatever_else_a_text_holds(texts):
+    # All credentials are made up for the test.
+    rng = random.Random(22)
+    rows = ["token: Abcdefgh_9", "token: Abcdefgh_9 a1b"]
+    rows += [f"{prose(rng, 9)} token: {''.join(rng.choices('abcdefghXYZ0123456789', k=20))}" for _ in range(60)]
+    found = find_personal_data(texts(rows + [prose(rng, 20) for _ in range(60)])).orderBy("doc_id").collect()
+    assert [s.hit for s in found[0].added] == [s.hit for s in found[1].added if s.hit != "a1b"]
+    assert all(r.added for r in found[2:62]) and not any(r.added for r in found[62:])

@@ -66,10 +66,10 @@ class ItemIndex:
     it starts, and a long one holds many, of which some are likely to be free of edits.
     """
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float):
+    def __init__(self, items: list[str], similarity: float):
         self.items, self.similarity = items, similarity
         self.classes = []
-        raw = [text.encode() for _, text in items]
+        raw = [text.encode() for text in items]
         for window in (16, 32):
             members = [k for k, r in enumerate(raw) if (len(r) < 64) == (window == 16)]
             if not members:
@@ -103,7 +103,7 @@ class ItemIndex:
         """Confirm candidates of one document by their exact edit distance; each copy of an item once."""
         done: dict[int, int] = {}
         for begin, k in sorted(begins):
-            item_id, item = self.items[k]
+            item = self.items[k]
             size, most = len(item.encode()), int(len(item) * (1 - self.similarity))
             if begin < done.get(k, -size):
                 continue
@@ -113,7 +113,7 @@ class ItemIndex:
             if distance <= most:
                 stop = low + len(part[:end].encode())
                 done[k] = stop - size // 2
-                yield {"item_id": item_id, "end": stop, "distance": distance}
+                yield {"item": item, "end": stop, "distance": distance}
 
 
 def word_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -138,17 +138,17 @@ _WORD = np.array([b >= 128 or chr(b).isalnum() or chr(b) == "_" for b in range(2
 class ShortItems:
     """Verbatim copies of short items, by hashes of all stretches of their lengths between word boundaries."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.ids = {text.encode(): item_id for item_id, text in items}
+    def __init__(self, items: list[str]):
+        self.items = {text.encode(): text for text in items}
         self.hashes = {}
-        for size in {len(raw) for raw in self.ids}:
-            own = np.frombuffer(b"".join(raw for raw in self.ids if len(raw) == size), np.uint8)
+        for size in {len(raw) for raw in self.items}:
+            own = np.frombuffer(b"".join(raw for raw in self.items if len(raw) == size), np.uint8)
             starts = np.arange(0, len(own), size)
             self.hashes[size] = SpanHashes(own).of(starts, starts + size)
 
-    def copies(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each copy as (text, item id, end in that text)."""
-        if not self.ids or not len(data):
+    def copies(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str, int]]:
+        """Each copy as (number of the text, item, end in that text)."""
+        if not self.items or not len(data):
             return
         boundary, hashes = word_boundaries(data, offsets), SpanHashes(data)
         places = np.flatnonzero(boundary[:-1])
@@ -160,9 +160,9 @@ class ShortItems:
             starts, own = starts[near], own[near]
             hit = np.isin(hashes.of(starts, starts + size), wanted)
             for start, text in zip(starts[hit].tolist(), own[hit].tolist()):
-                item_id = self.ids.get(data[start : start + size].tobytes())
-                if item_id is not None:
-                    yield text, item_id, start + size - int(offsets[text])
+                item = self.items.get(data[start : start + size].tobytes())
+                if item is not None:
+                    yield text, item, start + size - int(offsets[text])
 
 
 def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -170,38 +170,38 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float =
 
     A copy is a part of a document whose edit distance from the item is at most ``1 - similarity`` of the
     item's length. Returns ``doc_id``, ``item_id``, ``end`` (where the copy ends, in bytes of the UTF-8 text)
-    and ``distance``, one row for each copy. ``items`` has ``item_id`` and ``text``. Null texts and blank
+    and ``distance``, one row for each copy and item; items of equal text are all reported, a missing ``item_id``
+    as null. ``items`` has ``item_id`` and ``text``. Null texts and blank
     items match nothing. Items under 32 bytes match verbatim only, and between word boundaries. Windows are compared without regard to the case of A-Z, distances with it.
 
     The items are looked for in blocks of bounded size, one pass over the documents each.
     """
     known = items.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
-    known = known.where(F.trim("text") != "").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    blocks = int(known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    known = known.where(F.trim("text") != "").distinct()
+    wanted = known.select("text").distinct()
+    blocks = int(wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     part = F.pmod(F.xxhash64("text"), F.lit(blocks))
     columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    found = "doc_id bigint, item_id bigint, `end` bigint, distance int"
+    found = "doc_id bigint, item string, `end` bigint, distance int"
 
     def scan(block: int) -> DataFrame:
-        rows = known.where(part == block).select("item_id", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(sorted((r.item_id or 0, r.text) for r in rows))
+        shared = docs.sparkSession.sparkContext.broadcast(sorted(r.text for r in wanted.where(part == block).collect()))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            long = [len(text.encode()) >= LEAST_BYTES for _, text in shared.value]
-            index = ItemIndex([item for item, is_long in zip(shared.value, long) if is_long], similarity)
-            short = ShortItems([item for item, is_long in zip(shared.value, long) if not is_long])
+            index = ItemIndex([item for item in shared.value if len(item.encode()) >= LEAST_BYTES], similarity)
+            short = ShortItems([item for item in shared.value if len(item.encode()) < LEAST_BYTES])
             for batch in batches:
                 data, offsets = utf8_buffer(batch.column(1))
                 ids = batch.column(0).to_pylist()
                 rows = []
                 for first, last in text_blocks(offsets):
                     low, high = int(offsets[first]), int(offsets[last])
-                    for doc, item_id, end in short.copies(data[low:high], offsets[first : last + 1] - low):
-                        rows.append({"doc_id": ids[first + doc], "item_id": item_id, "end": end, "distance": 0})
+                    for doc, item, end in short.copies(data[low:high], offsets[first : last + 1] - low):
+                        rows.append({"doc_id": ids[first + doc], "item": item, "end": end, "distance": 0})
                     padded = np.concatenate((data[low:high], np.full(1 << 16, 32, np.uint8)))
                     near: dict[int, set[tuple[int, int]]] = {}
                     for begin, k in index.candidates(padded, high - low):
-                        middle = min(max(begin + len(index.items[k][1]) // 2, 0), high - low - 1)
+                        middle = min(max(begin + len(index.items[k]) // 2, 0), high - low - 1)
                         doc = int(np.searchsorted(offsets, low + middle, "right")) - 1
                         near.setdefault(doc, set()).add((begin + low - int(offsets[doc]), k))
                     for doc, begins in sorted(near.items()):
@@ -210,9 +210,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, similarity: float =
                 if rows:
                     yield pa.RecordBatch.from_pylist(
                         rows,
-                        pa.schema([("doc_id", "int64"), ("item_id", "int64"), ("end", "int64"), ("distance", "int32")]),
+                        pa.schema([("doc_id", "int64"), ("item", "string"), ("end", "int64"), ("distance", "int32")]),
                     )
 
         return columns.mapInArrow(match, found)
 
-    return reduce(DataFrame.union, map(scan, range(blocks)))
+    copies = reduce(DataFrame.union, map(scan, range(blocks)))
+    return copies.join(known.withColumnRenamed("text", "item"), "item").select("doc_id", "item_id", "end", "distance")

@@ -162,7 +162,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     searched = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
     possible = F.filter(
-        _spans(F.col("text"), CREDENTIAL, "secret", r"[0-9A-Za-z][0-9][0-9A-Za-z]"),
+        _spans(F.col("text"), CREDENTIAL, "secret", r"[A-Za-z0-9_+/=-][0-9]|[0-9][A-Za-z_+/=-]"),
         lambda s: s["hit"].rlike("[0-9]"),
     )
 
