@@ -110,6 +110,18 @@ def test_refused_rows_take_their_children_along(spark):
     assert store.read(enforce.refused_table("patients")).filter("gender = 'female'").count() == 1
 
 
+def test_notes_are_judged_without_moving_their_texts(spark):
+    notes = [{"row_id": r, "subject_id": s, "hadm_id": 10, "text": text} for r, s, text in ((1, 1, "a"), (1, 1, "a"), (2, 1, "b"), (2, 1, "c"), (3, 9, "d"), (None, 1, "e"), (None, 1, "e"))]
+    t = tables(spark, patients=[{"subject_id": 1}], admissions=[{"subject_id": 1, "hadm_id": 10}], noteevents=notes)
+    judged = enforce._judge(t.noteevents, "noteevents", {"patients": t.patients, "admissions": t.admissions})
+    # Only rows that share their id are compared whole.
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = sorted((r.text, r.row_id, r.rules) for r in judged.collect())
+    assert found == [
+        ("a", 1, []), ("b", 2, ["primary_key"]), ("c", 2, ["primary_key"]), ("d", 3, ["foreign_key"]), ("e", None, ["not_null", "primary_key"]),
+    ]
+
+
 def test_a_share_of_patients_depends_on_ids_and_seed_only(spark, sf01):
     t = read_tables(spark, sf01)
     many = t.replace(patients=spark.range(20_000).select(F.col("id").alias("subject_id")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,25 +30,52 @@ def _own_rules(table: str) -> dict[str, Column]:
     return {"not_null": F.exists(F.array(*missing), lambda x: x), "length": F.exists(F.array(F.lit(False), *long), lambda x: x)}
 
 
-def _judge(df: DataFrame, table: str, clean: dict[str, DataFrame]) -> DataFrame:
-    """The distinct rows of a table with ``rules``, the names of the rules that each one breaks."""
-    rows = conform(df, schemas.TABLE_SCHEMAS[table]).distinct()
-    columns, broken = rows.columns, _own_rules(table)
-    keys = {"primary_key": "row_id"} | ({"unique": schemas.UNIQUE_COLUMNS[table]} if table in schemas.UNIQUE_COLUMNS else {})
-    for rule, key in keys.items():
-        shared = rows.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key, F.lit(True).alias(f"_{rule}"))
-        rows = rows.join(shared, key, "left")
+def _same(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Equal keys, NULL equal to NULL; ``right`` calls its keys ``_<key>``."""
+    return reduce(and_, [left[key].eqNullSafe(right[f"_{key}"]) for key in keys])
+
+
+def _distinct_rows(df: DataFrame, table: str) -> DataFrame:
+    """The distinct rows of a table. Equal rows share their ``row_id``, so only rows that share it are compared."""
+    rows = conform(df, schemas.TABLE_SCHEMAS[table])
+    shared = written(rows.groupBy("row_id").count().filter("count > 1").select(F.col("row_id").alias("_row_id")), "shared_ids")
+    same = _same(rows, shared, ["row_id"])
+    return rows.join(shared, same, "left_anti").unionByName(rows.join(shared, same, "left_semi").distinct())
+
+
+def _broken_keys(rows: DataFrame, table: str, clean: dict[str, DataFrame]) -> tuple[list[str], DataFrame]:
+    """The key columns of a table, and their values (as ``_<key>``) that break a rule, with the ``_broken`` rules.
+
+    Whole rows, which may hold long texts, take no part: whether a key is repeated or an orphan is told by the keys alone.
+    """
+    unique = {"primary_key": "row_id"} | ({"unique": schemas.UNIQUE_COLUMNS[table]} if table in schemas.UNIQUE_COLUMNS else {})
+    parents = [(key, parent, parent_key) for child, key, parent, parent_key in schemas.FOREIGN_KEYS if child == table]
+    names = list(dict.fromkeys([*unique.values(), *(key for key, _, _ in parents)]))
+    keys, broken = rows.select(*names), {}
+    for rule, key in unique.items():
+        shared = keys.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key, F.lit(True).alias(f"_{rule}"))
+        keys = keys.join(shared, key, "left")
         broken[rule] = F.col(f"_{rule}").isNotNull()
     broken["primary_key"] = broken["primary_key"] | F.col("row_id").isNull()
     orphan = F.lit(False)
-    for k, (child, key, parent, parent_key) in enumerate(schemas.FOREIGN_KEYS):
-        if child == table:
-            known = clean[parent].select(F.col(parent_key).alias(key), F.lit(True).alias(f"_parent{k}"))
-            rows = rows.join(known, key, "left")
-            orphan = orphan | (F.col(key).isNotNull() & F.col(f"_parent{k}").isNull())
+    for k, (key, parent, parent_key) in enumerate(parents):
+        known = clean[parent].select(F.col(parent_key).alias(key), F.lit(True).alias(f"_parent{k}"))
+        keys = keys.join(known, key, "left")
+        orphan = orphan | (F.col(key).isNotNull() & F.col(f"_parent{k}").isNull())
     broken["foreign_key"] = orphan
     rules = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in broken.items()]))
-    return rows.select(*columns, rules.alias("rules"))
+    found = keys.select(*[F.col(name).alias(f"_{name}") for name in names], rules.alias("_broken"))
+    return names, found.filter(F.size("_broken") > 0).distinct()
+
+
+def _judge(df: DataFrame, table: str, clean: dict[str, DataFrame]) -> DataFrame:
+    """The distinct rows of a table with ``rules``, the names of the rules that each one breaks."""
+    rows = _distinct_rows(df, table)
+    names, found = _broken_keys(rows, table, clean)
+    found = written(found, "broken_keys")
+    own = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in _own_rules(table).items()]))
+    by_keys = F.coalesce(F.col("_broken"), F.array().cast("array<string>"))
+    return rows.join(found, _same(rows, found, names), "left").select(*[rows[c] for c in rows.columns], F.concat(own, by_keys).alias("rules"))
 
 
 def enforce_constraints(store: Store, t: HospitalTables) -> DataFrame:
@@ -59,7 +89,7 @@ def enforce_constraints(store: Store, t: HospitalTables) -> DataFrame:
     report = None
     with store.change() as change:
         for table in _ORDER:
-            judged = written(_judge(t[table], table, clean), "judged")
+            judged = _judge(t[table], table, clean)
             keys = TABLE_KEYS[table]
             change.replace(table, judged.filter(F.size("rules") == 0).drop("rules"), cluster_by=keys, look_up_by=keys[1:])
             change.replace(refused_table(table), judged.filter(F.size("rules") > 0))
