@@ -194,3 +194,16 @@ def test_append_rows_is_gated_by_the_declared_rules(spark):
         "key_present:row_id",
         "length:discharge_location",
     ]
+
+
+def test_more_diagnoses_are_nested_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nest, "_DIAGNOSES_PER_TASK", 2)
+    t = tables(
+        spark,
+        patients=[{"subject_id": s} for s in range(10)],
+        admissions=[{"subject_id": s, "hadm_id": 10 + s} for s in range(10)],
+        diagnoses_icd=[{"hadm_id": 10 + s, "seq_num": n, "icd9_code": "4019"} for s in range(10) for n in range(5)],
+    )
+    docs = nest.nest_patients(t)
+    assert docs.rdd.getNumPartitions() == 25
+    assert [[len(a.diagnoses_icd) for a in r.admissions] for r in docs.collect()] == [[5]] * 10

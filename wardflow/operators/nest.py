@@ -7,6 +7,8 @@ Plan shape: ICU stays and diagnoses are aggregated per ``hadm_id``
 separately (aggregating them together would multiply them), joined to the
 admissions on ``hadm_id`` (the three sides share that hash partitioning),
 then admissions are aggregated per ``subject_id`` and joined to patients.
+The number of tasks follows the number of diagnoses, so that the lists a
+task builds and sorts fit its memory however many rows there are.
 Spark broadcasts the dictionary, a small fixed table. ``collect_list`` gives no
 order, so every element struct starts with its sort key and is sorted with
 ``sort_array``: admissions by ``hadm_id``, stays by ``icustay_id``,
@@ -24,6 +26,8 @@ from wardflow.tables import HospitalTables
 LOADER = "loader"
 EXPORT = "export"
 
+_DIAGNOSES_PER_TASK = 100_000
+
 _STAY_FIELDS = [f.name for f in schemas.ICUSTAY_ELEMENT.fields]
 _DIAGNOSIS_FIELDS = [f.name for f in schemas.DIAGNOSIS_ELEMENT.fields]
 
@@ -38,6 +42,12 @@ def _children(arr: str, style: str, element_type) -> "F.Column":
     return F.col(arr)
 
 
+def _tasks(t: HospitalTables) -> int:
+    """How many tasks nest the rows. Left to itself Spark takes few: it goes by compressed sizes, and repeated titles compress well."""
+    diagnoses = t.diagnoses_icd
+    return max(diagnoses.sparkSession.sparkContext.defaultParallelism, -(-diagnoses.count() // _DIAGNOSES_PER_TASK))
+
+
 def titled_diagnoses(t: HospitalTables, keep_unknown: bool = True) -> DataFrame:
     """Diagnosis rows with dictionary titles: kept with NULL titles when the code is
     unknown (``keep_unknown``), or dropped together with NULL codes otherwise."""
@@ -46,8 +56,10 @@ def titled_diagnoses(t: HospitalTables, keep_unknown: bool = True) -> DataFrame:
     return t.diagnoses_icd.select("hadm_id", "seq_num", "icd9_code").join(dictionary, "icd9_code", how)
 
 
-def admission_elements(t: HospitalTables, style: str = LOADER) -> DataFrame:
+def admission_elements(t: HospitalTables, style: str = LOADER, tasks: int | None = None) -> DataFrame:
     """One row per admission: ``subject_id`` and the admission element struct."""
+    tasks = tasks or _tasks(t)
+    t = t.replace(**{table: t[table].repartition(tasks, "hadm_id") for table in ("admissions", "icustays", "diagnoses_icd")})
     stays = _sorted_list(t.icustays, "hadm_id", _STAY_FIELDS, "icustays")
     diagnoses = _sorted_list(
         titled_diagnoses(t, keep_unknown=(style == LOADER)), "hadm_id", _DIAGNOSIS_FIELDS, "diagnoses_icd"
@@ -72,10 +84,11 @@ def nest_patients(t: HospitalTables, style: str = LOADER) -> DataFrame:
     """
     if style not in (LOADER, EXPORT):
         raise ValueError(f"unknown document style {style!r}")
-    admissions = admission_elements(t, style).groupBy("subject_id").agg(
+    tasks = _tasks(t)
+    admissions = admission_elements(t, style, tasks).repartition(tasks, "subject_id").groupBy("subject_id").agg(
         F.sort_array(F.collect_list("admission")).alias("admissions")
     )
-    docs = t.patients.join(admissions, "subject_id", "left")
+    docs = t.patients.repartition(tasks, "subject_id").join(admissions, "subject_id", "left")
     patient_cols = [F.col(c) for c in schemas.PATIENT_FIELDS]
     if style == LOADER:
         arr_type = f"array<{schemas.ADMISSION_ELEMENT.simpleString()}>"
