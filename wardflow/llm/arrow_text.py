@@ -38,10 +38,15 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(offsets: np.ndarray, most_bytes: int = 1 << 20):
-    """Split a batch into runs of whole texts of about ``most_bytes`` each, as (first, last) positions."""
+    """Split a batch into runs of whole texts of about ``most_bytes`` each, as (first, last) positions.
+
+    After the last one, freed memory goes back to the system. Python workers stay for later tasks, and would else keep it.
+    """
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1
         last = min(n, max(first + 1, last))
         yield first, last
         first = last
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -13,7 +13,7 @@ _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2**64
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 def _letter_codes() -> np.ndarray:
@@ -28,16 +28,17 @@ _POWERS: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse."""
-    if not _POWERS or len(_POWERS[0]) < n:
-        size = (n // (1 << 18) + 1) << 18
-        both = []
-        for base in (_BASE, _INVERSE):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            both.append(np.cumprod(steps))
+    """The first ``n`` powers of the hash base and of its inverse. Only short tables are kept for later calls."""
+    if _POWERS and n < len(_POWERS[0]):
+        return _POWERS[0][:n], _POWERS[1]
+    both = []
+    for base in (_BASE, _INVERSE):
+        steps = np.full((n // _PIECE + 1) * _PIECE, base, np.uint64)
+        steps[0] = 1
+        both.append(np.cumprod(steps))
+    if n <= _PIECE:
         _POWERS[:] = both
-    return _POWERS[0][:n], _POWERS[1]
+    return both[0][:n], both[1]
 
 
 def word_spans(
