@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from wardflow.llm import pieces, shingles
 from wardflow.llm.arrow_text import utf8_buffer
 from wardflow.llm.pieces import PieceEncoder
+from wardflow.llm.token_files import TOKENIZER, _joined_encoder
 
 
 def _counting_encoder():
@@ -39,6 +42,26 @@ def test_pieces_met_again_are_not_encoded_again(monkeypatch):
     assert len(encoder.slots) < 100
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows():
+    encoder, asked = _counting_encoder()
+    texts = ["a fox, a fox. a fox", "a fox; a fox's (fox)"]
+    assert _ids(encoder, texts) == texts
+    assert asked.count(" fox") == 1 and " fox," not in asked
+
+
+def test_joined_pieces_have_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as f:
+        vocabulary = f.read()
+    plain = Tokenizer.from_str(vocabulary)
+    plain.encode_special_tokens = True
+    signs = ["a", "Zed", "don't", "'s", "'", "é", "ß", "7", "42", ",", ".", "-", "|", "<|endoftext|>", "語", "\u00a0", "\u2003", " ", "  ", "\n", "\t", "…"]
+    rng = np.random.default_rng(3)
+    texts = ["".join(rng.choice(signs, n)) for n in rng.integers(0, 40, 3000)]
+    flat, ends = PieceEncoder(_joined_encoder(vocabulary)).ids(*utf8_buffer(pa.array(texts)))
+    for text, a, b in zip(texts, ends[:-1], ends[1:]):
+        assert flat[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_long_power_tables_are_not_kept():
     long, inverse = shingles.powers(3_000_000)
     assert len(long) == 3_000_000 and (long[-5:] * inverse[2_999_995:3_000_000] == 1).all()

@@ -14,13 +14,18 @@ REMEMBERED = 500_000
 
 _U = np.uint64
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+
+#: No token goes on from a letter to one of these; an apostrophe may start one that ends in letters.
+MARKS = frozenset("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")
+_MARK = np.isin(np.arange(256), [*map(ord, MARKS)])
 _CODES = mix64(np.arange(1, 257, dtype=np.uint64) * _U(0xA24BAED4963EE407))
 
 
 class PieceEncoder:
-    """Ids of whole texts from an encoder that never joins anything across a single blank.
+    """Ids of whole texts from an encoder that never joins anything across a single blank, or a letter and a mark after it.
 
-    A piece runs from one single blank between other characters to the next.
+    A piece starts with a single blank between other characters, or a mark after a letter from A to Z.
     Byte-level encoders attach such a blank to what follows it, so the ids of a text are
     those of its pieces, one after the other. Pieces are told apart by 64-bit hashes.
     ``encode`` takes a list of pieces and returns all their ids in a row and the number of each one's ids.
@@ -70,11 +75,16 @@ class PieceEncoder:
         cut = (data[1:-1] == 0x20) & ~blank[:-2] & ~blank[2:]
         edge = np.zeros(len(data) + 1, bool)
         edge[1 : len(cut) + 1] = cut
+        edge[1:-1] |= _LETTER[data[:-1]] & _MARK[data[1:]]
         edge[offsets] = True
         edge = np.flatnonzero(edge)
         starts, stops = edge[:-1], edge[1:]
         keys = span_hashes(data, starts, stops, _CODES)
-        distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        order = np.argsort(keys)
+        ascending = keys[order]
+        change = np.append(True, ascending[1:] != ascending[:-1])
+        distinct, first, which = ascending[change], order[change], np.empty_like(order)
+        which[order] = np.cumsum(change) - 1
         place = np.searchsorted(self.keys, distinct)
         known = np.append(self.keys, _U(0))[place] == distinct
         known &= place < len(self.keys)

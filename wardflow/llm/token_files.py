@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrow_text import text_blocks, utf8_buffer
-from wardflow.llm.pieces import PieceEncoder
+from wardflow.llm.pieces import MARKS, PieceEncoder
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
@@ -87,8 +87,8 @@ def unpack(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
 def _joined_encoder(tokenizer_json: str):
     """An encoder of many short pieces in few calls.
 
-    Pieces that start with a blank before a word, and end within one, are encoded
-    in a row. Their ids are told apart by the number of bytes that each id stands for.
+    Pieces are encoded in a row as long as the next one starts with a blank before a word, or a mark after a letter.
+    Their ids are told apart by the number of bytes that each id stands for.
     """
     from tokenizers import Tokenizer
 
@@ -100,15 +100,19 @@ def _joined_encoder(tokenizer_json: str):
         width[i] = len(token)  # a byte-level vocabulary has one character for each byte
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows: list[list[int]] = []
-        for k, piece in enumerate(pieces):
-            plain = len(piece) > 1 and piece[0] == " " and not piece[1].isspace() and not piece[-1].isspace()
-            if plain and rows and len(rows[-1]) < 500 and pieces[rows[-1][0]][0] == " " and joinable:
-                rows[-1].append(k)
+        texts, row, before = [], [], " "
+        for piece in pieces:
+            start = piece[0]
+            if start == " ":
+                apart = not before.isspace() and not piece[1:2].isspace()
             else:
-                rows.append([k])
-            joinable = plain
-        texts = ["".join(pieces[k] for k in row) for row in rows]
+                apart = start in MARKS and before.isascii() and before.isalpha()
+            if not apart or len(row) == 500:
+                texts.append("".join(row))
+                row = []
+            row.append(piece)
+            before = piece[-1]
+        texts.append("".join(row))
         # One text at a time: an encoding takes far more memory than its ids.
         ids = [np.array(tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.int32) for t in texts]
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
