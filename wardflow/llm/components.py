@@ -85,19 +85,24 @@ def bucket_links(keyed: DataFrame) -> DataFrame:
     return keyed.join(written(least, "buckets"), "key").where("id > b").select(F.col("id").alias("a"), "b")
 
 
-def comparison_blocks(grouped: DataFrame, sizes: DataFrame, most_members: int, most_size: int) -> DataFrame:
+def comparison_blocks(
+    grouped: DataFrame, sizes: DataFrame, most_members: int, most_size: int, spread: int = 1, few: int = 1
+) -> DataFrame:
     """Deal groups out to tasks of bounded size in which every two members of a group meet.
 
     ``grouped`` has ``(id, root)`` as ``component_roots`` gives them, ``sizes`` has ``(id, size)``. A group beyond
     ``most_members`` or ``most_size`` is split into blocks, and its members go to all pairs of
-    blocks with their own. Returns ``(id, group, left, right)``; the last three name a task.
+    blocks with their own. Where comparing takes long, groups beyond ``few`` members are split into up to ``spread`` blocks
+    so that several tasks share the work. Returns ``(id, group, left, right, block)``: a task is named by ``group``, ``left`` and
+    ``right``, and ``block`` is the member's own.
     """
     members = grouped.union(grouped.select("root", "root").distinct()).toDF("id", "group").join(sizes, "id")
-    blocks = F.ceil(F.greatest(F.count("*") / most_members, F.sum("size") / most_size)).cast("int")
+    shared = F.least(F.lit(float(spread)), F.count("*") / few)
+    blocks = F.ceil(F.greatest(F.count("*") / most_members, F.sum("size") / most_size, shared)).cast("int")
     counts = written(members.groupBy("group").agg(blocks.alias("blocks")), "groups")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = members.join(counts, "group").select("id", "group", "blocks", block.alias("block"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     return placed.select("*", others).select(
-        "id", "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
+        "id", "group", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block"
     )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.arrow_text import mix64, text_blocks, utf8_buffer
 from wardflow.llm.components import bucket_links, comparison_blocks, component_roots
+from wardflow.llm.edit_distance import near_texts
 from wardflow.llm.edit_embedding import shared_bits
-from wardflow.llm.line_dedup import BitField, edits_within
+from wardflow.llm.line_dedup import BitField
 from wardflow.session import written
 
 #: Samples of one fingerprint, a byte each.
@@ -31,6 +32,9 @@ BANDS, BAND_SLOTS = 21, 6
 #: Most texts and bytes that one task compares with each other at once.
 BLOCK_TEXTS, BLOCK_BYTES = 4096, 32_000_000
 
+#: Groups of more than so many texts are compared by several tasks, in so many blocks.
+FEW_TEXTS, SPREAD = 100, 8
+
 _U = np.uint64
 
 
@@ -135,10 +139,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return columns.mapInArrow(sign, "doc_id bigint, fingerprint string")
 
 
-def _linked(slots: np.ndarray, texts: list[bytes] | None, least: float) -> np.ndarray:
+def _linked(slots: np.ndarray, texts: list[bytes] | None, least: float, block: np.ndarray | None = None) -> np.ndarray:
     """Group fingerprints that a chain of links connects: the position of each one's leader.
 
     Two that share a band are linked if their texts are alike enough, or without ``texts`` the fingerprints themselves.
+    With ``block``, only those of different blocks are compared.
     """
     bands = slots[:, : BANDS * BAND_SLOTS].reshape(len(slots), BANDS, BAND_SLOTS)
     sizes = np.array([len(t) for t in texts]) if texts else None
@@ -150,11 +155,11 @@ def _linked(slots: np.ndarray, texts: list[bytes] | None, least: float) -> np.nd
         leader[i], reached = i, [i]
         while reached:
             k = reached.pop()
-            left = np.flatnonzero(leader < 0)
+            left = np.flatnonzero(leader < 0 if block is None else (leader < 0) & (block != block[k]))
             near = left[(bands[left] == bands[k]).all(axis=2).any(axis=1)]
             if texts:
-                most = (np.maximum(sizes[near], sizes[k]) * (1 - least) + 1e-6).astype(int).tolist()
-                near = np.array([j for j, m in zip(near.tolist(), most) if edits_within(arrays[j], arrays[k], m)], int)
+                most = (np.maximum(sizes[near], sizes[k]) * (1 - least) + 1e-6).astype(int)
+                near = near[near_texts(arrays[k], [arrays[j] for j in near.tolist()], most)]
             else:
                 near = near[likeness(slots[near], slots[k]) >= least]
             leader[near] = i
@@ -193,7 +198,7 @@ def group_fingerprints(signed: DataFrame, docs: DataFrame | None = None, least:
         known = docs.where("text is not null and doc_id is not null")
         known = known.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("binary"))
         sizes = known.groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
-    tasks = written(comparison_blocks(grouped, sizes, BLOCK_TEXTS, BLOCK_BYTES), "tasks")
+    tasks = written(comparison_blocks(grouped, sizes, BLOCK_TEXTS, BLOCK_BYTES, SPREAD, FEW_TEXTS), "tasks")
     if whole:
         rows = unique.join(_candidate_texts(known, tasks.select("id")), "id")
 
@@ -201,7 +206,9 @@ def group_fingerprints(signed: DataFrame, docs: DataFrame | None = None, least:
         table = table.sort_by("id")
         ids = table.column("id").to_numpy()
         slots = np.frombuffer(bytes.fromhex("".join(table.column("fingerprint").to_pylist())), np.uint8).reshape(-1, SLOTS)
-        leader = _linked(slots, table.column("text").to_pylist() if whole else None, least)
+        block = table.column("block").to_numpy()
+        across = block if table.column("left")[0] != table.column("right")[0] else None  # others compare those of one block
+        leader = _linked(slots, table.column("text").to_pylist() if whole else None, least, across)
         member = leader != np.arange(len(ids))
         return pa.table({"a": ids[member], "b": ids[leader[member]]})
 
