@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from wardflow.llm import pieces, shingles
 from wardflow.llm.arrow_text import utf8_buffer
+from wardflow.llm.line_dedup import _long_lines
 from wardflow.llm.pieces import PieceEncoder
 from wardflow.llm.token_files import TOKENIZER, _joined_encoder
 
@@ -86,3 +88,13 @@ print(held() - before)
 """
     run = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, check=True)
     assert int(run.stdout) < 50  # of 200 MB
+
+
+def test_lines_of_a_large_batch_are_hashed_in_little_memory():
+    column = pa.array(["\n".join(f"line {i} of text {k}, long enough to count" for i in range(50)) for k in range(4000)])
+    tracemalloc.start()
+    found = sum(len(line) for _, _, line, _, _ in _long_lines(column))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 200_000
+    assert peak < 5 * column.nbytes  # 8 MB of text

@@ -26,6 +26,9 @@ SHORT_BYTES, SHORT_EDITS = 40, 1
 #: Most lines and bytes that one task compares with each other at once.
 BLOCK_LINES, BLOCK_BYTES = 4096, 8_000_000
 
+#: Bytes of text that are hashed at a time. Hashing any stretch of them takes about fifty times as much memory.
+HASHED_BYTES = 1 << 18
+
 _U = np.uint64
 
 
@@ -161,7 +164,7 @@ def _places(docs: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_buffer(batch.column(1))
-            for first, last in text_blocks(offsets):
+            for first, last in text_blocks(offsets, HASHED_BYTES):
                 low = offsets[first]
                 own, at = data[low : offsets[last]], offsets[first : last + 1] - low
                 starts, ends = line_spans(own, at)
@@ -207,7 +210,7 @@ def _long_lines(column: pa.Array) -> Iterator[tuple]:
     Yields the block's bytes, hashes of its stretches, and the hash, start and size of each line.
     """
     data, offsets = utf8_buffer(column)
-    for first, last in text_blocks(offsets, 4 << 20):
+    for first, last in text_blocks(offsets, HASHED_BYTES):
         own = data[offsets[first] : offsets[last]]
         starts, ends = line_spans(own, offsets[first : last + 1] - offsets[first])
         long = ends - starts >= LEAST_BYTES
@@ -222,12 +225,13 @@ def _keys(docs: DataFrame, edits: int, wanted: BitField | None = None) -> DataFr
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, line, starts, sizes in _long_lines(batch.column(0)):
-                for which, key in segment_keys(hashes, starts, sizes, edits, min(edits, SHORT_EDITS)):
-                    key, ids = key.view(np.int64), line[which]
-                    if wanted:
-                        near = wanted.holds(key)
-                        key, ids = key[near], ids[near]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(key)], ["id", "key"])
+                found = zip(*segment_keys(hashes, starts, sizes, edits, min(edits, SHORT_EDITS)))
+                which, key = map(np.concatenate, found)
+                key, ids = key.view(np.int64), line[which]
+                if wanted:
+                    near = wanted.holds(key)
+                    key, ids = key[near], ids[near]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(key)], ["id", "key"])
 
     return docs.select("text").mapInArrow(keys, "id bigint, key bigint")
 
