@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
+from wardflow.llm import edit_distance
 from wardflow.llm.components import comparison_blocks
 from wardflow.llm.edit_distance import near_texts
 
@@ -38,6 +39,21 @@ def test_near_texts_are_those_within_their_limit():
         assert (near_texts(text, others, most) == (exact <= most)).all()
 
 
+def test_long_near_copies_are_told_without_distance_tables(monkeypatch):
+    rng = np.random.default_rng(6)
+    text = rng.integers(97, 123, 40_000).astype(np.uint8)
+    copies = []
+    for size in [1, 5, 60, 900]:
+        for cut, put in [(size, 0), (0, size), (size, size), (size, size // 3)]:
+            some = text.copy()
+            some[rng.integers(0, len(some), 50)] = 65
+            copies.append(np.concatenate((some[:20_000], rng.integers(97, 123, put).astype(np.uint8), some[20_000 + cut :])))
+    tables = []
+    monkeypatch.setattr(edit_distance, "_within", lambda longer, *_: tables.extend(longer) or np.zeros(len(longer), bool))
+    assert near_texts(text, copies, np.full(len(copies), 1200)).all()
+    assert not tables
+
+
 def test_several_tasks_share_a_group_and_each_pair_is_compared_once(spark):
     grouped = spark.range(1, 60).select("id", F.lit(0).cast("bigint").alias("root"))
     sizes = spark.range(60).select("id", F.lit(1).alias("size"))

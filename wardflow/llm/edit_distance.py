@@ -10,6 +10,12 @@ CELLS = 1 << 13
 #: After so many steps, pairs that are settled leave the tables.
 ROUND = 64
 
+#: After a difference, texts are taken to go on alike where so many bytes in a row are equal.
+SEED = 12
+
+#: How far beyond a difference such bytes are looked for: at each place nearby, then at wider and wider steps.
+PROBES = [*range(32), *(int(32 * 1.1**k) for k in range(1, 120))]
+
 
 def _ends_cut(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Both texts without their common start and end, the longer one first."""
@@ -27,6 +33,37 @@ def _ends_cut(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[: len(a) - stop], b[: len(b) - stop]
 
 
+def _soon_aligned(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether one pass over both texts finds a way from ``a`` to ``b`` of at most ``most`` edits.
+
+    Past each difference, the pass goes on at the nearest place where both are alike again. So near copies are told in a
+    time that grows with their length and differences. It may miss the shortest way: a no settles nothing.
+    """
+    text, other, i, j = a.tobytes(), b.tobytes(), 0, 0
+    while max(len(a) - i, len(b) - j) > most:  # else replacing all that is left is cheap enough
+        n = min(len(a) - i, len(b) - j, 256)
+        if not n:
+            return False
+        differ = a[i : i + n] != b[j : j + n]
+        same = int(differ.argmax())
+        if not differ[same]:
+            i, j = i + n, j + n
+            continue
+        i, j = i + same, j + same
+        cost, onwards = most + 1, None
+        for skip in PROBES:
+            if skip >= cost or i + skip + SEED > len(a):
+                break
+            at = other.find(text[i + skip : i + skip + SEED], j, j + cost - 1 + SEED)
+            if at >= 0:
+                cost, onwards = max(skip, at - j), (i + skip, at)
+        if not onwards:
+            return max(len(a) - i, len(b) - j) <= most
+        most -= cost
+        i, j = onwards
+    return True
+
+
 def near_texts(text: np.ndarray, others: list[np.ndarray], most: np.ndarray) -> np.ndarray:
     """Whether at most ``most[k]`` edits of single bytes turn ``text`` into ``others[k]``, for each ``k``."""
     near = np.abs(np.array([len(b) for b in others], np.int64) - len(text)) <= most
@@ -37,7 +74,7 @@ def near_texts(text: np.ndarray, others: list[np.ndarray], most: np.ndarray) ->
     pairs = []
     for k in np.flatnonzero(near).tolist():
         a, b = _ends_cut(text, others[k])
-        if len(a) > most[k]:  # else replacing all that is left is cheap enough
+        if not _soon_aligned(a, b, int(most[k])):
             pairs.append((len(a) - len(b), len(a), k, a, b))
     pairs.sort(key=lambda pair: pair[:3])
     while pairs:
